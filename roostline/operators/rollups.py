@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostline.functions.columns import bucket_start, mean, round_half_up
-from roostline.functions.time import ceil_to, history_grain, minus, ts_lit
+from roostline.functions.time import ceil_to, floor_to, history_grain, minus, ts_lit
 
 
 def rollup(valid: DataFrame, span: str, aggs: list[Column], ts: str = "time") -> DataFrame:
@@ -157,3 +157,33 @@ def stress_history(
         )
         .orderBy("time", "coop_id")
     )
+
+
+def refresh_window(as_of: str | datetime, span: str, start_offset: str, end_offset: str) -> tuple[datetime, datetime]:
+    """[first, stop): the buckets lying wholly inside [as_of - start_offset, as_of - end_offset]."""
+    first = ceil_to(minus(as_of, start_offset), span)
+    stop = floor_to(minus(as_of, end_offset), span)
+    return first, max(first, stop)
+
+
+def rollup_refresh(
+    valid: DataFrame,
+    stored: DataFrame,
+    as_of: str | datetime,
+    span: str = "1 hour",
+    start_offset: str = "3 hours",
+    end_offset: str = "1 hour",
+    measures: list[Column] | None = None,
+) -> DataFrame:
+    """A stored rollup with the buckets of the refresh window recomputed and all others kept.
+
+    Buckets inside the window are rebuilt from the valid rows with time up to
+    ``as_of`` (rows appear or vanish accordingly); every other bucket stays
+    exactly as stored, even if later rows would change it.
+    """
+    first, stop = refresh_window(as_of, span, start_offset, end_offset)
+    in_window = (F.col("bucket") >= F.lit(first)) & (F.col("bucket") < F.lit(stop))
+    kept = stored.where(~in_window)
+    rows = valid.where((F.col("time") >= F.lit(first)) & (F.col("time") < F.lit(stop)) & (F.col("time") <= ts_lit(as_of)))
+    fresh = rollup(rows, span, measures or telemetry_measures())
+    return kept.unionByName(fresh.select(*stored.columns))
