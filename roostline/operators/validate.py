@@ -64,6 +64,18 @@ def _expand_repeats(base: DataFrame, cols: list[str]) -> DataFrame:
     return first.unionByName(extra)
 
 
+def check_rows(kind: str, df: DataFrame, coops: DataFrame) -> DataFrame:
+    """Row-by-row checks without the repeat count, for streams: rounded values and ``reasons``.
+
+    ``kind`` is 'telemetry', 'acoustic' or 'vision'. Each row is checked on its
+    own, so this also works on a streaming DataFrame (with a static registry).
+    """
+    checked = {"telemetry": _telemetry_checked, "acoustic": _acoustic_checked, "vision": _vision_checked}[kind](
+        df, coops, copies=False
+    )
+    return checked.withColumnRenamed("_reasons", "reasons").drop(_COPIES)
+
+
 def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows without ``reasons``, quarantined rows with them)."""
     ok = F.size("reasons") == 0
@@ -73,8 +85,9 @@ def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 # --- telemetry ---------------------------------------------------------------
 
 
-def _telemetry_checked(telemetry: DataFrame, coops: DataFrame) -> DataFrame:
-    counted = with_registered(_count_copies(telemetry.select(*schemas.TELEMETRY.fieldNames())), coops)
+def _telemetry_checked(telemetry: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
+    base = telemetry.select(*schemas.TELEMETRY.fieldNames())
+    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
     temp, t_over = round_decimal("temperature", schemas.TEMPERATURE, 100)
     hum, h_over = round_decimal("humidity", schemas.HUMIDITY, 1000)
     nh3, n_over = round_decimal("nh3_level", schemas.NH3, 1000)
@@ -119,8 +132,9 @@ def valid_telemetry(telemetry: DataFrame, coops: DataFrame) -> DataFrame:
 ACOUSTIC_COLUMNS = ["seq", "time", "coop_id", "stress_level", "peak_frequency", "vocalization_count"]
 
 
-def _acoustic_checked(acoustic: DataFrame, coops: DataFrame) -> DataFrame:
-    counted = with_registered(_count_copies(acoustic.select(*schemas.ACOUSTIC_STRESS.fieldNames())), coops)
+def _acoustic_checked(acoustic: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
+    base = acoustic.select(*schemas.ACOUSTIC_STRESS.fieldNames())
+    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
     raw_stress = F.col("stress_level")
     stress, s_over = round_decimal(raw_stress, schemas.STRESS, 10)
     rounded_stress = F.round(raw_stress, 2)
@@ -159,8 +173,9 @@ def valid_acoustic(acoustic: DataFrame, coops: DataFrame) -> DataFrame:
 VISION_COLUMNS = ["seq", "time", "coop_id", "huddling_index", "bird_count", "active_birds"]
 
 
-def _vision_checked(vision: DataFrame, coops: DataFrame) -> DataFrame:
-    counted = with_registered(_count_copies(vision.select(*schemas.VISION_INFERENCE.fieldNames())), coops)
+def _vision_checked(vision: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
+    base = vision.select(*schemas.VISION_INFERENCE.fieldNames())
+    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
     raw = F.col("huddling_index")
     index, _ = round_decimal(raw, schemas.HUDDLING, 10)
     rounded = F.round(raw, 2)

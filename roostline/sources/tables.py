@@ -37,7 +37,15 @@ def stream_table(
     reader = spark.readStream.schema(schema or schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(stream_pattern(root, name))
+
+
+def stream_pattern(root: str, name: str) -> str:
+    """A glob for a table's files, whether it is stored as one file or as a folder of parts.
+
+    File stream sources list a folder or a glob; a bare file path is not accepted.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 class Tables:
