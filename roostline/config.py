@@ -88,6 +88,7 @@ class VisionParams:
     sample_size: int = 200  # at most this many detections per frame feed the index
     active_share: float = 0.6  # active when farther than this share of the median
     hash_multiplier: int = 2654435761  # Knuth's multiplicative hash for the sample order
+    large_frame: int = 250_000  # frames with more detections take the binned exact median
 
 
 @dataclass(frozen=True)
