@@ -1,8 +1,9 @@
 """Ingest jobs: register log to readings, batch appends and the yield store.
 
-Every job writes accepted rows to a day-partitioned store and rejected rows,
-with their reasons, to a quarantine beside it. Appends are idempotent per
-batch id, so rerunning a job on the same input leaves the store unchanged.
+Every job writes accepted rows and rejected rows, with their reasons, to one
+day-partitioned store in a single pass; the two sets are its ``outcome``
+partitions. Appends are idempotent per batch id, so rerunning a job on the
+same input leaves the store unchanged.
 """
 
 from __future__ import annotations
@@ -49,28 +50,35 @@ STORED_YIELD = T.StructType(
 )
 
 
+QUARANTINE_REASONS = T.StructField("reasons", T.ArrayType(T.StringType()))
+
+
 @dataclass(frozen=True)
-class StorePaths:
-    """Where a job keeps its accepted rows and its quarantine."""
+class CheckedStore:
+    """The folder where a job keeps its accepted rows and its quarantine, as two outcomes of one table."""
 
-    accepted: str
-    quarantine: str
+    root: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, job: str) -> "StorePaths":
-        base = store.run_folder(spark, job)
-        return cls(f"{base}/accepted", f"{base}/quarantine")
+    def fresh(cls, spark: SparkSession, job: str) -> "CheckedStore":
+        return cls(store.run_folder(spark, job))
+
+    def accepted(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return store.read_outcome(spark, self.root, store.ACCEPTED, schema)
+
+    def quarantined(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Rejected rows with ``reasons``; ``schema`` names the other columns to read."""
+        return store.read_outcome(spark, self.root, store.QUARANTINED, T.StructType(schema.fields + [QUARANTINE_REASONS]))
 
 
 def ingest_registers(
-    register_log: DataFrame, sensor_map: DataFrame, coops: DataFrame, paths: StorePaths, batch_id: str | int
+    register_log: DataFrame, sensor_map: DataFrame, coops: DataFrame, target: CheckedStore, batch_id: str | int
 ) -> None:
-    """Decode, assemble and check one batch of register reads, then store it."""
+    """Decode, assemble and check one batch of register reads, then store it; raw values are kept for rejects."""
     assembled = decode.reading_assemble(decode.register_decode(register_log, sensor_map), sensor_map)
     checked = decode.check_readings(assembled, coops)
-    accepted, rejected = validate.split_valid(checked)
-    store.append_batch(store.with_date(accepted.select(*READINGS.fieldNames())), paths.accepted, batch_id)
-    store.append_batch(store.with_date(rejected), paths.quarantine, batch_id)
+    raw = tuple(c for c in checked.columns if c.startswith("raw_"))
+    store.append_checked(store.with_date(checked), target.root, batch_id, quarantine_only=raw)
 
 
 def register_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -86,36 +94,31 @@ def reading_assemble(spark: SparkSession, root: str) -> DataFrame:
 def telemetry_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Register log to stored readings; returns the store read back."""
     t = Tables(spark, root)
-    paths = StorePaths.fresh(spark, "telemetry_ingest")
-    ingest_registers(t.register_log, t.sensor_map, t.coops, paths, "register_log")
-    return store.read_store(spark, paths.accepted, READINGS).drop("date")
+    target = CheckedStore.fresh(spark, "telemetry_ingest")
+    ingest_registers(t.register_log, t.sensor_map, t.coops, target, "register_log")
+    return target.accepted(spark, READINGS).drop("date")
 
 
-def append_telemetry(telemetry: DataFrame, coops: DataFrame, paths: StorePaths, batch_id: str | int) -> None:
-    """Validate a batch of readings; append the valid ones and quarantine the rest."""
-    tagged = validate.validate_telemetry(telemetry, coops)
-    accepted, rejected = validate.split_valid(tagged)
-    store.append_batch(store.with_date(accepted), paths.accepted, batch_id)
-    store.append_batch(store.with_date(rejected), paths.quarantine, batch_id)
+def append_telemetry(telemetry: DataFrame, coops: DataFrame, target: CheckedStore, batch_id: str | int) -> None:
+    """Validate a batch of readings; append the valid ones and quarantine the rest, in one pass."""
+    store.append_checked(store.with_date(validate.validate_telemetry(telemetry, coops)), target.root, batch_id)
 
 
 def fact_table_append(spark: SparkSession, root: str) -> DataFrame:
     """The whole telemetry table as one batch appended to an empty store; the store read back."""
     t = Tables(spark, root)
-    paths = StorePaths.fresh(spark, "telemetry_store")
-    append_telemetry(t.telemetry, t.coops, paths, "telemetry")
-    return store.read_store(spark, paths.accepted, STORED_TELEMETRY)
+    target = CheckedStore.fresh(spark, "telemetry_store")
+    append_telemetry(t.telemetry, t.coops, target, "telemetry")
+    return target.accepted(spark, STORED_TELEMETRY)
 
 
-def append_yield(egg_yield: DataFrame, coops: DataFrame, paths: StorePaths, batch_id: str | int) -> None:
-    accepted, rejected = validate.split_valid(validate.validate_egg_yield(egg_yield, coops))
-    store.append_batch(store.with_date(accepted), paths.accepted, batch_id)
-    store.append_batch(store.with_date(rejected), paths.quarantine, batch_id)
+def append_yield(egg_yield: DataFrame, coops: DataFrame, target: CheckedStore, batch_id: str | int) -> None:
+    store.append_checked(store.with_date(validate.validate_egg_yield(egg_yield, coops)), target.root, batch_id)
 
 
 def yield_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Egg entries into the yield store, omitted counts as 0, bad entries quarantined."""
     t = Tables(spark, root)
-    paths = StorePaths.fresh(spark, "yield_store")
-    append_yield(t.egg_yield, t.coops, paths, "egg_yield")
-    return store.read_store(spark, paths.accepted, STORED_YIELD)
+    target = CheckedStore.fresh(spark, "yield_store")
+    append_yield(t.egg_yield, t.coops, target, "egg_yield")
+    return target.accepted(spark, STORED_YIELD)

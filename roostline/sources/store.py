@@ -6,6 +6,10 @@ overwrite: writing the same batch again replaces exactly the partitions it
 wrote before, so a replay after a failure, or a rerun of the same input, leaves
 the table unchanged.
 
+Jobs that check their input write accepted and quarantined rows in one pass,
+as the ``outcome`` partitions of one table, so the checks of a batch (and the
+shuffle that counts its repeats) run once however the rows split.
+
 Stores live under a shared folder named by the session: the setting
 ``roostline.store.dir`` if present, else the session's checkpoint folder,
 else its warehouse folder. Each job run takes a fresh sub-folder, so a job
@@ -23,6 +27,9 @@ from pyspark.sql import types as T
 from roostline.functions.columns import utc_date
 
 BATCH = "batch_id"
+OUTCOME = "outcome"
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
 
 
 def store_root(spark: SparkSession) -> str:
@@ -66,6 +73,33 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, partition:
     return spark.read.schema(full).parquet(path).drop(BATCH)
 
 
+def append_checked(
+    tagged: DataFrame,
+    path: str,
+    batch_id: str | int,
+    quarantine_only: tuple[str, ...] = (),
+    partition: tuple[str, ...] = ("date",),
+) -> None:
+    """Append one batch of tagged rows: an empty ``reasons`` goes to ``accepted``, the rest to ``quarantined``.
+
+    Accepted rows keep ``reasons`` and the ``quarantine_only`` columns as NULL,
+    so they cost nothing in the accepted files.
+    """
+    ok = F.size("reasons") == 0
+    routed = tagged.withColumn(OUTCOME, F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)))
+    for name in ("reasons", *quarantine_only):
+        routed = routed.withColumn(name, F.when(~ok, F.col(name)))
+    append_batch(routed, path, batch_id, partition=(OUTCOME, *partition))
+
+
+def read_outcome(
+    spark: SparkSession, path: str, outcome: str, schema: T.StructType, partition: tuple[str, ...] = ("date",)
+) -> DataFrame:
+    """The ``outcome`` rows of a checked store; the filter prunes the other outcome's folders."""
+    rows = read_store(spark, path, schema, (OUTCOME, *partition))
+    return rows.where(F.col(OUTCOME) == F.lit(outcome)).drop(OUTCOME)
+
+
 def write_table(df: DataFrame, path: str, partition: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a new table at ``path`` (which must not exist yet)."""
     writer = df.write.mode("errorifexists").option("compression", "zstd")

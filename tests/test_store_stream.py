@@ -2,30 +2,27 @@ import os
 
 from helpers import rows_of
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roostline import schemas
 from roostline.functions.time import floor_to, minus
 from roostline.operators import alerts, decode, snapshots, validate
 from roostline.plans import ingest, maintenance
-from roostline.sources import store
 from roostline.sources.tables import Tables
 from roostline.streaming import jobs
 
 
 def test_append_is_idempotent_per_batch(spark, sf001, scratch):
     t = Tables(spark, sf001)
-    paths = ingest.StorePaths(f"{scratch}/acc", f"{scratch}/quar")
-    ingest.append_telemetry(t.telemetry, t.coops, paths, "b1")
-    first = store.read_store(spark, paths.accepted, ingest.STORED_TELEMETRY)
-    n1 = first.count()
-    ingest.append_telemetry(t.telemetry, t.coops, paths, "b1")
-    again = store.read_store(spark, paths.accepted, ingest.STORED_TELEMETRY)
+    target = ingest.CheckedStore(f"{scratch}/store")
+    ingest.append_telemetry(t.telemetry, t.coops, target, "b1")
+    n1 = target.accepted(spark, ingest.STORED_TELEMETRY).count()
+    ingest.append_telemetry(t.telemetry, t.coops, target, "b1")
+    again = target.accepted(spark, ingest.STORED_TELEMETRY)
     assert again.count() == n1 == validate.valid_telemetry(t.telemetry, t.coops).count()
-    quarantined = store.read_store(
-        spark, paths.quarantine, T.StructType(ingest.STORED_TELEMETRY.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    ).count()
-    assert n1 + quarantined == t.telemetry.count()
+    quarantined = target.quarantined(spark, ingest.STORED_TELEMETRY)
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
+    assert n1 + quarantined.count() == t.telemetry.count()
+    assert again.drop("date").exceptAll(validate.valid_telemetry(t.telemetry, t.coops)).count() == 0
 
 
 def test_cold_compact_keeps_every_row(spark, sf001, scratch):
