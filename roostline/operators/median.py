@@ -1,4 +1,4 @@
-"""Exact median per group that never gathers a large group into one task.
+"""Exact median, and exact values at given ranks, per group, never gathering a large group into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which is right for groups of bounded size and is used for
@@ -17,7 +17,9 @@ Spark orders them (-inf, finite, +inf, NaN).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roostline.sources import store
@@ -37,8 +39,13 @@ def _finite(v):
     return ~F.isnan(v) & (v != F.lit(float("inf"))) & (v != F.lit(float("-inf")))
 
 
-def _initial_state(vals: DataFrame) -> DataFrame:
-    """Two targets per group (lower and higher middle rank) and where each one lies."""
+def _middle_ranks(n: Column) -> list[Column]:
+    """The 0-based ranks of the lower and the higher middle value of ``n`` values."""
+    return [F.floor((n - 1) / 2), F.floor(n / 2)]
+
+
+def _initial_state(vals: DataFrame, ranks: Callable[[Column], list[Column]]) -> DataFrame:
+    """One target per group and wanted rank (``_which`` numbers them) and where each one lies."""
     v = F.col(_V)
     stats = vals.groupBy(_K).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -49,15 +56,8 @@ def _initial_state(vals: DataFrame) -> DataFrame:
         F.max(F.when(_finite(v), v)).alias("_max"),
     )
     n = F.col("_n")
-    targets = stats.select(
-        "*",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("_which"), F.floor((n - 1) / 2).alias("_rank")),
-                F.struct(F.lit(1).alias("_which"), F.floor(n / 2).alias("_rank")),
-            )
-        ).alias("_t"),
-    ).select("*", "_t._which", "_t._rank")
+    wanted = [F.struct(F.lit(i).alias("_which"), r.cast("long").alias("_rank")) for i, r in enumerate(ranks(n))]
+    targets = stats.select("*", F.explode(F.array(*wanted)).alias("_t")).select("*", "_t._which", "_t._rank")
     rank = F.col("_rank")
     neg, fin, pos = F.col("_nneg"), F.col("_nfin"), F.col("_npos")
     in_finite = (rank >= neg) & (rank < neg + fin)
@@ -96,18 +96,27 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def large_group_medians(
-    spark: SparkSession, values: DataFrame, key: str, value: str, bins: int = BINS, sort_limit: int = SORT_LIMIT
+def values_at_ranks(
+    spark: SparkSession,
+    values: DataFrame,
+    key: str,
+    value: str,
+    ranks: Callable[[Column], list[Column]],
+    bins: int = BINS,
+    sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """``key``, ``median``: the exact median of ``value`` per group, for groups of any size.
+    """``_k``, ``_which``, ``_value``: per group, the value at each 0-based rank of ``ranks(n)``.
 
-    Runs a few Spark jobs now (one per round, usually two or three) and
-    returns a DataFrame over the written results.
+    ``n`` is the group's count of non-NULL values and each rank must lie in
+    [0, n). Values are compared as DOUBLE (exact for integers below 2^53)
+    and order as Spark orders them. Runs a few Spark jobs now (one
+    per round, usually two or three) and returns a DataFrame over the written
+    results.
     """
-    folder = store.run_folder(spark, "group_median")
+    folder = store.run_folder(spark, "rank_selection")
     vals = values.select(F.col(key).alias(_K), F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull())
     cand = _write(vals, f"{folder}/values")
-    state = _write(_initial_state(cand), f"{folder}/state_0")
+    state = _write(_initial_state(cand, ranks), f"{folder}/state_0")
     cand = cand.where(_finite(F.col(_V)))
     step = 0
     while not state.where(~F.col("_done")).isEmpty():
@@ -166,6 +175,14 @@ def large_group_medians(
         ranges = state.where(~F.col("_done")).select(_K, "_lo", "_hi")
         inside = (cand[_K] == ranges[_K]) & cand[_V].between(ranges["_lo"], ranges["_hi"])
         cand = _write(cand.join(ranges, inside, "left_semi"), f"{folder}/values_{step}")
+    return state.select(_K, "_which", "_value")
+
+
+def large_group_medians(
+    spark: SparkSession, values: DataFrame, key: str, value: str, bins: int = BINS, sort_limit: int = SORT_LIMIT
+) -> DataFrame:
+    """``key``, ``median``: the exact median of ``value`` per group, for groups of any size."""
+    state = values_at_ranks(spark, values, key, value, _middle_ranks, bins, sort_limit)
     lower = state.where(F.col("_which") == 0).select(_K, F.col("_value").alias("_lower"))
     higher = state.where(F.col("_which") == 1).select(_K, F.col("_value").alias("_higher"))
     lo, hi = F.col("_lower"), F.col("_higher")
@@ -173,6 +190,29 @@ def large_group_medians(
     return lower.join(higher, _K).select(F.col(_K).alias(key), median.alias("median"))
 
 
+def percentile_disc(
+    spark: SparkSession,
+    values: DataFrame,
+    key: str,
+    value: str,
+    share: float,
+    bins: int = BINS,
+    sort_limit: int = SORT_LIMIT,
+) -> DataFrame:
+    """``key``, ``percentile``: per group, the smallest value with at least ``share`` of the values at or below it.
+
+    Equal to SQL's ``percentile_disc(share) WITHIN GROUP (ORDER BY value)``,
+    computed by the binned selection, so a group as large as a whole table
+    is never sorted in one aggregation buffer.
+    """
+
+    def rank(n: Column) -> list[Column]:
+        return [F.greatest(F.ceil(F.lit(float(share)) * n) - 1, F.lit(0))]
+
+    state = values_at_ranks(spark, values, key, value, rank, bins, sort_limit)
+    return state.select(F.col(_K).alias(key), F.col("_value").alias("percentile"))
+
+
 def group_median(
     spark: SparkSession,
     values: DataFrame,

@@ -75,3 +75,23 @@ def test_active_birds_same_for_large_frame_path(spark, sf001):
     binned = spatial.active_birds(detections, VisionParams(large_frame=20))
     assert plain.count() == binned.count()
     assert plain.exceptAll(binned).count() == 0
+
+
+def test_percentile_disc_matches_spark(spark):
+    rows = _groups()
+    df = spark.createDataFrame(rows, SCHEMA)
+    for share in (0.0, 0.3, 0.5, 0.95, 1.0):
+        got = {r.g: r.percentile for r in median.percentile_disc(spark, df, "g", "v", share, bins=4, sort_limit=3).collect()}
+        want = {
+            r.g: r.p
+            for r in df.groupBy("g").agg(F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY v)").alias("p")).collect()
+            if r.p is not None
+        }
+        assert set(got) == set(want)
+        assert all(_same(got[g], want[g]) for g in want), share
+
+
+def test_percentile_disc_of_a_whole_column(spark):
+    seqs = spark.range(0, 1003).select(F.lit(0).alias("t"), (F.col("id") * 7 % 1003).alias("seq"))
+    got = median.percentile_disc(spark, seqs, "t", "seq", 0.95, bins=16, sort_limit=10).first().percentile
+    assert got == sorted(range(1003))[math.ceil(0.95 * 1003) - 1]
