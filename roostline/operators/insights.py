@@ -1,4 +1,4 @@
-"""Table analytics over the reading store: gaps, heat episodes, media triage, freshness."""
+"""Table analytics over the reading store: gaps, heat and stress episodes, media triage, freshness."""
 
 from __future__ import annotations
 
@@ -28,6 +28,23 @@ def reading_gaps(valid: DataFrame, max_gap: str = "6 hours") -> DataFrame:
     )
 
 
+def flagged_runs(rows: DataFrame, flag: str, max_gap: str) -> DataFrame:
+    """The flagged rows of ``rows``, each with ``_episode``: the (time, seq) that starts its run.
+
+    ``rows`` holds coop_id, time, seq and the boolean column ``flag``. Rows
+    are ordered by time then seq within a coop. A run is a maximal sequence
+    of flagged rows; it breaks at an unflagged row or where two neighbouring
+    flagged rows are more than ``max_gap`` apart. The ordered scan runs per
+    (coop, day) and is stitched across days, so no coop reaches one task whole.
+    """
+    order = ["time", "seq"]
+    prev = seq.with_previous(seq.with_bucket(rows), "coop_id", order, ["time", flag])
+    too_far = seq.micros_between("time", "prev_time") > seconds_of(max_gap) * MICROS_PER_SECOND
+    starts = F.col(flag) & (F.col("prev_time").isNull() | ~F.col(f"prev_{flag}") | too_far)
+    marked = prev.withColumn("_start", F.when(starts, F.struct("time", "seq")))
+    return seq.carry_forward(marked, "coop_id", order, "_start", "_episode").where(F.col(flag))
+
+
 def heat_episodes(valid: DataFrame, max_gap: str = "30 minutes", limits: ClimateLimits = ClimateLimits()) -> DataFrame:
     """Maximal runs of over-limit readings per coop, with start, end, count and peaks.
 
@@ -38,14 +55,8 @@ def heat_episodes(valid: DataFrame, max_gap: str = "30 minutes", limits: Climate
     rows = valid.where(F.col("temperature").isNotNull() | F.col("nh3_level").isNotNull()).select(
         "coop_id", "time", "seq", "temperature", "nh3_level", is_hot("temperature", "nh3_level", limits).alias("hot")
     )
-    order = ["time", "seq"]
-    prev = seq.with_previous(seq.with_bucket(rows), "coop_id", order, ["time", "hot"])
-    too_far = seq.micros_between("time", "prev_time") > seconds_of(max_gap) * MICROS_PER_SECOND
-    starts = F.col("hot") & (F.col("prev_time").isNull() | ~F.col("prev_hot") | too_far)
-    marked = prev.withColumn("_start", F.when(starts, F.struct("time", "seq")))
-    carried = seq.carry_forward(marked, "coop_id", order, "_start", "_episode")
     return (
-        carried.where(F.col("hot"))
+        flagged_runs(rows, "hot", max_gap)
         .groupBy("coop_id", "_episode")
         .agg(
             F.min("time").alias("start_time"),
@@ -58,6 +69,36 @@ def heat_episodes(valid: DataFrame, max_gap: str = "30 minutes", limits: Climate
     )
 
 
+def stress_episodes(
+    valid_acoustic: DataFrame, max_gap: str = "10 minutes", classes: StressClasses = StressClasses()
+) -> DataFrame:
+    """Maximal runs of HIGH acoustic stress scores per coop, to set flock distress beside climate events.
+
+    A score is HIGH when its rounded stress level reaches the HIGH edge (the
+    analyser's inclusive rule). Scores are ordered by time then seq; a run
+    breaks at a score below HIGH or where two neighbouring HIGH scores are
+    more than ``max_gap`` apart. Each episode gives its start and end, the
+    number of scores, the peak and mean stress and the summed vocalizations.
+    """
+    rows = valid_acoustic.select(
+        "coop_id", "time", "seq", "stress_level", "vocalization_count",
+        (F.col("stress_level") >= F.lit(classes.high)).alias("high"),
+    )
+    return (
+        flagged_runs(rows, "high", max_gap)
+        .groupBy("coop_id", "_episode")
+        .agg(
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
+            F.count(F.lit(1)).alias("scores"),
+            F.max("stress_level").alias("peak_stress"),
+            (F.sum(F.col("stress_level").cast("double")) / F.count("stress_level")).alias("mean_stress"),
+            F.sum("vocalization_count").cast("bigint").alias("total_vocalizations"),
+        )
+        .select("coop_id", "start_time", "end_time", "scores", "peak_stress", "mean_stress", "total_vocalizations")
+    )
+
+
 def media_triage(
     media_catalog: DataFrame,
     valid_acoustic: DataFrame,

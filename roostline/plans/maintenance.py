@@ -123,6 +123,12 @@ def heat_episodes(spark: SparkSession, root: str) -> DataFrame:
     return insights.heat_episodes(validate.valid_telemetry(t.telemetry, t.coops), "30 minutes")
 
 
+def stress_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of HIGH acoustic stress per coop, from the valid stored scores."""
+    t = Tables(spark, root)
+    return insights.stress_episodes(validate.valid_acoustic(t.acoustic_stress, t.coops), "10 minutes")
+
+
 def media_triage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return insights.media_triage(

@@ -1,8 +1,8 @@
 import random
 from datetime import timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
-from helpers import coops, rows_of, telemetry, ts
+from helpers import acoustic, coops, rows_of, telemetry, ts
 from pyspark.sql import functions as F
 
 from roostline import schemas
@@ -114,3 +114,53 @@ def test_heat_episodes_brute_force(spark):
                          max(temps) if temps else None, max(nh3) if nh3 else None))
     assert got == sorted(expected)
     assert valid.where(F.col("coop_id") == 1).count() > 0
+
+
+def _random_scores(seed=11, n=700):
+    rng = random.Random(seed)
+    rows, t = [], {1: ts("2026-12-01 23:30:00"), 2: ts("2026-12-01 23:50:00")}
+    for seq in range(n):
+        coop = rng.choice([1, 2])
+        t[coop] += timedelta(seconds=rng.choice([26, 30, 60, 300, 900]))
+        # edge values: 0.745 rounds up to HIGH, 0.7449 stays below; NULL and out-of-range scores are invalid
+        stress = rng.choice([0.1, 0.6, 0.7449, 0.745, 0.75, 0.9, 1.0, None, 1.2])
+        rows.append((seq, t[coop], coop, stress, 400.0, rng.randint(0, 50)))
+        if rng.random() < 0.1:
+            rows.append((seq, t[coop], coop, stress, 400.0, rows[-1][5]))  # a replayed copy of the same seq
+        if rng.random() < 0.05:
+            rows.append((seq + 10_000, t[coop], coop, 0.2, 300.0, 1))  # same time, higher seq, calm
+    return rows
+
+
+def test_stress_episodes_brute_force(spark):
+    rows = _random_scores()
+    valid = validate.valid_acoustic(acoustic(spark, rows), coops(spark))
+    got = rows_of(insights.stress_episodes(valid, "10 minutes"))
+
+    def rounded(v):
+        return Decimal(str(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    distinct = {r[0]: r for r in rows}.values()
+    kept = [r for r in distinct if r[3] is not None and rounded(r[3]) <= 1]
+    expected = []
+    for coop in (1, 2):
+        run, prev = [], None
+        for r in sorted((r for r in kept if r[2] == coop), key=lambda r: (r[1], r[0])):
+            high = rounded(r[3]) >= Decimal("0.75")
+            if high and run and prev[1] and r[1] - prev[0] <= timedelta(minutes=10):
+                run.append(r)
+            else:
+                if run:
+                    expected.append(run)
+                run = [r] if high else []
+            prev = (r[1], high)
+        if run:
+            expected.append(run)
+    want = [
+        (run[0][2], run[0][1].replace(tzinfo=None), run[-1][1].replace(tzinfo=None), len(run),
+         max(rounded(r[3]) for r in run), float(sum(rounded(r[3]) for r in run)) / len(run), sum(r[5] for r in run))
+        for run in expected
+    ]
+    assert [g[:5] + g[6:] for g in got] == sorted(w[:5] + w[6:] for w in want)
+    assert all(abs(g[5] - w[5]) < 1e-12 for g, w in zip(got, sorted(want)))
+    assert len(want) > 5 and any(len(run) > 1 for run in expected)
