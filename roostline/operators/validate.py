@@ -47,21 +47,20 @@ def _count_copies(df: DataFrame) -> DataFrame:
 def _expand_repeats(base: DataFrame, cols: list[str]) -> DataFrame:
     """One tagged row per row of the input: the first copy plain, the rest 'repeat'.
 
-    Copies beyond the first are generated in chunks so that no single array
-    holds more than a few thousand elements, however often a row was replayed.
+    A single pass over the counted rows: each is exploded back into its copies,
+    in chunks, so that no single array holds more than a few thousand
+    elements however often a row was replayed.
     """
-    first = base.select(*cols, F.col("_reasons").alias("reasons"))
-    extra = (
-        base.where(F.col(_COPIES) > 1)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(_COPIES) - 2) / _REPEAT_CHUNK))))
-        .withColumn(
-            "_n",
-            F.least(F.lit(_REPEAT_CHUNK).cast("long"), F.col(_COPIES) - 1 - F.col("_chunk") * _REPEAT_CHUNK),
-        )
-        .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
-        .select(*cols, F.array_sort(F.concat(F.col("_reasons"), F.array(F.lit("repeat")))).alias("reasons"))
+    copies = F.col(_COPIES)
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / _REPEAT_CHUNK))).alias("_chunk")
+    first_i = F.col("_chunk") * _REPEAT_CHUNK
+    last_i = F.least(first_i + _REPEAT_CHUNK, copies) - 1
+    repeated = F.array_sort(F.concat(F.col("_reasons"), F.array(F.lit("repeat"))))
+    return (
+        base.select(*cols, "_reasons", copies, chunk)
+        .select(*cols, "_reasons", F.explode(F.sequence(first_i, last_i)).alias("_i"))
+        .select(*cols, F.when(F.col("_i") == 0, F.col("_reasons")).otherwise(repeated).alias("reasons"))
     )
-    return first.unionByName(extra)
 
 
 def check_rows(kind: str, df: DataFrame, coops: DataFrame) -> DataFrame:

@@ -37,6 +37,21 @@ def test_telemetry_rounding_overflow_and_repeats(spark):
     assert accepted.count() + quarantined.count() == len(rows)
 
 
+def test_many_copies_come_back_whole(spark):
+    # one row replayed across several explode chunks, one unknown-coop row replayed a chunk and one more
+    hot = [(7, T0, 1, 22.0, 50.0, 1.0)] * 9000
+    orphan = [(8, T0, 9, 22.0, 50.0, 1.0)] * 4097
+    tagged = validate.validate_telemetry(telemetry(spark, hot + orphan + [(9, T0, 2, None, None, None)]), coops(spark))
+    counts = {(r.seq, tuple(r.reasons)): r["count"] for r in tagged.groupBy("seq", "reasons").count().collect()}
+    assert counts == {
+        (7, ()): 1,
+        (7, ("repeat",)): 8999,
+        (8, ("unknown_coop",)): 1,
+        (8, ("repeat", "unknown_coop")): 4096,
+        (9, ()): 1,
+    }
+
+
 def test_acoustic_rules(spark):
     rows = [
         (1, T0, 1, 1.004, 400.0, 3),
