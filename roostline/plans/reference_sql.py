@@ -15,9 +15,9 @@ _VALID_TELEMETRY = f"""{_REG},
 t_rows AS (SELECT DISTINCT seq, time, coop_id, temperature, humidity, nh3_level FROM telemetry),
 valid_telemetry AS (
   SELECT seq, time, coop_id,
-         CAST(round(temperature, 2) AS DECIMAL(4,2)) AS temperature,
-         CAST(round(humidity, 2) AS DECIMAL(5,2)) AS humidity,
-         CAST(round(nh3_level, 2) AS DECIMAL(5,2)) AS nh3_level
+         TRY_CAST(round(temperature, 2) AS DECIMAL(4,2)) AS temperature,
+         TRY_CAST(round(humidity, 2) AS DECIMAL(5,2)) AS humidity,
+         TRY_CAST(round(nh3_level, 2) AS DECIMAL(5,2)) AS nh3_level
   FROM t_rows
   WHERE coop_id IN (SELECT id FROM reg)
     AND (temperature IS NULL OR (NOT isnan(temperature) AND abs(round(temperature, 2)) < 100))
@@ -28,8 +28,8 @@ _VALID_ACOUSTIC = f"""{_REG},
 a_rows AS (SELECT DISTINCT seq, time, coop_id, stress_level, peak_frequency, vocalization_count FROM acoustic_stress),
 valid_acoustic AS (
   SELECT seq, time, coop_id,
-         CAST(round(stress_level, 2) AS DECIMAL(3,2)) AS stress_level,
-         CAST(round(peak_frequency, 2) AS DECIMAL(6,2)) AS peak_frequency,
+         TRY_CAST(round(stress_level, 2) AS DECIMAL(3,2)) AS stress_level,
+         TRY_CAST(round(peak_frequency, 2) AS DECIMAL(6,2)) AS peak_frequency,
          vocalization_count
   FROM a_rows
   WHERE coop_id IN (SELECT id FROM reg)
@@ -41,7 +41,7 @@ valid_acoustic AS (
 _VALID_VISION = f"""{_REG},
 v_rows AS (SELECT DISTINCT seq, time, coop_id, huddling_index, bird_count, active_birds FROM vision_inference),
 valid_vision AS (
-  SELECT seq, time, coop_id, CAST(round(huddling_index, 2) AS DECIMAL(3,2)) AS huddling_index,
+  SELECT seq, time, coop_id, TRY_CAST(round(huddling_index, 2) AS DECIMAL(3,2)) AS huddling_index,
          bird_count, active_birds
   FROM v_rows
   WHERE coop_id IN (SELECT id FROM reg)
@@ -245,6 +245,31 @@ SELECT c.id, c.coop_id, c.timestamp,
                AND e.time < c.timestamp + INTERVAL 5 MINUTE) AS keep
 FROM chunks c"""
 
+HEAT_EPISODES = f"""WITH {_VALID_TELEMETRY},
+r AS (SELECT coop_id, time, seq, temperature, nh3_level,
+             coalesce(temperature > 32, false) OR coalesce(nh3_level > 20, false) AS hot
+      FROM valid_telemetry WHERE temperature IS NOT NULL OR nh3_level IS NOT NULL),
+p AS (SELECT *, lag(time) OVER w AS prev_time, lag(hot) OVER w AS prev_hot FROM r
+      WINDOW w AS (PARTITION BY coop_id ORDER BY time, seq)),
+s AS (SELECT *, CASE WHEN hot AND (prev_time IS NULL OR NOT prev_hot OR time - prev_time > INTERVAL 30 MINUTE)
+                     THEN 1 ELSE 0 END AS is_start FROM p),
+g AS (SELECT *, sum(is_start) OVER (PARTITION BY coop_id ORDER BY time, seq ROWS UNBOUNDED PRECEDING) AS episode FROM s)
+SELECT coop_id, min(time) AS start_time, max(time) AS end_time, count(*) AS readings,
+       max(temperature) AS max_temp, max(nh3_level) AS max_nh3
+FROM g WHERE hot GROUP BY coop_id, episode"""
+
+STRESS_EPISODES = f"""WITH {_VALID_ACOUSTIC},
+r AS (SELECT coop_id, time, seq, stress_level, vocalization_count, stress_level >= 0.75 AS high FROM valid_acoustic),
+p AS (SELECT *, lag(time) OVER w AS prev_time, lag(high) OVER w AS prev_high FROM r
+      WINDOW w AS (PARTITION BY coop_id ORDER BY time, seq)),
+s AS (SELECT *, CASE WHEN high AND (prev_time IS NULL OR NOT prev_high OR time - prev_time > INTERVAL 10 MINUTE)
+                     THEN 1 ELSE 0 END AS is_start FROM p),
+g AS (SELECT *, sum(is_start) OVER (PARTITION BY coop_id ORDER BY time, seq ROWS UNBOUNDED PRECEDING) AS episode FROM s)
+SELECT coop_id, min(time) AS start_time, max(time) AS end_time, count(*) AS scores,
+       max(stress_level) AS peak_stress, sum(CAST(stress_level AS DOUBLE)) / count(stress_level) AS mean_stress,
+       CAST(sum(vocalization_count) AS BIGINT) AS total_vocalizations
+FROM g WHERE high GROUP BY coop_id, episode"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
@@ -275,6 +300,8 @@ REFERENCE_SQL: dict[str, str] = {
     "open_alerts": OPEN_ALERTS,
     "frame_sample": FRAME_SAMPLE,
     "reading_gaps": READING_GAPS,
+    "heat_episodes": HEAT_EPISODES,
+    "stress_episodes": STRESS_EPISODES,
     "register_decode": REGISTER_DECODE,
     "media_triage": MEDIA_TRIAGE,
 }
