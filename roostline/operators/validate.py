@@ -75,6 +75,17 @@ def check_rows(kind: str, df: DataFrame, coops: DataFrame) -> DataFrame:
     return checked.withColumnRenamed("_reasons", "reasons").drop(_COPIES)
 
 
+def valid_with_copies(kind: str, df: DataFrame, coops: DataFrame) -> DataFrame:
+    """Rows that pass every rule but the repeat rule: the valid rows, with exact copies kept.
+
+    For aggregates that copies cannot change (newest row, max, min,
+    existence) this gives the same result as the valid rows, without the
+    whole-row shuffle that removes copies, so a newest-row query shuffles one
+    row per coop and map task instead of the table.
+    """
+    return check_rows(kind, df, coops).where(F.size("reasons") == 0).drop("reasons")
+
+
 def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows without ``reasons``, quarantined rows with them)."""
     ok = F.size("reasons") == 0

@@ -11,7 +11,12 @@ AS_OF = "2026-12-31 00:00:00"
 
 
 class Live:
-    """The valid fact tables of one folder and the snapshots built on them."""
+    """The valid fact tables of one folder and the snapshots built on them.
+
+    Newest-row snapshots read the valid rows with exact copies kept, which
+    cannot change a newest row or a latest time, so they skip the shuffle of
+    the whole table that removing copies takes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF):
         self.t = Tables(spark, root)
@@ -20,12 +25,15 @@ class Live:
         self.telemetry = validate.valid_telemetry(self.t.telemetry, self.coops)
         self.acoustic = validate.valid_acoustic(self.t.acoustic_stress, self.coops)
         self.vision = validate.valid_vision(self.t.vision_inference, self.coops)
+        self.telemetry_copies = validate.valid_with_copies("telemetry", self.t.telemetry, self.coops)
+        self.acoustic_copies = validate.valid_with_copies("acoustic", self.t.acoustic_stress, self.coops)
+        self.vision_copies = validate.valid_with_copies("vision", self.t.vision_inference, self.coops)
 
     def latest(self) -> DataFrame:
-        return snapshots.telemetry_latest(self.telemetry, self.as_of)
+        return snapshots.telemetry_latest(self.telemetry_copies, self.as_of)
 
     def live(self) -> DataFrame:
-        return snapshots.stress_live(self.coops, self.acoustic, self.vision, self.as_of)
+        return snapshots.stress_live(self.coops, self.acoustic_copies, self.vision_copies, self.as_of)
 
     def status(self) -> DataFrame:
         return snapshots.coop_status(self.coops, self.latest(), self.live())
@@ -45,7 +53,7 @@ def coop_status(spark: SparkSession, root: str) -> DataFrame:
 
 def coop_matrix(spark: SparkSession, root: str) -> DataFrame:
     lv = Live(spark, root)
-    return snapshots.coop_matrix(lv.coops, lv.latest(), lv.acoustic, lv.vision, lv.as_of)
+    return snapshots.coop_matrix(lv.coops, lv.latest(), lv.acoustic_copies, lv.vision_copies, lv.as_of)
 
 
 def status_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +78,7 @@ def coop_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def silent_coops(spark: SparkSession, root: str) -> DataFrame:
     lv = Live(spark, root)
-    return snapshots.silent_coops(lv.coops, lv.telemetry, lv.as_of, "1 hour")
+    return snapshots.silent_coops(lv.coops, lv.telemetry_copies, lv.as_of, "1 hour")
 
 
 def camera_status(spark: SparkSession, root: str) -> DataFrame:

@@ -127,3 +127,20 @@ def test_orphans_plus_known_equal_input(spark):
     assert rows_of(orphans, "coop_id", "orphan_rows") == [(0, 8), (4, 8)]
     assert validate.known_rows(t, reg).count() + validate.orphan_rows(t, reg).count() == t.count()
     assert validate.orphan_rows(t, reg).where(F.col("coop_id").isin(1, 2, 3)).count() == 0
+
+
+def test_copies_do_not_change_newest_rows(spark, odd):
+    from roostline.operators import snapshots
+    from roostline.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    cases = [
+        ("telemetry", t.telemetry, validate.valid_telemetry, validate.TELEMETRY_COLUMNS),
+        ("acoustic", t.acoustic_stress, validate.valid_acoustic, validate.ACOUSTIC_COLUMNS),
+        ("vision", t.vision_inference, validate.valid_vision, validate.VISION_COLUMNS),
+    ]
+    for kind, raw, valid, cols in cases:
+        once = snapshots.newest_per_coop(valid(raw, t.coops), cols)
+        copies = snapshots.newest_per_coop(validate.valid_with_copies(kind, raw, t.coops), cols)
+        assert once.count() > 0
+        assert once.exceptAll(copies).count() == 0 and copies.exceptAll(once).count() == 0
