@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roostline.operators import alerts, production, snapshots, validate
@@ -15,19 +17,38 @@ class Live:
 
     Newest-row snapshots read the valid rows with exact copies kept, which
     cannot change a newest row or a latest time, so they skip the shuffle of
-    the whole table that removing copies takes.
+    the whole table that removing copies takes. Each table is planned on
+    first use only.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF):
         self.t = Tables(spark, root)
         self.as_of = as_of
         self.coops = self.t.coops
-        self.telemetry = validate.valid_telemetry(self.t.telemetry, self.coops)
-        self.acoustic = validate.valid_acoustic(self.t.acoustic_stress, self.coops)
-        self.vision = validate.valid_vision(self.t.vision_inference, self.coops)
-        self.telemetry_copies = validate.valid_with_copies("telemetry", self.t.telemetry, self.coops)
-        self.acoustic_copies = validate.valid_with_copies("acoustic", self.t.acoustic_stress, self.coops)
-        self.vision_copies = validate.valid_with_copies("vision", self.t.vision_inference, self.coops)
+
+    @cached_property
+    def telemetry(self) -> DataFrame:
+        return validate.valid_telemetry(self.t.telemetry, self.coops)
+
+    @cached_property
+    def acoustic(self) -> DataFrame:
+        return validate.valid_acoustic(self.t.acoustic_stress, self.coops)
+
+    @cached_property
+    def vision(self) -> DataFrame:
+        return validate.valid_vision(self.t.vision_inference, self.coops)
+
+    @cached_property
+    def telemetry_copies(self) -> DataFrame:
+        return validate.valid_with_copies("telemetry", self.t.telemetry, self.coops)
+
+    @cached_property
+    def acoustic_copies(self) -> DataFrame:
+        return validate.valid_with_copies("acoustic", self.t.acoustic_stress, self.coops)
+
+    @cached_property
+    def vision_copies(self) -> DataFrame:
+        return validate.valid_with_copies("vision", self.t.vision_inference, self.coops)
 
     def latest(self) -> DataFrame:
         return snapshots.telemetry_latest(self.telemetry_copies, self.as_of)
