@@ -1,6 +1,7 @@
 import os
 
 from helpers import rows_of
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roostline import schemas
@@ -45,7 +46,7 @@ def test_purge_plus_orphans_equal_input(spark, sf001, scratch):
 
 def _split_into_files(df, folder, parts):
     # Arrival order by seq, written as several files so a stream sees several batches.
-    ordered = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy("seq")))
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("seq")))
     for p in range(1, parts + 1):
         ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p}")
 
