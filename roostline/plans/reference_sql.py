@@ -270,6 +270,45 @@ SELECT coop_id, min(time) AS start_time, max(time) AS end_time, count(*) AS scor
        CAST(sum(vocalization_count) AS BIGINT) AS total_vocalizations
 FROM g WHERE high GROUP BY coop_id, episode"""
 
+
+def _newest(table: str) -> str:
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY coop_id ORDER BY time DESC, seq DESC) AS rn "
+            f"FROM {table} WHERE time <= {AS_OF}) WHERE rn = 1")
+
+
+_NEWEST_ROWS = f"""{_VALID_TELEMETRY}, {_VALID_ACOUSTIC.replace(_REG + ',', '')}, {_VALID_VISION.replace(_REG + ',', '')},
+latest AS ({_newest('valid_telemetry')}),
+na AS ({_newest('valid_acoustic')}),
+nv AS ({_newest('valid_vision')})"""
+
+STRESS_LIVE = f"""WITH {_NEWEST_ROWS}
+SELECT c.id AS coop_id, c.name AS coop_name, c.type AS coop_type,
+       coalesce(na.stress_level, CAST(0 AS DECIMAL(3,2))) AS acoustic_stress,
+       coalesce(na.peak_frequency, CAST(0 AS DECIMAL(6,2))) AS peak_frequency,
+       coalesce(nv.huddling_index, CAST(0 AS DECIMAL(3,2))) AS huddling_index,
+       coalesce(nv.bird_count, 0) AS bird_count, coalesce(nv.active_birds, 0) AS active_birds
+FROM coops c LEFT JOIN na ON na.coop_id = c.id LEFT JOIN nv ON nv.coop_id = c.id"""
+
+COOP_STATUS = f"""WITH {_NEWEST_ROWS}
+SELECT c.id AS coop_id, c.name, c.type, l.time, l.temperature, l.humidity, l.nh3_level,
+       coalesce(na.stress_level, CAST(0 AS DECIMAL(3,2))) AS acoustic_stress,
+       coalesce(nv.huddling_index, CAST(0 AS DECIMAL(3,2))) AS huddling_index
+FROM latest l JOIN coops c ON c.id = l.coop_id LEFT JOIN na ON na.coop_id = c.id LEFT JOIN nv ON nv.coop_id = c.id"""
+
+COOP_MATRIX = f"""WITH {_NEWEST_ROWS},
+m AS (
+  SELECT c.id AS coop_id, c.name, c.type, c.capacity, l.coop_id IS NOT NULL AS has_telemetry,
+         CASE WHEN l.coop_id IS NULL THEN CAST(24 AS DECIMAL(4,2)) ELSE l.temperature END AS temperature,
+         CASE WHEN l.coop_id IS NULL THEN CAST(55 AS DECIMAL(5,2)) ELSE l.humidity END AS humidity,
+         CASE WHEN l.coop_id IS NULL THEN CAST(0 AS DECIMAL(5,2)) ELSE l.nh3_level END AS nh3_level,
+         CASE WHEN na.coop_id IS NULL THEN CAST(0.10 AS DECIMAL(3,2)) ELSE na.stress_level END AS acoustic_stress,
+         CASE WHEN nv.coop_id IS NULL THEN CAST(0.10 AS DECIMAL(3,2)) ELSE nv.huddling_index END AS huddling_index
+  FROM coops c LEFT JOIN latest l ON l.coop_id = c.id LEFT JOIN na ON na.coop_id = c.id
+       LEFT JOIN nv ON nv.coop_id = c.id)
+SELECT *, coalesce(temperature > 32, false) AS heat_warning, coalesce(nh3_level > 20, false) AS ammonia_warning,
+       coalesce(temperature > 32, false) OR coalesce(nh3_level > 20, false) AS any_warning
+FROM m"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
@@ -282,6 +321,9 @@ REFERENCE_SQL: dict[str, str] = {
     "vision_summary_daily": VISION_SUMMARY_DAILY,
     "stress_history": STRESS_HISTORY,
     "telemetry_latest": TELEMETRY_LATEST,
+    "stress_live": STRESS_LIVE,
+    "coop_status": COOP_STATUS,
+    "coop_matrix": COOP_MATRIX,
     "silent_coops": SILENT_COOPS,
     "incident_count": INCIDENT_COUNT,
     "yield_totals": YIELD_TOTALS,
