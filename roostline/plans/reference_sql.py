@@ -309,6 +309,18 @@ SELECT *, coalesce(temperature > 32, false) AS heat_warning, coalesce(nh3_level
        coalesce(temperature > 32, false) OR coalesce(nh3_level > 20, false) AS any_warning
 FROM m"""
 
+THRESHOLD_ALERTS = f"""WITH {_VALID_TELEMETRY},
+latest AS ({_newest('valid_telemetry')}),
+names AS (SELECT id AS coop_id, min(name) AS coop_name FROM coops WHERE id IS NOT NULL GROUP BY 1),
+hits AS (
+  SELECT coop_id, time, 'heat_stress' AS type, 'critical' AS severity, CAST(temperature AS DECIMAL(5,2)) AS value
+  FROM latest WHERE temperature > 32
+  UNION ALL
+  SELECT coop_id, time, 'ammonia', 'warning', nh3_level FROM latest WHERE nh3_level > 20)
+SELECT concat_ws('-', h.type, CAST(h.coop_id AS VARCHAR), CAST(epoch_us(h.time) AS VARCHAR)) AS id,
+       h.time AS timestamp, h.coop_id, n.coop_name, h.type, h.severity, h.value, true AS mitigated, false AS resolved
+FROM hits h LEFT JOIN names n ON n.coop_id = h.coop_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
@@ -324,6 +336,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stress_live": STRESS_LIVE,
     "coop_status": COOP_STATUS,
     "coop_matrix": COOP_MATRIX,
+    "threshold_alerts": THRESHOLD_ALERTS,
     "silent_coops": SILENT_COOPS,
     "incident_count": INCIDENT_COUNT,
     "yield_totals": YIELD_TOTALS,
