@@ -321,7 +321,64 @@ SELECT concat_ws('-', h.type, CAST(h.coop_id AS VARCHAR), CAST(epoch_us(h.time)
        h.time AS timestamp, h.coop_id, n.coop_name, h.type, h.severity, h.value, true AS mitigated, false AS resolved
 FROM hits h LEFT JOIN names n ON n.coop_id = h.coop_id"""
 
+def _over(col: str, limit: int) -> str:
+    return f"({col} IS NOT NULL AND (isnan({col}) OR abs(round({col}, 2)) >= {limit}))"
+
+
+def _rounded(col: str, dtype: str, limit: int) -> str:
+    return f"CASE WHEN {col} IS NULL OR {_over(col, limit)} THEN NULL ELSE TRY_CAST(round({col}, 2) AS {dtype}) END"
+
+
+def _validate(table: str, columns: list[str], outputs: list[str], checks: list[tuple[str, str]]) -> str:
+    """Every row of ``table`` with its sorted reasons; all copies of a row but one are 'repeat'."""
+    tags = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks + [("repeat", "copy > 1")])
+    return f"""WITH {_REG},
+r AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(columns)}) AS copy FROM {table})
+SELECT {', '.join(outputs)}, list_sort(list_filter([{tags}], lambda x: x IS NOT NULL)) AS reasons FROM r"""
+
+
+_UNKNOWN = ("unknown_coop", "coop_id NOT IN (SELECT id FROM reg)")
+
+TELEMETRY_VALIDATE = _validate(
+    "telemetry",
+    ["seq", "time", "coop_id", "temperature", "humidity", "nh3_level"],
+    ["seq", "time", "coop_id", f"{_rounded('temperature', 'DECIMAL(4,2)', 100)} AS temperature",
+     f"{_rounded('humidity', 'DECIMAL(5,2)', 1000)} AS humidity",
+     f"{_rounded('nh3_level', 'DECIMAL(5,2)', 1000)} AS nh3_level"],
+    [_UNKNOWN, ("temperature_overflow", _over("temperature", 100)), ("humidity_overflow", _over("humidity", 1000)),
+     ("nh3_overflow", _over("nh3_level", 1000))],
+)
+
+_STRESS_MISSING = "(stress_level IS NULL OR isnan(stress_level))"
+
+ACOUSTIC_VALIDATE = _validate(
+    "acoustic_stress",
+    ["seq", "time", "coop_id", "stress_level", "peak_frequency", "vocalization_count"],
+    ["seq", "time", "coop_id", f"{_rounded('stress_level', 'DECIMAL(3,2)', 10)} AS stress_level",
+     f"{_rounded('peak_frequency', 'DECIMAL(6,2)', 10000)} AS peak_frequency", "vocalization_count"],
+    [_UNKNOWN, ("stress_null", _STRESS_MISSING),
+     ("stress_range", f"NOT {_STRESS_MISSING} AND (round(stress_level, 2) < 0 OR round(stress_level, 2) > 1)"),
+     ("peak_overflow", _over("peak_frequency", 10000)),
+     ("vocalization_range", "coalesce(vocalization_count < 0, false)")],
+)
+
+_HUDDLE_MISSING = "(huddling_index IS NULL OR isnan(huddling_index))"
+
+VISION_VALIDATE = _validate(
+    "vision_inference",
+    ["seq", "time", "coop_id", "huddling_index", "bird_count", "active_birds"],
+    ["seq", "time", "coop_id", f"{_rounded('huddling_index', 'DECIMAL(3,2)', 10)} AS huddling_index",
+     "bird_count", "active_birds"],
+    [_UNKNOWN, ("huddling_null", _HUDDLE_MISSING),
+     ("huddling_range", f"NOT {_HUDDLE_MISSING} AND (round(huddling_index, 2) < 0 OR round(huddling_index, 2) > 1)"),
+     ("bird_count_range", "coalesce(bird_count < 0, false)"),
+     ("active_birds_range", "coalesce(active_birds < 0, false)")],
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "telemetry_validate": TELEMETRY_VALIDATE,
+    "acoustic_validate": ACOUSTIC_VALIDATE,
+    "vision_validate": VISION_VALIDATE,
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
     "acoustic_hourly": ACOUSTIC_HOURLY,
