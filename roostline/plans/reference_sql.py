@@ -337,7 +337,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(columns)}) AS copy FR
 SELECT {', '.join(outputs)}, list_sort(list_filter([{tags}], lambda x: x IS NOT NULL)) AS reasons FROM r"""
 
 
-_UNKNOWN = ("unknown_coop", "coop_id NOT IN (SELECT id FROM reg)")
+_UNKNOWN = ("unknown_coop", "NOT coalesce(coop_id IN (SELECT id FROM reg), false)")
 
 TELEMETRY_VALIDATE = _validate(
     "telemetry",
@@ -375,10 +375,70 @@ VISION_VALIDATE = _validate(
      ("active_birds_range", "coalesce(active_birds < 0, false)")],
 )
 
+EGG_YIELD_VALIDATE = f"""WITH {_REG},
+d AS (SELECT DISTINCT time, coop_id, quantity, cracked, dirty FROM egg_yield)
+SELECT time, coop_id, quantity, coalesce(cracked, 0) AS cracked, coalesce(dirty, 0) AS dirty,
+       list_sort(list_filter([
+         CASE WHEN NOT coalesce(coop_id IN (SELECT id FROM reg), false) THEN 'unknown_coop' END,
+         CASE WHEN quantity IS NULL OR quantity < 0 THEN 'quantity_range' END,
+         CASE WHEN cracked < 0 THEN 'cracked_range' END,
+         CASE WHEN dirty < 0 THEN 'dirty_range' END], lambda x: x IS NOT NULL)) AS reasons
+FROM d"""
+
+COOPS_VALIDATE = """WITH n AS (SELECT name, count(*) AS k FROM coops GROUP BY name)
+SELECT c.id, c.name, c.type, c.capacity, c.created_at,
+       list_sort(list_filter([
+         CASE WHEN length(c.name) > 50 THEN 'name_length' END,
+         CASE WHEN c.name IS NOT NULL AND n.k > 1 THEN 'name_duplicate' END,
+         CASE WHEN c.type IS NULL OR c.type NOT IN ('cage', 'deep_litter') THEN 'type_enum' END,
+         CASE WHEN c.capacity IS NULL OR c.capacity <= 0 THEN 'capacity_range' END], lambda x: x IS NOT NULL)) AS reasons
+FROM coops c LEFT JOIN n ON n.name = c.name"""
+
+STATUS_BANDS = f"""WITH s AS ({COOP_STATUS})
+SELECT coop_id,
+       CASE WHEN temperature > 32 THEN 'critical' WHEN temperature > 28 THEN 'warning' ELSE 'normal' END AS temp_band,
+       CASE WHEN acoustic_stress > 0.6 THEN 'high' WHEN acoustic_stress > 0.35 THEN 'elevated' ELSE 'normal' END
+         AS stress_band,
+       CASE WHEN acoustic_stress > 0.6 THEN 'HIGH STRESS' ELSE 'STABLE' END AS stress_label,
+       CASE WHEN huddling_index > 0.6 THEN 'HUDDLING' ELSE 'DISPERSED' END AS huddle_label
+FROM s"""
+
+
+def _utc_date(col: str) -> str:
+    return f"CAST(to_timestamp(floor(epoch_us({col}) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE)"
+
+
+YIELD_CORRELATION = f"""WITH {_VALID_TELEMETRY}, {_VALID_ACOUSTIC.replace(_REG + ',', '')},
+{_VALID_VISION.replace(_REG + ',', '')}, {_VALID_YIELD.replace(_REG + ',', '')},
+daily AS (SELECT {_utc_date('time')} AS date, coop_id, CAST(sum(quantity) AS BIGINT) AS eggs FROM valid_yield GROUP BY 1, 2),
+td AS (SELECT {_utc_date('time')} AS date, coop_id, {_mean('temperature')} AS avg_temp,
+              {_mean('humidity')} AS avg_humidity, {_mean('nh3_level')} AS avg_nh3 FROM valid_telemetry GROUP BY 1, 2),
+ad AS (SELECT {_utc_date('time')} AS date, coop_id, {_mean('stress_level')} AS avg_stress FROM valid_acoustic GROUP BY 1, 2),
+vd AS (SELECT {_utc_date('time')} AS date, coop_id, {_mean('huddling_index')} AS avg_huddling
+       FROM valid_vision GROUP BY 1, 2),
+f AS (SELECT date, coop_id, 'avg_temp' AS factor, avg_temp AS value FROM td
+      UNION ALL SELECT date, coop_id, 'avg_humidity', avg_humidity FROM td
+      UNION ALL SELECT date, coop_id, 'avg_nh3', avg_nh3 FROM td
+      UNION ALL SELECT date, coop_id, 'avg_stress', avg_stress FROM ad
+      UNION ALL SELECT date, coop_id, 'avg_huddling', avg_huddling FROM vd),
+p AS (SELECT f.coop_id, f.factor, f.value AS x, CAST(d.eggs AS DOUBLE) AS y
+      FROM f JOIN daily d ON d.date = f.date AND d.coop_id = f.coop_id
+      WHERE f.value IS NOT NULL AND d.eggs IS NOT NULL),
+a AS (SELECT coop_id, factor, count(*) AS n_days, covar_samp(x, y) AS cov, var_samp(x) AS vx, var_samp(y) AS vy
+      FROM p GROUP BY 1, 2)
+SELECT coop_id, factor, n_days,
+       CASE WHEN n_days >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx * vy) END AS correlation,
+       CASE WHEN n_days >= 2 AND vx > 0 THEN cov / vx END AS slope
+FROM a"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
     "vision_validate": VISION_VALIDATE,
+    "egg_yield_validate": EGG_YIELD_VALIDATE,
+    "coops_validate": COOPS_VALIDATE,
+    "status_bands": STATUS_BANDS,
+    "yield_correlation": YIELD_CORRELATION,
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
     "acoustic_hourly": ACOUSTIC_HOURLY,
