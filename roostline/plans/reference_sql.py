@@ -431,6 +431,41 @@ SELECT coop_id, factor, n_days,
        CASE WHEN n_days >= 2 AND vx > 0 THEN cov / vx END AS slope
 FROM a"""
 
+NEAREST_NEIGHBOUR = f"""WITH s AS ({FRAME_SAMPLE})
+SELECT a.frame_id, a.det_id, min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS nn_distance
+FROM s a LEFT JOIN s b ON b.frame_id = a.frame_id AND b.det_id <> a.det_id
+GROUP BY a.frame_id, a.det_id"""
+
+HUDDLING_INDEX = f"""WITH nn AS ({NEAREST_NEIGHBOUR}),
+per AS (SELECT frame_id, count(*) AS m, sum(nn_distance) AS total FROM nn GROUP BY frame_id)
+SELECT frame_id,
+       CASE WHEN m < 2 THEN 0.0
+            ELSE round_even(greatest(0.0, least(1.0, 1 - (total / m) / (0.5 * sqrt(640.0 * 480.0 / m)))), 2)
+       END AS huddling_index
+FROM per"""
+
+ACTIVE_BIRDS = """WITH d AS (SELECT DISTINCT frame_id, time, coop_id, det_id, x, y FROM detections),
+c AS (SELECT frame_id, avg(x) AS cx, avg(y) AS cy, count(*) AS n FROM d GROUP BY frame_id),
+r AS (SELECT d.frame_id, c.n, sqrt((d.x - c.cx) * (d.x - c.cx) + (d.y - c.cy) * (d.y - c.cy)) AS dist
+      FROM d JOIN c ON c.frame_id = d.frame_id),
+m AS (SELECT frame_id, quantile_cont(dist, 0.5) AS median FROM r GROUP BY frame_id)
+SELECT r.frame_id, CAST(any_value(r.n) AS INTEGER) AS bird_count,
+       CAST(CASE WHEN any_value(r.n) < 2 THEN any_value(r.n)
+                 ELSE count(*) FILTER (WHERE r.dist > 0.6 * m.median) END AS INTEGER) AS active_birds
+FROM r JOIN m ON m.frame_id = r.frame_id GROUP BY r.frame_id"""
+
+FACT_TABLE_APPEND = f"""WITH {_VALID_TELEMETRY}
+SELECT seq, time, coop_id, temperature, humidity, nh3_level, {_utc_date('time')} AS date FROM valid_telemetry"""
+
+FINANCIAL_SUMMARY = f"""WITH t AS ({YIELD_TOTALS}), i AS ({INCIDENT_COUNT}),
+m AS (SELECT t.*, i.incidents, CAST(t.total_eggs * 1.83 AS DECIMAL(18,2)) AS revenue FROM t, i)
+SELECT total_eggs AS eggs_produced, total_cracked AS cracked, total_dirty AS dirty, revenue,
+       incidents AS mitigation_events, CAST(incidents * 162 * 1.83 AS DECIMAL(18,2)) AS revenue_protected,
+       CAST(revenue AS DOUBLE) / 59400.0 * 100.0 AS percent_of_target,
+       CAST(revenue AS DOUBLE) / 44300.0 * 100.0 AS capital_progress_percent,
+       CAST(7.4 AS DOUBLE) AS standard_months, CAST(22 AS INTEGER) AS heat_stress_days
+FROM m"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
@@ -439,6 +474,11 @@ REFERENCE_SQL: dict[str, str] = {
     "coops_validate": COOPS_VALIDATE,
     "status_bands": STATUS_BANDS,
     "yield_correlation": YIELD_CORRELATION,
+    "nearest_neighbour": NEAREST_NEIGHBOUR,
+    "huddling_index": HUDDLING_INDEX,
+    "active_birds": ACTIVE_BIRDS,
+    "fact_table_append": FACT_TABLE_APPEND,
+    "financial_summary": FINANCIAL_SUMMARY,
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
     "acoustic_hourly": ACOUSTIC_HOURLY,
