@@ -466,6 +466,38 @@ SELECT total_eggs AS eggs_produced, total_cracked AS cracked, total_dirty AS dir
        CAST(7.4 AS DOUBLE) AS standard_months, CAST(22 AS INTEGER) AS heat_stress_days
 FROM m"""
 
+READING_ASSEMBLE = f"""WITH dec AS ({REGISTER_DECODE}),
+k AS (SELECT slave_addr, lower(trim(min({{'c': coop_id, 'k': kind}}).k)) AS kind
+      FROM sensor_map WHERE slave_addr IS NOT NULL GROUP BY 1),
+g AS (SELECT d.time, d.coop_id,
+             max(CASE WHEN k.kind = 'climate' AND d.metric = 'temperature' THEN d.value END) AS t,
+             max(CASE WHEN k.kind = 'climate' AND d.metric = 'humidity' THEN d.value END) AS h,
+             max(CASE WHEN k.kind IN ('ammonia', 'nh3') AND d.metric = 'nh3_level' THEN d.value END) AS n
+      FROM dec d JOIN k ON k.slave_addr = d.slave_addr WHERE d.coop_id IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT time, coop_id, CASE WHEN t IS NOT NULL AND h IS NOT NULL THEN t END AS temperature,
+             CASE WHEN t IS NOT NULL AND h IS NOT NULL THEN h END AS humidity, n AS nh3_level FROM g)
+SELECT * FROM a WHERE temperature IS NOT NULL OR humidity IS NOT NULL OR nh3_level IS NOT NULL"""
+
+TELEMETRY_INGEST = f"""WITH {_REG}, a AS ({READING_ASSEMBLE})
+SELECT time, coop_id, {_rounded('temperature', 'DECIMAL(4,2)', 100)} AS temperature,
+       {_rounded('humidity', 'DECIMAL(5,2)', 1000)} AS humidity, {_rounded('nh3_level', 'DECIMAL(5,2)', 1000)} AS nh3_level
+FROM a
+WHERE coalesce(coop_id IN (SELECT id FROM reg), false) AND NOT {_over('temperature', 100)}
+  AND NOT {_over('humidity', 1000)} AND NOT {_over('nh3_level', 1000)}"""
+
+YIELD_INGEST = f"""WITH v AS ({EGG_YIELD_VALIDATE})
+SELECT time, coop_id, quantity, cracked, dirty, {_utc_date('time')} AS date FROM v WHERE len(reasons) = 0"""
+
+VISION_SCORING = f"""WITH keys AS (SELECT frame_id, min(time) AS time, min(coop_id) AS coop_id FROM detections GROUP BY 1),
+h AS ({HUDDLING_INDEX}), a AS ({ACTIVE_BIRDS})
+SELECT k.frame_id, k.time, k.coop_id, h.huddling_index, a.bird_count, a.active_birds,
+       CASE WHEN h.huddling_index >= 0.60 THEN 'CLUSTERED' WHEN h.huddling_index >= 0.35 THEN 'PARTIAL'
+            ELSE 'DISPERSED' END AS huddle_class
+FROM keys k JOIN h ON h.frame_id = k.frame_id JOIN a ON a.frame_id = k.frame_id"""
+
+COLD_COMPACT = f"""SELECT seq, time, coop_id, temperature, humidity, nh3_level, {_utc_date('time')} AS date
+FROM telemetry WHERE time < TIMESTAMPTZ '2026-12-24 00:00:00+00'"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
@@ -479,6 +511,11 @@ REFERENCE_SQL: dict[str, str] = {
     "active_birds": ACTIVE_BIRDS,
     "fact_table_append": FACT_TABLE_APPEND,
     "financial_summary": FINANCIAL_SUMMARY,
+    "reading_assemble": READING_ASSEMBLE,
+    "telemetry_ingest": TELEMETRY_INGEST,
+    "yield_ingest": YIELD_INGEST,
+    "vision_scoring": VISION_SCORING,
+    "cold_compact": COLD_COMPACT,
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
     "acoustic_hourly": ACOUSTIC_HOURLY,
