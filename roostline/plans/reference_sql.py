@@ -498,6 +498,23 @@ FROM keys k JOIN h ON h.frame_id = k.frame_id JOIN a ON a.frame_id = k.frame_id"
 COLD_COMPACT = f"""SELECT seq, time, coop_id, temperature, humidity, nh3_level, {_utc_date('time')} AS date
 FROM telemetry WHERE time < TIMESTAMPTZ '2026-12-24 00:00:00+00'"""
 
+STREAM_LATEST = f"""WITH {_VALID_TELEMETRY}
+SELECT time, coop_id, seq, temperature, humidity, nh3_level FROM (
+  SELECT *, row_number() OVER (PARTITION BY coop_id ORDER BY time DESC, seq DESC) AS rn FROM valid_telemetry)
+WHERE rn = 1"""
+
+STREAM_ALERTS = f"""WITH {_VALID_TELEMETRY},
+names AS (SELECT id AS coop_id, min(name) AS coop_name FROM coops WHERE id IS NOT NULL GROUP BY 1),
+hits AS (
+  SELECT coop_id, time, 'heat_stress' AS type, 'critical' AS severity, CAST(temperature AS DECIMAL(5,2)) AS value
+  FROM valid_telemetry WHERE temperature > 32
+  UNION ALL
+  SELECT coop_id, time, 'ammonia', 'warning', nh3_level FROM valid_telemetry WHERE nh3_level > 20),
+k AS (SELECT coop_id, time, type, any_value(severity) AS severity, max(value) AS value FROM hits GROUP BY 1, 2, 3)
+SELECT concat_ws('-', k.type, CAST(k.coop_id AS VARCHAR), CAST(epoch_us(k.time) AS VARCHAR)) AS id,
+       k.time AS timestamp, k.coop_id, n.coop_name, k.type, k.severity, k.value, true AS mitigated, false AS resolved
+FROM k LEFT JOIN names n ON n.coop_id = k.coop_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
@@ -516,6 +533,10 @@ REFERENCE_SQL: dict[str, str] = {
     "yield_ingest": YIELD_INGEST,
     "vision_scoring": VISION_SCORING,
     "cold_compact": COLD_COMPACT,
+    "stream_telemetry": TELEMETRY_INGEST,
+    "stream_vision": VISION_SCORING,
+    "stream_latest": STREAM_LATEST,
+    "stream_alerts": STREAM_ALERTS,
     "telemetry_hourly": TELEMETRY_HOURLY,
     "telemetry_daily": TELEMETRY_DAILY,
     "acoustic_hourly": ACOUSTIC_HOURLY,
