@@ -4,7 +4,9 @@ Each constant is one complete query over views named like the tables. They
 state the same rules as the Spark jobs in plain SQL, as an independent check:
 copies removed, unregistered coops and out-of-range values rejected, values
 rounded to the store's decimals, means as an exact sum over a count. Buckets
-are computed from the UTC epoch so no session time zone is involved.
+are computed from the UTC epoch so no session time zone is involved. A
+stream's final result is checked against the SQL of the batch job it equals.
+The spectral jobs have no entry: SQL has no Fourier transform.
 """
 
 from __future__ import annotations
@@ -515,6 +517,33 @@ SELECT concat_ws('-', k.type, CAST(k.coop_id AS VARCHAR), CAST(epoch_us(k.time)
        k.time AS timestamp, k.coop_id, n.coop_name, k.type, k.severity, k.value, true AS mitigated, false AS resolved
 FROM k LEFT JOIN names n ON n.coop_id = k.coop_id"""
 
+# White space trimmed from chat terms: Java's \s and the Unicode space separators.
+_SPACE = r"[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+
+COOP_LOOKUP = f"""WITH r AS (
+  SELECT request_id, term, lower(regexp_replace(term, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS key FROM chat_requests),
+m AS (SELECT r.request_id, min(c.id) AS coop_id
+      FROM r JOIN coops c ON length(r.key) > 0 AND c.id IS NOT NULL
+           AND (contains(lower(c.name), r.key) OR CAST(c.id AS VARCHAR) = r.key)
+      GROUP BY 1)
+SELECT r.request_id, r.term, m.coop_id FROM r LEFT JOIN m ON m.request_id = r.request_id"""
+
+COOP_DETAIL = f"""WITH {_NEWEST_ROWS},
+lk AS ({COOP_LOOKUP}),
+registry AS (SELECT id AS coop_id, min({{'n': name, 't': type, 'c': capacity}}) AS s FROM coops WHERE id IS NOT NULL GROUP BY 1),
+oa AS ({OPEN_ALERTS}),
+na2 AS (SELECT coop_id, arg_max({{'i': id, 'm': message}}, {{'t': timestamp, 'i': id}}) AS s FROM oa GROUP BY 1)
+SELECT lk.request_id, lk.coop_id, rg.s.n AS name, rg.s.t AS type, rg.s.c AS capacity,
+       l.temperature, l.humidity, l.nh3_level,
+       coalesce(na.stress_level, CAST(0 AS DECIMAL(3,2))) AS acoustic_stress,
+       coalesce(nv.huddling_index, CAST(0 AS DECIMAL(3,2))) AS huddling_index,
+       coalesce(nv.bird_count, 0) AS bird_count, coalesce(nv.active_birds, 0) AS active_birds,
+       na2.s.i AS alert_id, na2.s.m AS alert_message
+FROM lk LEFT JOIN registry rg ON rg.coop_id = lk.coop_id LEFT JOIN latest l ON l.coop_id = lk.coop_id
+     LEFT JOIN na ON na.coop_id = lk.coop_id LEFT JOIN nv ON nv.coop_id = lk.coop_id
+     LEFT JOIN na2 ON na2.coop_id = lk.coop_id
+WHERE lk.coop_id IS NOT NULL"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
@@ -533,6 +562,8 @@ REFERENCE_SQL: dict[str, str] = {
     "yield_ingest": YIELD_INGEST,
     "vision_scoring": VISION_SCORING,
     "cold_compact": COLD_COMPACT,
+    "coop_lookup": COOP_LOOKUP,
+    "coop_detail": COOP_DETAIL,
     "stream_telemetry": TELEMETRY_INGEST,
     "stream_vision": VISION_SCORING,
     "stream_latest": STREAM_LATEST,
