@@ -1,13 +1,15 @@
 import os
+from datetime import timedelta
 
-from helpers import rows_of
+from helpers import coops as coop_table
+from helpers import rows_of, ts
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roostline import schemas
 from roostline.functions.time import floor_to, minus
-from roostline.operators import alerts, decode, snapshots, validate
-from roostline.plans import ingest, maintenance
+from roostline.operators import alerts, decode, rollups, snapshots, validate
+from roostline.plans import ingest, maintenance, scoring
 from roostline.sources.tables import Tables
 from roostline.streaming import jobs
 
@@ -96,3 +98,47 @@ def test_stream_telemetry_equals_batch_ingest(spark, sf001):
     t = Tables(spark, sf001)
     assembled = decode.reading_assemble(decode.register_decode(t.register_log, t.sensor_map), t.sensor_map)
     assert batch.count() <= assembled.count()
+
+
+def test_stream_rollup_equals_batch_for_closed_buckets(spark, scratch):
+    start = ts("2026-12-02 00:00:00")
+    hours = []
+    seq = 0
+    for h in range(10):
+        rows = []
+        for m in range(0, 60, 10):
+            for coop in (1, 2, 3):
+                rows.append((seq, start + timedelta(hours=h, minutes=m), coop, 20.0 + h + m / 100, 50.0 + coop, None))
+                seq += 1
+        hours.append(rows)
+    copy = hours[4][0]
+    hours[5].append(copy)  # a replayed reading, within the lateness bound: counted once
+    late = (10_000, start + timedelta(hours=2, minutes=5), 1, 99.0, 10.0, None)
+    hours[9].append(late)  # seven hours behind the newest reading: past the watermark, not counted
+    folder = f"{scratch}/arrivals"
+    for i, rows in enumerate(hours):
+        spark.createDataFrame(rows, schemas.TELEMETRY).coalesce(1).write.parquet(f"{folder}/part{i:02d}")
+    stream = spark.readStream.schema(schemas.TELEMETRY).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
+    out = f"{scratch}/rollup"
+    jobs.run_until_caught_up(jobs.rollup_stream(stream, coop_table(spark), "telemetry", "hourly", out), f"{out}_cp")
+    got = spark.read.parquet(out)
+
+    kept = [r for rows in hours for r in rows if r is not late and r is not copy] + [copy]
+    batch = rollups_of(spark, kept)
+    # the last reading is at 09:50, so the watermark stops at 07:50 and buckets up to 06:00 are closed
+    closed = batch.where(F.col("bucket") < F.lit(ts("2026-12-02 07:00:00")))
+    assert got.count() == closed.count() == 7 * 3
+    assert got.select(*closed.columns).exceptAll(closed).count() == 0
+
+
+def rollups_of(spark, rows):
+    valid = validate.valid_telemetry(spark.createDataFrame(rows, schemas.TELEMETRY), coop_table(spark))
+    return rollups.telemetry_hourly(valid)
+
+
+def test_stream_acoustic_equals_batch_scoring(spark, sf001):
+    streamed = jobs.stream_acoustic(spark, sf001)
+    batch = scoring.acoustic_inference(spark, sf001)
+    assert streamed.columns == batch.columns
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
