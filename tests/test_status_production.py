@@ -4,6 +4,8 @@ import pytest
 from helpers import acoustic, coops, egg_yield, rows_of, telemetry, ts, vision
 
 from roostline.operators import alerts, production, rollups, snapshots, validate
+from roostline.plans import production as production_jobs
+from roostline.plans import status as status_jobs
 
 AS_OF = "2026-12-31 00:00:00"
 
@@ -162,3 +164,20 @@ def test_lay_rate(spark, capacity, below):
     eggs = validate.valid_egg_yield(egg_yield(spark, [(ts("2026-12-01 06:00:00"), 1, 95, 0, 0)]), reg)
     r = production.lay_rate(eggs, snapshots.registry_by_id(reg)).collect()[0]
     assert (r.eggs, r.trays, r.loose_eggs, r.below_target) == (95, 3, 5, below)
+
+
+def test_daily_digest_sections_agree_with_their_sources(spark, sf001):
+    digest = status_jobs.daily_digest(spark, sf001).collect()
+    by = {}
+    for r in digest:
+        by.setdefault(r.section, []).append(r)
+    assert set(by) == {"header", "coop", "production", "alerts"}
+    coops_reporting = {r.coop_id for r in status_jobs.coop_status(spark, sf001).collect()}
+    assert {r.coop_id for r in by["coop"]} == coops_reporting and len(by["coop"]) == len(coops_reporting)
+    money = production_jobs.financial_summary(spark, sf001).first()
+    assert len(by["production"]) == 1 and by["production"][0].amount == float(money.revenue)
+    unresolved = status_jobs.open_alerts(spark, sf001).count()
+    count_row = [r for r in by["alerts"] if r.position == 0][0]
+    assert count_row.amount == min(10, unresolved)
+    lines = [r for r in by["alerts"] if r.position > 0]
+    assert len(lines) == min(3, unresolved) and all(len(r.detail) <= 60 for r in lines)
