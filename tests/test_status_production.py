@@ -6,6 +6,7 @@ from helpers import acoustic, coops, egg_yield, rows_of, telemetry, ts, vision
 from roostline.operators import alerts, production, rollups, snapshots, validate
 from roostline.plans import production as production_jobs
 from roostline.plans import status as status_jobs
+from roostline.sources.tables import Tables
 
 AS_OF = "2026-12-31 00:00:00"
 
@@ -181,3 +182,17 @@ def test_daily_digest_sections_agree_with_their_sources(spark, sf001):
     assert count_row.amount == min(10, unresolved)
     lines = [r for r in by["alerts"] if r.position > 0]
     assert len(lines) == min(3, unresolved) and all(len(r.detail) <= 60 for r in lines)
+
+
+def test_camera_status_joins_each_camera_to_its_coop_now(spark, sf001):
+    got = status_jobs.camera_status(spark, sf001).collect()
+    media = Tables(spark, sf001).media_catalog.collect()
+    cameras = {(r.camera_id, r.coop_id) for r in media}
+    assert len(got) == len(cameras) and {(r.camera_id, r.coop_id) for r in got} == cameras
+    temp = {r.coop_id: r.temperature for r in status_jobs.telemetry_latest(spark, sf001).collect()}
+    stress = {r.coop_id: r.acoustic_stress for r in status_jobs.stress_live(spark, sf001).collect()}
+    for r in got:
+        assert r.current_temp == temp.get(r.coop_id) and r.current_stress == stress.get(r.coop_id)
+        chunks = {m.id for m in media if (m.camera_id, m.coop_id) == (r.camera_id, r.coop_id)}
+        assert r.chunks == len(chunks)
+    assert [(r.coop_id, r.camera_id) for r in got] == sorted((r.coop_id, r.camera_id) for r in got)
