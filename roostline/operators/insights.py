@@ -99,6 +99,35 @@ def stress_episodes(
     )
 
 
+def stress_climate_overlap(stress_eps: DataFrame, heat_eps: DataFrame, after: str = "1 hour") -> DataFrame:
+    """Per coop with stress episodes: how many start during a heat episode or within ``after`` of its end.
+
+    An interval join on (coop, hour bin): each heat episode is listed in every
+    hour bin that its window [start, end + after] touches, so a stress episode
+    meets only the heat episodes of its own coop and hour, never all pairs.
+    """
+    hour = "1 hour"
+    window_end = F.timestamp_micros(F.unix_micros("end_time") + F.lit(seconds_of(after) * MICROS_PER_SECOND))
+    heat = heat_eps.select("coop_id", F.col("start_time").alias("_hs"), window_end.alias("_he"))
+    bins = F.sequence(bucket_start("_hs", hour), bucket_start("_he", hour), F.expr("INTERVAL 1 HOUR"))
+    heat_bins = heat.select("coop_id", "_hs", "_he", F.explode(bins).alias("_bin"))
+    starts = stress_eps.select("coop_id", "start_time").withColumn("_bin", bucket_start("start_time", hour))
+    hits = (
+        starts.join(heat_bins, ["coop_id", "_bin"])
+        .where(F.col("start_time").between(F.col("_hs"), F.col("_he")))
+        .select("coop_id", "start_time", F.lit(True).alias("_hit"))
+        .distinct()
+    )
+    flagged = stress_eps.select("coop_id", "start_time").join(hits, ["coop_id", "start_time"], "left")
+    return flagged.groupBy("coop_id").agg(
+        F.count(F.lit(1)).alias("stress_episodes"),
+        F.count("_hit").alias("during_heat"),
+    ).select(
+        "coop_id", "stress_episodes", "during_heat",
+        (F.col("during_heat").cast("double") / F.col("stress_episodes")).alias("share"),
+    )
+
+
 def media_triage(
     media_catalog: DataFrame,
     valid_acoustic: DataFrame,

@@ -129,6 +129,14 @@ def stress_episodes(spark: SparkSession, root: str) -> DataFrame:
     return insights.stress_episodes(validate.valid_acoustic(t.acoustic_stress, t.coops), "10 minutes")
 
 
+def stress_climate_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per coop: stress episodes that start during a heat episode or within an hour after it."""
+    t = Tables(spark, root)
+    heat = insights.heat_episodes(validate.valid_telemetry(t.telemetry, t.coops), "30 minutes")
+    stress = insights.stress_episodes(validate.valid_acoustic(t.acoustic_stress, t.coops), "10 minutes")
+    return insights.stress_climate_overlap(stress, heat, "1 hour")
+
+
 def media_triage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return insights.media_triage(

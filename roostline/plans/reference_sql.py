@@ -544,6 +544,13 @@ FROM lk LEFT JOIN registry rg ON rg.coop_id = lk.coop_id LEFT JOIN latest l ON l
      LEFT JOIN na2 ON na2.coop_id = lk.coop_id
 WHERE lk.coop_id IS NOT NULL"""
 
+STRESS_CLIMATE_OVERLAP = f"""WITH h AS ({HEAT_EPISODES}), s AS ({STRESS_EPISODES}),
+f AS (SELECT s.coop_id, EXISTS (SELECT 1 FROM h WHERE h.coop_id = s.coop_id
+                                AND s.start_time BETWEEN h.start_time AND h.end_time + INTERVAL 1 HOUR) AS hit FROM s)
+SELECT coop_id, count(*) AS stress_episodes, count(*) FILTER (WHERE hit) AS during_heat,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS share
+FROM f GROUP BY 1"""
+
 REFERENCE_SQL: dict[str, str] = {
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
@@ -603,6 +610,7 @@ REFERENCE_SQL: dict[str, str] = {
     "reading_gaps": READING_GAPS,
     "heat_episodes": HEAT_EPISODES,
     "stress_episodes": STRESS_EPISODES,
+    "stress_climate_overlap": STRESS_CLIMATE_OVERLAP,
     "register_decode": REGISTER_DECODE,
     "media_triage": MEDIA_TRIAGE,
 }

@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from helpers import acoustic, coops, rows_of, telemetry, ts
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roostline import schemas
 from roostline.operators import decode, insights, validate
@@ -164,3 +165,23 @@ def test_stress_episodes_brute_force(spark):
     assert [g[:5] + g[6:] for g in got] == sorted(w[:5] + w[6:] for w in want)
     assert all(abs(g[5] - w[5]) < 1e-12 for g, w in zip(got, sorted(want)))
     assert len(want) > 5 and any(len(run) > 1 for run in expected)
+
+
+def test_stress_climate_overlap_edges(spark):
+    h = T.StructType([T.StructField("coop_id", T.LongType()), T.StructField("start_time", T.TimestampType()),
+                      T.StructField("end_time", T.TimestampType())])
+    heat = spark.createDataFrame([
+        (1, ts("2026-12-01 10:50:00"), ts("2026-12-01 13:10:00")),  # spans four hours
+        (2, ts("2026-12-01 08:00:00"), ts("2026-12-01 08:00:00")),
+    ], h)
+    starts = [
+        (1, ts("2026-12-01 10:49:59")),  # just before: no
+        (1, ts("2026-12-01 12:00:00")),  # inside: yes
+        (1, ts("2026-12-01 14:10:00")),  # exactly end + 1 h: yes
+        (1, ts("2026-12-01 14:10:00.000001")),  # just after: no
+        (2, ts("2026-12-01 08:30:00")),  # within the hour after a one-reading episode: yes
+        (3, ts("2026-12-01 12:00:00")),  # a coop with no heat: no
+    ]
+    stress = spark.createDataFrame(starts, T.StructType(h.fields[:2]))
+    got = rows_of(insights.stress_climate_overlap(stress, heat, "1 hour"))
+    assert got == [(1, 4, 2, 0.5), (2, 1, 1, 1.0), (3, 1, 0, 0.0)]

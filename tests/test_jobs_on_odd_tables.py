@@ -20,7 +20,7 @@ JOBS = [
                    "huddling_index", "active_birds", "vision_scoring"]),
         (ingest, ["register_decode", "reading_assemble", "telemetry_ingest", "fact_table_append", "yield_ingest"]),
         (maintenance, ["cold_compact", "cascade_purge", "ingest_freshness", "reading_gaps", "heat_episodes",
-                       "stress_episodes", "media_triage"]),
+                       "stress_episodes", "stress_climate_overlap", "media_triage"]),
     ]
     for name in names
 ]
