@@ -18,7 +18,8 @@ JOBS = [
                       "financial_summary", "egg_quality_rates", "lay_rate", "yield_correlation"]),
         (scoring, ["power_spectrum", "band_energy", "spectral_peaks", "frame_sample", "nearest_neighbour",
                    "huddling_index", "active_birds"]),
-        (maintenance, ["ingest_freshness", "reading_gaps", "heat_episodes", "stress_episodes", "media_triage"]),
+        (maintenance, ["ingest_freshness", "reading_gaps", "heat_episodes", "stress_episodes", "stress_climate_overlap",
+                       "media_triage"]),
     ]
     for name in names
 ]
