@@ -11,13 +11,15 @@ as the ``outcome`` partitions of one table, so the checks of a batch (and the
 shuffle that counts its repeats) run once however the rows split.
 
 Stores live under a shared folder named by the session: the setting
-``roostline.store.dir`` if present, else the session's checkpoint folder,
-else its warehouse folder. Each job run takes a fresh sub-folder, so a job
-never overwrites a path it is reading.
+``roostline.store.dir`` if present, else the session's checkpoint folder. Only
+a session on one machine may do without either and use its warehouse folder.
+Each job run takes a fresh sub-folder, so a job never overwrites a path it is
+reading.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,7 @@ QUARANTINED = "quarantined"
 
 
 def store_root(spark: SparkSession) -> str:
-    """The shared folder under which stores and stream checkpoints are kept."""
+    """The shared folder under which stores and stream checkpoints are kept; ValueError on a cluster that names none."""
     for key in ("roostline.store.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
@@ -41,6 +43,8 @@ def store_root(spark: SparkSession) -> str:
     cp = spark.sparkContext.getCheckpointDir()
     if cp:
         return cp.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir or roostline.store.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
