@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roostline.llm.language import identify_languages, learn_profiles
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
+from roostline.llm.packing import pack
 from roostline.sources.tables import table_path
 
 
@@ -13,7 +16,25 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def held_out() -> Column:
+    """Whether a document is kept from what the language profiles are learned from: a quarter of all, by doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labelled three quarters of ``documents``."""
+    docs = corpus_table(spark, root, "documents")
+    found = identify_languages(docs, learn_profiles(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their runs of three words, over ``documents``."""
     params = NearDuplicateParams(shingle_words=3, similar_percent=85, min_matches=40)
     return near_duplicates(corpus_table(spark, root, "documents"), params)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All ``documents`` in training sequences of 2048 ids, with a checksum of each piece's ids."""
+    pieces = pack(corpus_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
