@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from roostline.llm.language import identify_languages, learn_profiles
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
 from roostline.llm.packing import pack
+from roostline.llm.sharding import into_shards
+from roostline.llm.url_filter import ALLOW, BLOCK, Rule, canonical, declared_links, judge_urls
 from roostline.sources.tables import table_path
 
+URL_RULES = [
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+]
+
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the corpus, with the schema that its files declare."""
@@ -38,3 +47,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All ``documents`` in training sequences of 2048 ids, with a checksum of each piece's ids."""
     pieces = pack(corpus_table(spark, root, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each of ``pages`` may be used, by its URL, redirects and canonical links."""
+    pages = corpus_table(spark, root, "pages")
+    written = pages.select("url", canonical(F.col("url")).alias("target"))
+    return judge_urls(pages, declared_links(pages).unionAll(written), URL_RULES)
+
+
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All ``documents`` in 40 random shards, with each document's shard, place, size and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text) + 16
+    docs = into_shards(corpus_table(spark, root, "documents"), "doc_id", size)
+    columns = [size.cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law")]
+    return docs.select("doc_id", *columns, "shard", "slot", "grown_shard")
