@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roostline.llm.language import identify_languages, learn_profiles
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
 from roostline.llm.packing import pack
+from roostline.llm.secrets import as_text, find_secrets
 from roostline.llm.sharding import into_shards
 from roostline.llm.url_filter import ALLOW, BLOCK, Rule, canonical, declared_links, judge_urls
 from roostline.sources.tables import table_path
@@ -63,3 +64,12 @@ def training_shards(spark: SparkSession, root: str) -> DataFrame:
     docs = into_shards(corpus_table(spark, root, "documents"), "doc_id", size)
     columns = [size.cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law")]
     return docs.select("doc_id", *columns, "shard", "slot", "grown_shard")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in the texts of ``documents``: counts and a checksum of the known forms, and all spans."""
+    found = find_secrets(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(as_text(known), 256).alias("base_sha256"), as_text(F.col("secrets")).alias("spans"))
