@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roostline.llm.contamination import find_leaks
 from roostline.llm.language import identify_languages, learn_profiles
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
 from roostline.llm.packing import pack
@@ -73,3 +74,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(as_text(known), 256).alias("base_sha256"), as_text(F.col("secrets")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which ``documents`` hold which items of ``benchmark``, verbatim or lightly reworded."""
+    return find_leaks(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
