@@ -9,6 +9,7 @@ from roostline.llm.contamination import find_leaks
 from roostline.llm.language import identify_languages, learn_profiles
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
 from roostline.llm.packing import pack
+from roostline.llm.passages import repeated_passages
 from roostline.llm.secrets import as_text, find_secrets
 from roostline.llm.sharding import into_shards
 from roostline.llm.url_filter import ALLOW, BLOCK, Rule, canonical, declared_links, judge_urls
@@ -79,3 +80,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which ``documents`` hold which items of ``benchmark``, verbatim or lightly reworded."""
     return find_leaks(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that several ``documents`` hold, with the copy to keep of each."""
+    return repeated_passages(corpus_table(spark, root, "documents"))
