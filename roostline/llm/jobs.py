@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roostline.llm.contamination import find_leaks
 from roostline.llm.language import identify_languages, learn_profiles
+from roostline.llm.licenses import find_licenses
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
 from roostline.llm.packing import pack
 from roostline.llm.passages import repeated_passages
@@ -85,3 +86,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that several ``documents`` hold, with the copy to keep of each."""
     return repeated_passages(corpus_table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence of every one of ``documents``, each source being a directory."""
+    docs = corpus_table(spark, root, "documents")
+    return find_licenses(docs.select("doc_id", F.concat_ws("/", "source", "doc_id").alias("path"), "text"))
