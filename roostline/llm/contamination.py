@@ -32,6 +32,7 @@ class ContaminationParams:
 
     A leak holds ``copied`` of an item's words in order, or ``reworded`` of
     them if it also holds ``answer`` of the last quarter, where the answer is.
+    The same share must hold for the words that are not common in the corpus.
     """
 
     passage_words: int = 32
@@ -180,7 +181,7 @@ def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
     return len(one) - free.bit_count()
 
 
-def _leaks(docs: DataFrame, candidates: DataFrame, names: list, items: list[np.ndarray], params: ContaminationParams) -> DataFrame:
+def _leaks(docs: DataFrame, candidates: DataFrame, names: list, items: list[np.ndarray], rare: list[np.ndarray], params: ContaminationParams) -> DataFrame:
     """(doc_id, item_id, overlap): the candidates that hold enough of their item, each pair once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +194,7 @@ def _leaks(docs: DataFrame, candidates: DataFrame, names: list, items: list[np.n
                 for passage, nth in ((n["passage"], n["item"]) for n in near):
                     item, at = items[nth], passage * params.passage_words
                     around = text[max(0, at - len(item)) : at + params.passage_words + len(item)]
-                    held = common_subsequence(item, around) / len(item)
+                    held = min(common_subsequence(part, around) / len(part) for part in (item, rare[nth]))
                     ending = item[-max(1, len(item) // 4) :]
                     if held >= params.copied or held >= params.reworded and common_subsequence(ending, around) >= params.answer * len(ending):
                         best[nth] = max(held, best.get(nth, 0.0))
@@ -232,9 +233,10 @@ def _find_block(docs: DataFrame, block: list[Row], params: ContaminationParams)
     entries = stored(_passage_terms(docs, vocabulary, params), "contamination")
     weights = _weights(entries, len(vocabulary), params)
     items = [hashes[a:b] for a, b in zip(begins[:-1], begins[1:])]
-    matrix = np.zeros((len(items), len(vocabulary)), dtype=np.float32)
+    matrix, rare = np.zeros((len(items), len(vocabulary)), dtype=np.float32), []
     for row, item in zip(matrix, items):
-        terms = np.unique(np.searchsorted(vocabulary, item))
+        terms = np.searchsorted(vocabulary, item)
         row[terms] = weights[terms]
+        rare.append(item[weights[terms] > 0])
     candidates = stored(_similar(entries, matrix, weights, params), "contamination")
-    return _leaks(docs, candidates, [row.item_id for row in block], items, params)
+    return _leaks(docs, candidates, [row.item_id for row in block], items, rare, params)
