@@ -1,7 +1,8 @@
 """Climate jobs over a table folder: validation, rollups and history views.
 
 Each function takes a SparkSession and the folder holding the tables and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame; nothing is collected to the driver. The validation jobs
+write accepted and quarantined rows to a store and return both sets.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roostline.operators import rollups, validate
+from roostline.plans import ingest
 from roostline.sources.tables import Tables
 
 AS_OF = "2026-12-31 00:00:00"
@@ -21,17 +23,17 @@ def valid_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def telemetry_validate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return validate.validate_telemetry(t.telemetry, t.coops)
+    return ingest.checked_rows(validate.validate_telemetry(t.telemetry, t.coops), ingest.STORED_TELEMETRY, "telemetry_validate")
 
 
 def acoustic_validate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return validate.validate_acoustic(t.acoustic_stress, t.coops)
+    return ingest.checked_rows(validate.validate_acoustic(t.acoustic_stress, t.coops), ingest.STORED_ACOUSTIC, "acoustic_validate")
 
 
 def vision_validate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return validate.validate_vision(t.vision_inference, t.coops)
+    return ingest.checked_rows(validate.validate_vision(t.vision_inference, t.coops), ingest.STORED_VISION, "vision_validate")
 
 
 def coops_validate(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roostline import schemas
@@ -50,6 +51,28 @@ STORED_YIELD = T.StructType(
 )
 
 
+STORED_ACOUSTIC = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("coop_id", T.LongType()),
+        T.StructField("stress_level", schemas.STRESS),
+        T.StructField("peak_frequency", schemas.PEAK),
+        T.StructField("vocalization_count", T.IntegerType()),
+    ]
+)
+
+STORED_VISION = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("coop_id", T.LongType()),
+        T.StructField("huddling_index", schemas.HUDDLING),
+        T.StructField("bird_count", T.IntegerType()),
+        T.StructField("active_birds", T.IntegerType()),
+    ]
+)
+
 QUARANTINE_REASONS = T.StructField("reasons", T.ArrayType(T.StringType()))
 
 
@@ -66,6 +89,11 @@ class CheckedStore:
     def accepted(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return store.read_outcome(spark, self.root, store.ACCEPTED, schema)
 
+    def everything(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Accepted and quarantined rows with ``outcome``; ``reasons`` is empty for accepted ones."""
+        rows = store.read_checked(spark, self.root, T.StructType(schema.fields + [QUARANTINE_REASONS]))
+        return rows.withColumn("reasons", F.coalesce("reasons", F.array().cast("array<string>")))
+
     def quarantined(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Rejected rows with ``reasons``; ``schema`` names the other columns to read."""
         return store.read_outcome(spark, self.root, store.QUARANTINED, T.StructType(schema.fields + [QUARANTINE_REASONS]))
@@ -122,3 +150,35 @@ def yield_ingest(spark: SparkSession, root: str) -> DataFrame:
     target = CheckedStore.fresh(spark, "yield_store")
     append_yield(t.egg_yield, t.coops, target, "egg_yield")
     return target.accepted(spark, STORED_YIELD)
+
+
+def checked_rows(tagged: DataFrame, schema: T.StructType, job: str) -> DataFrame:
+    """Split tagged rows into an accepted and a quarantined set in a new store; return both with their reasons."""
+    target = CheckedStore.fresh(tagged.sparkSession, job)
+    store.append_checked(store.with_date(tagged), target.root, job)
+    return target.everything(tagged.sparkSession, schema).select(*schema.fieldNames(), "reasons")
+
+
+def append_scores(acoustic: DataFrame, vision: DataFrame, coops: DataFrame, stores: dict[str, CheckedStore], batch_id: str | int) -> None:
+    """Validate a batch of acoustic and vision scores; each goes to its own store, rejects to that store's quarantine."""
+    tagged = {"acoustic_stress": validate.validate_acoustic(acoustic, coops), "vision_inference": validate.validate_vision(vision, coops)}
+    for source, rows in tagged.items():
+        store.append_checked(store.with_date(rows), stores[source].root, batch_id)
+
+
+def read_scores(spark: SparkSession, stores: dict[str, CheckedStore]) -> DataFrame:
+    """Both score stores and their quarantines in one table; the values of the other source are NULL."""
+    parts = [
+        stores[source].everything(spark, schema).select(F.lit(source).alias("source"), (F.col(store.OUTCOME) == store.ACCEPTED).alias("accepted"), "*")
+        for source, schema in (("acoustic_stress", STORED_ACOUSTIC), ("vision_inference", STORED_VISION))
+    ]
+    values = [f.name for schema in (STORED_ACOUSTIC, STORED_VISION) for f in schema.fields[3:]]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select("source", "accepted", "seq", "time", "coop_id", "date", *values, "reasons")
+
+
+def score_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Both score tables as one batch into empty stores; accepted and quarantined rows read back."""
+    t = Tables(spark, root)
+    stores = {source: CheckedStore.fresh(spark, source) for source in ("acoustic_stress", "vision_inference")}
+    append_scores(t.acoustic_stress, t.vision_inference, t.coops, stores, "scores")
+    return read_scores(spark, stores)

@@ -31,14 +31,15 @@ HOURLY_ROLLUP = T.StructType(
 def compact_cold_days(fact: DataFrame, dst: str, as_of: str | datetime, age: str = "7 days") -> None:
     """Rewrite the whole UTC days that ended at or before ``as_of - age`` into ``dst``.
 
-    Rows are unchanged; files are range-partitioned by (date, coop_id) and
+    Rows are unchanged; files are range-partitioned by (date, coop_id, time) and
     sorted newest first within each coop, so Parquet min/max statistics skip
-    well for per-coop, recent-first reads.
+    well for per-coop, recent-first reads, and a coop's crowded day, such as
+    that of all reset clocks, is split.
     """
     cutoff = floor_to(minus(as_of, age), "1 day")
     cold = fact.where(F.col("time") < F.lit(cutoff)).withColumn("date", utc_date("time"))
-    laid_out = cold.repartitionByRange("date", "coop_id").sortWithinPartitions("date", "coop_id", F.desc("time"))
-    store.write_table(laid_out, dst, ("date",))
+    laid_out = cold.repartitionByRange("date", "coop_id", "time").sortWithinPartitions("date", "coop_id", F.desc("time"))
+    store.write_table(laid_out, dst, ("date",), laid_out=True)
 
 
 def cold_compact(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +50,14 @@ def cold_compact(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(dst)
 
 
+def cold_compact_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """All readings after a compaction: cold days from their compacted copy, the others from where they lay."""
+    telemetry = Tables(spark, root).telemetry
+    recent = telemetry.where(F.col("time") >= F.lit(floor_to(minus(AS_OF, "7 days"), "1 day"))).withColumn("date", utc_date("time"))
+    compacted = cold_compact(spark, root).withColumn("compacted", F.lit(True))
+    return compacted.unionByName(recent.withColumn("compacted", F.lit(False)))
+
+
 def purge_removed_coops(fact: DataFrame, coops: DataFrame, dst: str) -> None:
     """Write ``fact`` without the rows of coops that are no longer registered."""
     store.write_table(validate.known_rows(fact, coops), dst)

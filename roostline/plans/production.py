@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roostline.operators import production, rollups, snapshots, validate
+from roostline.plans import ingest
 from roostline.sources.tables import Tables
 
 AS_OF = "2026-12-31 00:00:00"
@@ -17,7 +18,7 @@ def _eggs(spark: SparkSession, root: str) -> DataFrame:
 
 def egg_yield_validate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return validate.validate_egg_yield(t.egg_yield, t.coops)
+    return ingest.checked_rows(validate.validate_egg_yield(t.egg_yield, t.coops), ingest.STORED_YIELD, "egg_yield_validate")
 
 
 def yield_history(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """The reading store: day-partitioned Parquet tables with idempotent batch appends.
 
-Parquet has no transactions, so appends are made idempotent by partitioning
-each table by (date, batch_id) and writing a batch with dynamic partition
-overwrite: writing the same batch again replaces exactly the partitions it
-wrote before, so a replay after a failure, or a rerun of the same input, leaves
-the table unchanged.
+Parquet has no transactions, so appends are made idempotent in one of two ways.
+Plain batches are partitioned by batch_id and written with dynamic partition
+overwrite, so writing a batch again replaces the partitions it writes again.
 
-Jobs that check their input write accepted and quarantined rows in one pass,
-as the ``outcome`` partitions of one table, so the checks of a batch (and the
-shuffle that counts its repeats) run once however the rows split.
+Jobs that check their input write accepted and quarantined rows in one pass, as
+the ``outcome`` partitions of one table. Each attempt at a batch gets partitions
+of its own, and a commit row written after them names the attempt that counts.
+So a rerun replaces the whole batch, even if rows have moved from one outcome to
+the other, and what a failed attempt has left behind is never read.
 
 Stores live under a shared folder named by the session: the setting
 ``roostline.store.dir`` if present, else the session's checkpoint folder. Only
@@ -20,6 +20,7 @@ reading.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,11 @@ from pyspark.sql import types as T
 from roostline.functions.columns import utc_date
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+COMMITS = "batch_id string, attempt string, committed long"
 
 
 def store_root(spark: SparkSession) -> str:
@@ -58,10 +61,15 @@ def with_date(df: DataFrame, ts: str = "time") -> DataFrame:
     return df.withColumn("date", utc_date(ts))
 
 
+def gathered(df: DataFrame, partition: tuple[str, ...]) -> DataFrame:
+    """Bring the rows of each partition together, so that small ones get one file and large ones are split by size."""
+    return df.hint("rebalance", *map(F.col, partition)) if partition else df
+
+
 def append_batch(df: DataFrame, path: str, batch_id: str | int, partition: tuple[str, ...] = ("date",)) -> None:
     """Append ``df`` as batch ``batch_id``; repeating a batch id replaces that batch."""
     (
-        df.withColumn(BATCH, F.lit(str(batch_id)))
+        gathered(df.withColumn(BATCH, F.lit(str(batch_id))), partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
@@ -93,20 +101,32 @@ def append_checked(
     routed = tagged.withColumn(OUTCOME, F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)))
     for name in ("reasons", *quarantine_only):
         routed = routed.withColumn(name, F.when(~ok, F.col(name)))
-    append_batch(routed, path, batch_id, partition=(OUTCOME, *partition))
+    attempt, keys = uuid.uuid4().hex, (OUTCOME, *partition)
+    rows = gathered(routed, keys).withColumn(ATTEMPT, F.lit(attempt))
+    rows.write.mode("append").option("compression", "zstd").partitionBy(*keys, ATTEMPT).parquet(f"{path}/rows")
+    commit = [(str(batch_id), attempt, time.time_ns())]
+    tagged.sparkSession.createDataFrame(commit, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def read_checked(spark: SparkSession, path: str, schema: T.StructType, partition: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Both outcomes of a checked store: the columns of ``schema`` with ``outcome`` and the partition columns."""
+    keys = [T.StructField(p, T.DateType() if p == "date" else T.StringType()) for p in (OUTCOME, *partition, ATTEMPT)]
+    commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
+    current = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed").alias(ATTEMPT))
+    rows = spark.read.schema(T.StructType(schema.fields + keys)).parquet(f"{path}/rows")
+    return rows.join(current, ATTEMPT, "left_semi").drop(ATTEMPT)
 
 
 def read_outcome(
     spark: SparkSession, path: str, outcome: str, schema: T.StructType, partition: tuple[str, ...] = ("date",)
 ) -> DataFrame:
     """The ``outcome`` rows of a checked store; the filter prunes the other outcome's folders."""
-    rows = read_store(spark, path, schema, (OUTCOME, *partition))
-    return rows.where(F.col(OUTCOME) == F.lit(outcome)).drop(OUTCOME)
+    return read_checked(spark, path, schema, partition).where(F.col(OUTCOME) == F.lit(outcome)).drop(OUTCOME)
 
 
-def write_table(df: DataFrame, path: str, partition: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as a new table at ``path`` (which must not exist yet)."""
-    writer = df.write.mode("errorifexists").option("compression", "zstd")
+def write_table(df: DataFrame, path: str, partition: tuple[str, ...] = (), laid_out: bool = False) -> None:
+    """Write ``df`` as a new table at ``path`` (which must not exist yet); rows that are ``laid_out`` stay where they are."""
+    writer = (df if laid_out else gathered(df, partition)).write.mode("errorifexists").option("compression", "zstd")
     if partition:
         writer = writer.partitionBy(*partition)
     writer.parquet(path)
