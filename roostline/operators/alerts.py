@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostline import schemas
@@ -31,23 +31,12 @@ def raise_alerts(readings: DataFrame, limits: ClimateLimits = ClimateLimits()) -
     """Up to two alerts per reading: heat stress (critical) and ammonia (warning).
 
     A value exactly at its limit, or NULL, raises nothing. The heat message
-    carries the temperature (and the stress score when the input has one);
-    the ammonia message carries the ppm.
+    carries the temperature, the ammonia message the ppm.
     """
-    has_stress = "acoustic_stress" in readings.columns
-    heat_msg = (
-        F.format_string(
-            "Temperature %s C with stress %s in %s; ventilation and misting engaged",
-            F.col("temperature").cast("string"),
-            F.col("acoustic_stress").cast("string"),
-            F.coalesce(F.col("coop_name"), F.concat(F.lit("Coop "), F.col("coop_id").cast("string"))),
-        )
-        if has_stress
-        else F.format_string(
-            "Temperature %s C in %s; ventilation and misting engaged",
-            F.col("temperature").cast("string"),
-            F.coalesce(F.col("coop_name"), F.concat(F.lit("Coop "), F.col("coop_id").cast("string"))),
-        )
+    heat_msg = F.format_string(
+        "Temperature %s C in %s; ventilation and misting engaged",
+        F.col("temperature").cast("string"),
+        F.coalesce(F.col("coop_name"), F.concat(F.lit("Coop "), F.col("coop_id").cast("string"))),
     )
     nh3_msg = F.format_string(
         "Ammonia %s ppm in %s; extraction fans engaged",
@@ -97,9 +86,14 @@ def threshold_alerts(latest: DataFrame, coops: DataFrame, limits: ClimateLimits
     return raise_alerts(named, limits)
 
 
+def unresolved(alerts: DataFrame) -> DataFrame:
+    """Alerts that are marked as not resolved; NULL is not such a mark."""
+    return alerts.where(F.col("resolved") == F.lit(False))
+
+
 def open_alerts(alerts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` newest unresolved alerts (NULL is not unresolved); ties go to the higher id."""
-    return alerts.where(F.col("resolved") == F.lit(False)).orderBy(F.desc("timestamp"), F.desc("id")).limit(k)
+    return unresolved(alerts).orderBy(F.desc("timestamp"), F.desc("id")).limit(k)
 
 
 def normalise_term(term: str | Column) -> Column:
@@ -109,25 +103,24 @@ def normalise_term(term: str | Column) -> Column:
     return F.lower(F.regexp_replace(c, f"^{space}+|{space}+$", ""))
 
 
-def name_index(coops: DataFrame) -> DataFrame:
-    """Every substring of every lower-cased coop name, and each id as text, with the lowest id.
+def matching_names(coops: DataFrame, terms: DataFrame) -> DataFrame:
+    """(key, coop_id): for each of the distinct ``terms`` (key), the lowest id whose name contains it or whose id it is.
 
-    This turns "name contains the term" into an equi-join on the term, so a
-    lookup never compares every request with every coop. A name of length L
-    yields L(L+1)/2 substrings; the map-side aggregate keeps one row per
-    distinct substring.
+    Names are cut into substrings of just the lengths that occur among the
+    terms, which makes "name contains the term" an equi-join, and substrings
+    that nobody asked for end in that join, before anything is grouped.
     """
-    lname = F.lower(F.col("name"))
-    subs = (
+    lengths = terms.agg(F.collect_set(F.length("key"))).scalar()  # no more values than the longest term has characters
+    name = F.lower(F.col("name"))
+    sized = (
         coops.where(F.col("id").isNotNull() & F.col("name").isNotNull())
-        .select("id", lname.alias("_n"), F.length(lname).alias("_len"))
-        .where(F.col("_len") > 0)
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.col("_len"))))
-        .withColumn("_size", F.explode(F.sequence(F.lit(1), F.col("_len") - F.col("_start") + 1)))
-        .select(F.substring(F.col("_n"), F.col("_start"), F.col("_size")).alias("key"), "id")
+        .select("id", name.alias("_n"), F.length(name).alias("_len"), F.explode(lengths).alias("_size"))
+        .where(F.col("_size") <= F.col("_len"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.col("_len") - F.col("_size") + 1)))
     )
+    parts = sized.select(F.substring(F.col("_n"), F.col("_start"), F.col("_size")).alias("key"), "id")
     ids = coops.where(F.col("id").isNotNull()).select(F.col("id").cast("string").alias("key"), "id")
-    return subs.unionByName(ids).groupBy("key").agg(F.min("id").alias("coop_id"))
+    return parts.unionByName(ids).join(terms, "key", "left_semi").groupBy("key").agg(F.min("id").alias("coop_id"))
 
 
 def coop_lookup(requests: DataFrame, coops: DataFrame) -> DataFrame:
@@ -137,7 +130,8 @@ def coop_lookup(requests: DataFrame, coops: DataFrame) -> DataFrame:
     """
     keyed = requests.select("request_id", "term", normalise_term("term").alias("key"))
     keyed = keyed.withColumn("key", F.when(F.length("key") > 0, F.col("key")))
-    return keyed.join(name_index(coops), "key", "left").select("request_id", "term", "coop_id")
+    found = matching_names(coops, keyed.where(F.col("key").isNotNull()).select("key").distinct())
+    return keyed.join(found, "key", "left").select("request_id", "term", "coop_id")
 
 
 def coop_detail(
@@ -177,16 +171,15 @@ def coop_detail(
 def daily_digest(
     status: DataFrame,
     financials: DataFrame,
-    top_alerts: DataFrame,
+    open_alerts: DataFrame,
     report_date: str | datetime,
-    shown_alerts: int = 3,
-    message_chars: int = 60,
 ) -> DataFrame:
     """The morning report as rows of (section, position, coop_id, title, detail, amount).
 
     Sections: 'header' (the date), 'coop' (one line per coop with a climate
     reading), 'production' (30-day eggs, revenue and target progress) and
-    'alerts' (the open-alert count and the first alerts, cut to a length).
+    'alerts' (how many alerts are open, then each of them with its whole
+    message). ``position`` orders the lines of a section; alerts come newest first.
     """
     date_text = F.date_format(F.lit(report_date).cast("timestamp"), "EEEE, d MMMM yyyy")
     header = financials.select(
@@ -215,17 +208,14 @@ def daily_digest(
         ).alias("detail"),
         F.col("revenue").cast("double").alias("amount"),
     )
-    count = top_alerts.agg(F.count(F.lit(1)).alias("n")).select(
+    count = open_alerts.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("alerts").alias("section"), F.lit(0).cast("bigint").alias("position"),
         F.lit(None).cast("bigint").alias("coop_id"), F.lit("Open alerts").alias("title"),
         F.col("n").cast("string").alias("detail"), F.col("n").cast("double").alias("amount"),
     )
-    ranked = top_alerts.withColumn(
-        "_pos", F.row_number().over(Window.orderBy(F.desc("timestamp"), F.desc("id")))
-    ).where(F.col("_pos") <= shown_alerts)
-    alert_lines = ranked.select(
-        F.lit("alerts").alias("section"), F.col("_pos").cast("bigint").alias("position"), "coop_id",
-        F.col("type").alias("title"), F.substring("message", 1, message_chars).alias("detail"),
-        F.lit(None).cast("double").alias("amount"),
+    end_of_time = F.unix_micros(F.lit("9999-12-31").cast("timestamp"))
+    alert_lines = open_alerts.select(
+        F.lit("alerts").alias("section"), (end_of_time - F.unix_micros("timestamp")).alias("position"), "coop_id",
+        F.col("type").alias("title"), F.col("message").alias("detail"), F.lit(None).cast("double").alias("amount"),
     )
     return header.unionByName(coop_lines).unionByName(production).unionByName(count).unionByName(alert_lines)

@@ -12,39 +12,15 @@ from roostline.operators import sequences as seq
 
 
 def reading_gaps(valid: DataFrame, max_gap: str = "6 hours") -> DataFrame:
-    """Consecutive distinct reading times of a coop that are more than ``max_gap`` apart.
-
-    Times are first made distinct per coop, then compared with the previous
-    time in a per-(coop, day) scan stitched across days.
-    """
-    times = valid.select("coop_id", "time").distinct()
-    prev = seq.with_previous(seq.with_bucket(times), "coop_id", ["time"], ["time"])
-    gap = seq.micros_between("time", "prev_time")
-    return prev.where(F.col("prev_time").isNotNull() & (gap > seconds_of(max_gap) * MICROS_PER_SECOND)).select(
+    """Consecutive distinct reading times of a coop that are more than ``max_gap`` apart; copies of rows do no harm."""
+    return seq.gaps(valid, "coop_id", max_gap).select(
         "coop_id",
         F.col("prev_time").alias("gap_start"),
         F.col("time").alias("gap_end"),
-        (gap / MICROS_PER_SECOND).cast("bigint").alias("gap_seconds"),
+        (seq.micros_between("time", "prev_time") / MICROS_PER_SECOND).cast("bigint").alias("gap_seconds"),
     )
 
 
-def flagged_runs(rows: DataFrame, flag: str, max_gap: str) -> DataFrame:
-    """The flagged rows of ``rows``, each with ``_episode``: the (time, seq) that starts its run.
-
-    ``rows`` holds coop_id, time, seq and the boolean column ``flag``. Rows
-    are ordered by time then seq within a coop. A run is a maximal sequence
-    of flagged rows; it breaks at an unflagged row or where two neighbouring
-    flagged rows are more than ``max_gap`` apart. The ordered scan runs per
-    (coop, day) and is stitched across days, so no coop reaches one task whole.
-    """
-    order = ["time", "seq"]
-    prev = seq.with_previous(seq.with_bucket(rows), "coop_id", order, ["time", flag])
-    too_far = seq.micros_between("time", "prev_time") > seconds_of(max_gap) * MICROS_PER_SECOND
-    starts = F.col(flag) & (F.col("prev_time").isNull() | ~F.col(f"prev_{flag}") | too_far)
-    marked = prev.withColumn("_start", F.when(starts, F.struct("time", "seq")))
-    return seq.carry_forward(marked, "coop_id", order, "_start", "_episode").where(F.col(flag))
-
-
 def heat_episodes(valid: DataFrame, max_gap: str = "30 minutes", limits: ClimateLimits = ClimateLimits()) -> DataFrame:
     """Maximal runs of over-limit readings per coop, with start, end, count and peaks.
 
@@ -55,18 +31,12 @@ def heat_episodes(valid: DataFrame, max_gap: str = "30 minutes", limits: Climate
     rows = valid.where(F.col("temperature").isNotNull() | F.col("nh3_level").isNotNull()).select(
         "coop_id", "time", "seq", "temperature", "nh3_level", is_hot("temperature", "nh3_level", limits).alias("hot")
     )
-    return (
-        flagged_runs(rows, "hot", max_gap)
-        .groupBy("coop_id", "_episode")
-        .agg(
-            F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"),
-            F.count(F.lit(1)).alias("readings"),
-            F.max("temperature").alias("max_temp"),
-            F.max("nh3_level").alias("max_nh3"),
-        )
-        .select("coop_id", "start_time", "end_time", "readings", "max_temp", "max_nh3")
-    )
+    measures = {
+        "readings": (F.count("*"), F.sum("readings")),
+        "max_temp": (F.max("temperature"), F.max("max_temp")),
+        "max_nh3": (F.max("nh3_level"), F.max("max_nh3")),
+    }
+    return seq.runs(rows, "coop_id", "hot", max_gap, measures)
 
 
 def stress_episodes(
@@ -84,18 +54,15 @@ def stress_episodes(
         "coop_id", "time", "seq", "stress_level", "vocalization_count",
         (F.col("stress_level") >= F.lit(classes.high)).alias("high"),
     )
-    return (
-        flagged_runs(rows, "high", max_gap)
-        .groupBy("coop_id", "_episode")
-        .agg(
-            F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"),
-            F.count(F.lit(1)).alias("scores"),
-            F.max("stress_level").alias("peak_stress"),
-            (F.sum(F.col("stress_level").cast("double")) / F.count("stress_level")).alias("mean_stress"),
-            F.sum("vocalization_count").cast("bigint").alias("total_vocalizations"),
-        )
-        .select("coop_id", "start_time", "end_time", "scores", "peak_stress", "mean_stress", "total_vocalizations")
+    measures = {
+        "scores": (F.count("*"), F.sum("scores")),
+        "peak_stress": (F.max("stress_level"), F.max("peak_stress")),
+        "_stress": (F.sum("stress_level"), F.sum("_stress")),
+        "total_vocalizations": (F.sum("vocalization_count"), F.sum("total_vocalizations")),
+    }
+    mean = (F.col("_stress").cast("double") / F.col("scores")).alias("mean_stress")
+    return seq.runs(rows, "coop_id", "high", max_gap, measures).select(
+        "coop_id", "start_time", "end_time", "scores", "peak_stress", mean, "total_vocalizations"
     )
 
 
@@ -112,20 +79,12 @@ def stress_climate_overlap(stress_eps: DataFrame, heat_eps: DataFrame, after: st
     bins = F.sequence(bucket_start("_hs", hour), bucket_start("_he", hour), F.expr("INTERVAL 1 HOUR"))
     heat_bins = heat.select("coop_id", "_hs", "_he", F.explode(bins).alias("_bin"))
     starts = stress_eps.select("coop_id", "start_time").withColumn("_bin", bucket_start("start_time", hour))
-    hits = (
-        starts.join(heat_bins, ["coop_id", "_bin"])
-        .where(F.col("start_time").between(F.col("_hs"), F.col("_he")))
-        .select("coop_id", "start_time", F.lit(True).alias("_hit"))
-        .distinct()
-    )
-    flagged = stress_eps.select("coop_id", "start_time").join(hits, ["coop_id", "start_time"], "left")
+    during = F.col("start_time").between(F.col("_hs"), F.col("_he"))
+    # A stress episode meets each heat episode of its hour; coop and start time tell episodes apart.
+    flagged = starts.join(heat_bins, ["coop_id", "_bin"], "left").groupBy("coop_id", "start_time").agg(F.count_if(during).alias("_hits"))
     return flagged.groupBy("coop_id").agg(
-        F.count(F.lit(1)).alias("stress_episodes"),
-        F.count("_hit").alias("during_heat"),
-    ).select(
-        "coop_id", "stress_episodes", "during_heat",
-        (F.col("during_heat").cast("double") / F.col("stress_episodes")).alias("share"),
-    )
+        F.count("*").alias("stress_episodes"), F.count_if(F.col("_hits") > 0).alias("during_heat")
+    ).withColumn("share", F.col("during_heat").cast("double") / F.col("stress_episodes"))
 
 
 def media_triage(

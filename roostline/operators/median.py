@@ -1,239 +1,54 @@
-"""Exact median, and exact values at given ranks, per group, never gathering a large group into one task.
+"""Exact medians and percentiles per group as one lazy plan, for groups of any size.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which is right for groups of bounded size and is used for
-them. Groups above a size limit take an exact selection instead: their values
-are binned by value and counted per bin (a partial aggregate, so a group of
-any size costs at most one row per bin and map task), and only the bin that
-holds the wanted rank is carried into the next round. A round ends a target
-when its bin holds a single value, or holds few enough values to sort.
-
-Every round reads the previous round's written candidates and state, so the
-data read shrinks by about the bin count per round and lineage stays short.
-The result equals ``percentile(value, 0.5)``: for an even count it is
-``0.5 * lower + 0.5 * higher`` of the two middle values, and values order as
-Spark orders them (-inf, finite, +inf, NaN).
+A group's distinct values are counted and dealt to bins of equal width. The
+counts per bin tell which bin holds the wanted rank, and only that bin's values
+are put in order. So no group is gathered whole, and no job runs before the query.
+Values order as Spark orders them: -inf, finite, +inf, NaN.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roostline.sources import store
-
-BINS = 4096  # value bins per round
-SORT_LIMIT = 100_000  # a target whose bin holds at most this many values is sorted directly
-
-_K, _V = "_k", "_v"
-
-
-def small_group_medians(values: DataFrame, key: str, value: str) -> DataFrame:
-    """``key``, ``median`` for groups small enough for Spark's exact percentile."""
-    return values.groupBy(key).agg(F.percentile(value, 0.5).alias("median"))
-
-
-def _finite(v):
-    return ~F.isnan(v) & (v != F.lit(float("inf"))) & (v != F.lit(float("-inf")))
-
-
-def _middle_ranks(n: Column) -> list[Column]:
-    """The 0-based ranks of the lower and the higher middle value of ``n`` values."""
-    return [F.floor((n - 1) / 2), F.floor(n / 2)]
-
-
-def _initial_state(vals: DataFrame, ranks: Callable[[Column], list[Column]]) -> DataFrame:
-    """One target per group and wanted rank (``_which`` numbers them) and where each one lies."""
-    v = F.col(_V)
-    stats = vals.groupBy(_K).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(v == F.lit(float("-inf"))).alias("_nneg"),
-        F.count_if(_finite(v)).alias("_nfin"),
-        F.count_if(v == F.lit(float("inf"))).alias("_npos"),
-        F.min(F.when(_finite(v), v)).alias("_min"),
-        F.max(F.when(_finite(v), v)).alias("_max"),
-    )
-    n = F.col("_n")
-    wanted = [F.struct(F.lit(i).alias("_which"), r.cast("long").alias("_rank")) for i, r in enumerate(ranks(n))]
-    targets = stats.select("*", F.explode(F.array(*wanted)).alias("_t")).select("*", "_t._which", "_t._rank")
-    rank = F.col("_rank")
-    neg, fin, pos = F.col("_nneg"), F.col("_nfin"), F.col("_npos")
-    in_finite = (rank >= neg) & (rank < neg + fin)
-    special = (
-        F.when(rank < neg, F.lit(float("-inf")))
-        .when(rank < neg + fin + pos, F.lit(float("inf")))
-        .otherwise(F.lit(float("nan")))
-    )
-    single = in_finite & (F.col("_min") == F.col("_max"))
-    done = ~in_finite | single
-    return targets.select(
-        _K,
-        "_which",
-        (rank - neg).alias("_r"),
-        F.col("_min").alias("_lo"),
-        F.col("_max").alias("_hi"),
-        F.lit(0).cast("long").alias("_below"),
-        fin.alias("_cnt"),
-        done.alias("_done"),
-        F.when(~in_finite, special).when(single, F.col("_min")).alias("_value"),
-    )
-
-
-def _bin(bins: int):
-    """Monotone bin of a value inside [_lo, _hi]: the lowest value in bin 0, the highest in the last."""
-    v, lo, hi = F.col(_V), F.col("_lo"), F.col("_hi")
-    width = hi / 2 - lo / 2
-    scaled = F.least(F.floor((v / 2 - lo / 2) / width * bins), F.lit(bins - 1))
-    usable = (width > 0) & _finite(width)
-    return F.when(usable, scaled).otherwise(F.when(v > lo, 1).otherwise(0)).cast("int")
-
-
-def _write(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    store.write_table(df, path)
-    return spark.read.parquet(path)
-
-
-def values_at_ranks(
-    spark: SparkSession,
-    values: DataFrame,
-    key: str,
-    value: str,
-    ranks: Callable[[Column], list[Column]],
-    bins: int = BINS,
-    sort_limit: int = SORT_LIMIT,
-) -> DataFrame:
-    """``_k``, ``_which``, ``_value``: per group, the value at each 0-based rank of ``ranks(n)``.
-
-    ``n`` is the group's count of non-NULL values and each rank must lie in
-    [0, n). Values are compared as DOUBLE (exact for integers below 2^53)
-    and order as Spark orders them. Runs a few Spark jobs now (one
-    per round, usually two or three) and returns a DataFrame over the written
-    results.
-    """
-    folder = store.run_folder(spark, "rank_selection")
-    vals = values.select(F.col(key).alias(_K), F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull())
-    cand = _write(vals, f"{folder}/values")
-    state = _write(_initial_state(cand, ranks), f"{folder}/state_0")
-    cand = cand.where(_finite(F.col(_V)))
-    step = 0
-    while not state.where(~F.col("_done")).isEmpty():
-        step += 1
-        open_ = state.where(~F.col("_done"))
-        joined = cand.join(open_, _K).where(F.col(_V).between(F.col("_lo"), F.col("_hi")))
-        sorted_ = (
-            joined.where(F.col("_cnt") <= sort_limit)
-            .groupBy(_K, "_which")
-            .agg(
-                F.sort_array(F.collect_list(_V)).alias("_s"),
-                F.first("_r").alias("_r"),
-                F.first("_below").alias("_below"),
-            )
-            .select(
-                _K,
-                "_which",
-                "_r",
-                F.lit(None).cast("double").alias("_lo"),
-                F.lit(None).cast("double").alias("_hi"),
-                "_below",
-                F.lit(None).cast("long").alias("_cnt"),
-                F.lit(True).alias("_done"),
-                F.element_at("_s", (F.col("_r") - F.col("_below") + 1).cast("int")).alias("_value"),
-            )
-        )
-        per_bin = (
-            joined.where(F.col("_cnt") > sort_limit)
-            .withColumn("_b", _bin(bins))
-            .groupBy(_K, "_which", "_b")
-            .agg(F.count(F.lit(1)).alias("_c"), F.min(_V).alias("_bmin"), F.max(_V).alias("_bmax"))
-        )
-        before = F.coalesce(
-            F.sum("_c").over(
-                Window.partitionBy(_K, "_which").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        )
-        ranked = per_bin.withColumn("_before", before).join(open_.select(_K, "_which", "_r", "_below"), [_K, "_which"])
-        start = F.col("_below") + F.col("_before")
-        single = F.col("_bmin") == F.col("_bmax")
-        narrowed = ranked.where((start <= F.col("_r")) & (F.col("_r") < start + F.col("_c"))).select(
-            _K,
-            "_which",
-            "_r",
-            F.col("_bmin").alias("_lo"),
-            F.col("_bmax").alias("_hi"),
-            start.cast("long").alias("_below"),
-            F.col("_c").alias("_cnt"),
-            single.alias("_done"),
-            F.when(single, F.col("_bmin")).alias("_value"),
-        )
-        state = _write(
-            state.where(F.col("_done")).unionByName(sorted_).unionByName(narrowed), f"{folder}/state_{step}"
-        )
-        ranges = state.where(~F.col("_done")).select(_K, "_lo", "_hi")
-        inside = (cand[_K] == ranges[_K]) & cand[_V].between(ranges["_lo"], ranges["_hi"])
-        cand = _write(cand.join(ranges, inside, "left_semi"), f"{folder}/values_{step}")
-    return state.select(_K, "_which", "_value")
-
+BINS = 4096
 
-def large_group_medians(
-    spark: SparkSession, values: DataFrame, key: str, value: str, bins: int = BINS, sort_limit: int = SORT_LIMIT
-) -> DataFrame:
-    """``key``, ``median``: the exact median of ``value`` per group, for groups of any size."""
-    state = values_at_ranks(spark, values, key, value, _middle_ranks, bins, sort_limit)
-    lower = state.where(F.col("_which") == 0).select(_K, F.col("_value").alias("_lower"))
-    higher = state.where(F.col("_which") == 1).select(_K, F.col("_value").alias("_higher"))
-    lo, hi = F.col("_lower"), F.col("_higher")
-    median = F.when(lo == hi, lo).otherwise(F.lit(0.5) * lo + F.lit(0.5) * hi)
-    return lower.join(higher, _K).select(F.col(_K).alias(key), median.alias("median"))
 
+def values_at_ranks(values: DataFrame, key: str, value: str, ranks: Callable[[Column], list[Column]], bins: int = BINS) -> DataFrame:
+    """(_key, _which, _value): per group, the value at each 0-based rank of ``ranks(n)``, n being its non-NULL values."""
+    v, infinity = F.col("_v"), float("inf")
+    finite = ~F.isnan(v) & (F.abs(v) != infinity)
+    counted = values.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
+    counted = counted.groupBy("_key", "_v").agg(F.count("*").alias("_times"))
+    sizes = counted.groupBy("_key").agg(F.sum("_times").alias("_n"), F.min(F.when(finite, v)).alias("_low"), F.max(F.when(finite, v)).alias("_high"))
 
-def percentile_disc(
-    spark: SparkSession,
-    values: DataFrame,
-    key: str,
-    value: str,
-    share: float,
-    bins: int = BINS,
-    sort_limit: int = SORT_LIMIT,
-) -> DataFrame:
-    """``key``, ``percentile``: per group, the smallest value with at least ``share`` of the values at or below it.
+    # Halves keep the width finite; a width of 0 puts all finite values into one bin.
+    share = F.coalesce((v / 2 - F.col("_low") / 2) / F.nullif(F.col("_high") / 2 - F.col("_low") / 2, F.lit(0.0)), F.lit(0.0))
+    place = F.when(F.isnan(v), bins + 1).when(v == infinity, bins).when(v == -infinity, -1).otherwise(F.least(F.floor(share * bins), F.lit(bins - 1)))
+    binned = counted.join(sizes, "_key").withColumn("_bin", place.cast("int"))
 
-    Equal to SQL's ``percentile_disc(share) WITHIN GROUP (ORDER BY value)``,
-    computed by the binned selection, so a group as large as a whole table
-    is never sorted in one aggregation buffer.
-    """
+    def before(*keys: str) -> Column:
+        order = Window.partitionBy(*keys).orderBy("_bin" if len(keys) == 1 else "_v")
+        return F.coalesce(F.sum("_times").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    def rank(n: Column) -> list[Column]:
-        return [F.greatest(F.ceil(F.lit(float(share)) * n) - 1, F.lit(0))]
+    wanted = F.posexplode(F.array(*[r.cast("long") for r in ranks(F.col("_n"))])).alias("_which", "_rank")
+    holds = (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_times"))
+    per_bin = binned.groupBy("_key", "_bin").agg(F.sum("_times").alias("_times"), F.first("_n").alias("_n")).withColumn("_before", before("_key"))
+    chosen = per_bin.select("*", wanted).where(holds).select("_key", "_bin", "_which", (F.col("_rank") - F.col("_before")).alias("_rank"))
+    inside = binned.select("_key", "_bin", "_v", "_times").join(chosen, ["_key", "_bin"])
+    return inside.withColumn("_before", before("_key", "_bin", "_which")).where(holds).select("_key", "_which", v.alias("_value"))
 
-    state = values_at_ranks(spark, values, key, value, rank, bins, sort_limit)
-    return state.select(F.col(_K).alias(key), F.col("_value").alias("percentile"))
 
+def group_median(values: DataFrame, key: str, value: str, bins: int = BINS) -> DataFrame:
+    """``key``, ``median``: the exact median per group; for an even count, the mean of the two middle values."""
+    middle = values_at_ranks(values, key, value, lambda n: [F.floor((n - 1) / 2), F.floor(n / 2)], bins)
+    low, high = F.min("_value"), F.max("_value")
+    return middle.groupBy(F.col("_key").alias(key)).agg(F.when(low == high, low).otherwise(0.5 * low + 0.5 * high).alias("median"))
 
-def group_median(
-    spark: SparkSession,
-    values: DataFrame,
-    key: str,
-    value: str,
-    counts: DataFrame,
-    large_group: int,
-    bins: int = BINS,
-    sort_limit: int = SORT_LIMIT,
-) -> DataFrame:
-    """Exact median of ``value`` per ``key``: percentile for most groups, selection for large ones.
 
-    ``counts`` holds (``key``, ``_rows``), an upper bound of each group's size
-    (a count before removing copies is fine). Only groups above
-    ``large_group`` take the selection path; if there are none, no job runs
-    here and the result stays one lazy plan.
-    """
-    large = counts.where(F.col("_rows") > large_group).select(key)
-    if large.isEmpty():
-        return small_group_medians(values, key, value)
-    large = _write(large, f"{store.run_folder(spark, 'large_groups')}/keys")
-    small = small_group_medians(values.join(large, key, "left_anti"), key, value)
-    big = large_group_medians(spark, values.join(large, key, "left_semi"), key, value, bins, sort_limit)
-    return small.unionByName(big)
+def percentile_disc(values: DataFrame, key: str, value: str, share: float, bins: int = BINS) -> DataFrame:
+    """``key``, ``percentile``: per group, the smallest value with at least ``share`` of the values at or below it."""
+    found = values_at_ranks(values, key, value, lambda n: [F.greatest(F.ceil(F.lit(float(share)) * n) - 1, F.lit(0))], bins)
+    return found.select(F.col("_key").alias(key), F.col("_value").alias("percentile"))

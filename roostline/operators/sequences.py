@@ -1,10 +1,9 @@
 """Ordered scans per key that do not put a whole key into one task.
 
 A window partitioned by coop alone would send every reading of a large coop
-to one task. These helpers partition by (key, UTC day) instead, so a coop's
-history is spread over as many tasks as it has days, and they stitch the day
-boundaries together with a small per-day summary (one row per key and day)
-that is scanned in order per key.
+to one task. These scans order the rows once within (key, time slice), reduce
+each slice to the few rows that can matter beyond it, and then stitch slices
+together in a second scan over only those.
 """
 
 from __future__ import annotations
@@ -12,59 +11,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roostline.functions.columns import bucket_start
+from roostline.functions.columns import MICROS_PER_SECOND, bucket_start, seconds_of
 
-_BUCKET = "_bucket"
 
+def micros_between(later: str, earlier: str) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
-def with_bucket(df: DataFrame, ts: str = "time", span: str = "1 day") -> DataFrame:
-    return df.withColumn(_BUCKET, bucket_start(ts, span))
 
+def gaps(times: DataFrame, key: str, max_gap: str, span: str = "6 hours") -> DataFrame:
+    """(key, prev_time, time): neighbouring distinct times of a key that are more than ``max_gap`` apart.
 
-def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<c>`` for each carried column: its value in the previous row of ``key``.
-
-    ``df`` must carry the bucket column from ``with_bucket``; rows are ordered
-    by ``order`` within the key. The first row of a key gets NULLs.
+    Of each slice of length ``span``, only its first and last time and the
+    times after an inner gap go on to the scan of the whole key.
     """
-    w = Window.partitionBy(key, _BUCKET).orderBy(*order)
-    row = F.struct(*carry)
-    inner = df.withColumn("_prev_in", F.lag(row).over(w))
-    last = df.groupBy(key, _BUCKET).agg(F.max_by(row, F.struct(*order)).alias("_last"))
-    wb = Window.partitionBy(key).orderBy(_BUCKET)
-    edges = last.select(key, _BUCKET, F.lag("_last").over(wb).alias("_prev_bucket"))
-    joined = inner.join(edges, [key, _BUCKET], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
-    out = joined.select("*", *[prev[c].alias(prefix + c) for c in carry])
-    return out.drop("_prev_in", "_prev_bucket")
-
-
-def carry_forward(df: DataFrame, key: str, order: list[str], marker: str, out: str) -> DataFrame:
-    """Add ``out``: the latest non-NULL ``marker`` at or before each row of ``key``.
-
-    ``marker`` must increase along ``order`` (a start time, say), so the
-    latest one is also the largest, which lets the per-day summary use ``max``.
+    sliced = times.select(key, "time").distinct().withColumn("_slice", bucket_start("time", span))
+    inside = Window.partitionBy(key, "_slice").orderBy("time")
+    rows = sliced.select(key, "time", F.lag("time").over(inside).alias("_before"), F.lead("time").over(inside).alias("_after"))
+    limit = seconds_of(max_gap) * MICROS_PER_SECOND
+    edges = rows.where(F.col("_before").isNull() | F.col("_after").isNull() | (micros_between("time", "_before") > limit))
+    # The last time of the slice before is the row before a slice's first time.
+    stitched = edges.withColumn("prev_time", F.coalesce("_before", F.lag("time").over(Window.partitionBy(key).orderBy("time"))))
+    return stitched.where(micros_between("time", "prev_time") > limit).select(key, "prev_time", "time")
+
+
+def runs(
+    rows: DataFrame, key: str, flag: str, max_gap: str, measures: dict[str, tuple[Column, Column]], span: str = "1 hour"
+) -> DataFrame:
+    """(key, start_time, end_time, measures): maximal runs of flagged rows, in order of time and seq.
+
+    A run ends at an unflagged row, or where the next row is more than
+    ``max_gap`` later. ``measures`` names aggregates: one over the rows of a part
+    of a run, and one over the parts, which bear the same name. Parts are built
+    in slices of length ``span``, which must not be shorter than ``max_gap``: so
+    if two parts are close enough to join, no slice with other rows lies between.
     """
-    w = (
-        Window.partitionBy(key, _BUCKET)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if seconds_of(span) < seconds_of(max_gap):
+        raise ValueError("a slice must be at least as long as the largest gap in a run")
+    limit = seconds_of(max_gap) * MICROS_PER_SECOND
+    inside = Window.partitionBy(key, "_slice").orderBy("time", "seq")
+    ordered = rows.withColumn("_slice", bucket_start("time", span)).select(
+        "*",
+        F.lag(F.struct("time", flag)).over(inside).alias("_before"),
+        F.lead("time").over(inside).isNull().alias("_last"),
     )
-    inner = df.withColumn("_carry_in", F.last(F.col(marker), ignorenulls=True).over(w))
-    per_bucket = df.groupBy(key, _BUCKET).agg(F.max(marker).alias("_bucket_max"))
-    wb = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(key, _BUCKET, F.max("_bucket_max").over(wb).alias("_carry_before"))
-    joined = inner.join(before, [key, _BUCKET], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_carry_in"), F.col("_carry_before"))).drop(
-        "_carry_in", "_carry_before"
+    broken = F.col("_before").isNull() | ~F.col("_before")[flag] | (F.unix_micros("time") - F.unix_micros("_before.time") > limit)
+    numbered = ordered.withColumn("_part", F.sum(F.when(broken, 1).otherwise(0)).over(inside)).where(F.col(flag))
+    parts = numbered.groupBy(key, "_slice", "_part").agg(
+        F.min("time").alias("start_time"),
+        F.max("time").alias("end_time"),
+        F.bool_or(F.col("_before").isNull()).alias("_opens"),  # whether it holds the first row of its slice
+        F.bool_or("_last").alias("_closes"),
+        *[part.alias(name) for name, (part, _) in measures.items()],
     )
-
-
-def drop_bucket(df: DataFrame) -> DataFrame:
-    return df.drop(_BUCKET)
-
-
-def micros_between(later: str | Column, earlier: str | Column) -> Column:
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.unix_micros(a) - F.unix_micros(b)
+    whole = Window.partitionBy(key).orderBy("_slice", "_part")
+    before = F.lag(F.struct("end_time", "_closes")).over(whole)
+    joined = parts.withColumn("_previous", before).withColumn(
+        "_joins", F.col("_opens") & F.col("_previous._closes") & (F.unix_micros("start_time") - F.unix_micros("_previous.end_time") <= limit)
+    )
+    run = F.sum(F.when(F.col("_joins"), 0).otherwise(1)).over(whole)
+    return joined.withColumn("_run", run).groupBy(key, "_run").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *[merge.alias(name) for name, (_, merge) in measures.items()]
+    ).drop("_run")

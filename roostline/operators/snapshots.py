@@ -1,14 +1,16 @@
 """Current state per coop: newest readings, live stress, status views and labels.
 
-"Newest" always means the newest whole row, found with one ``max_by`` per
-coop over (time, seq). ``max_by`` aggregates partially on the map side, so a
-coop with a large share of the rows never lands on one reducer, and it does
-not look further back for a value that is NULL in the newest row.
+"Newest" always means the newest whole row: every column is taken with
+``max_by`` over one number made of the row's time and seq. Such numbers, unlike
+structs, fit Spark's hash aggregate, so each task keeps one row per coop and
+sorts nothing, and a coop with a large share of the rows never lands on one
+reducer. A value that is NULL in the newest row stays NULL.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,11 @@ from roostline.functions.time import minus, ts_lit
 def newest_per_coop(valid: DataFrame, columns: list[str], as_of: str | datetime | None = None) -> DataFrame:
     """The newest row of each coop (largest time, then largest seq), as flat columns."""
     rows = valid if as_of is None else valid.where(F.col("time") <= ts_lit(as_of))
+    # Micros have up to 18 digits and seq up to 19, so both fit into 38.
+    age = F.unix_micros("time").cast("decimal(18,0)") * F.lit(Decimal(10**19)) + F.col("seq").cast("decimal(19,0)")
     payload = [c for c in columns if c != "coop_id"]
-    newest = rows.groupBy("coop_id").agg(
-        F.max_by(F.struct(*payload), F.struct("time", "seq")).alias("_row")
-    )
-    return newest.select("coop_id", *[F.col(f"_row.{c}").alias(c) for c in payload])
+    newest = rows.withColumn("_age", age.cast("decimal(38,0)")).groupBy("coop_id").agg(*[F.max_by(c, "_age").alias(c) for c in payload])
+    return newest.select("coop_id", *payload)
 
 
 def telemetry_latest(valid: DataFrame, as_of: str | datetime | None = None) -> DataFrame:

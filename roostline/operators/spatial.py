@@ -112,9 +112,6 @@ def active_birds(detections: DataFrame, params: VisionParams = VisionParams()) -
     Uses every distinct detection of the frame. Centroid and median are
     aggregates, joined back to the points, so no frame is gathered into an
     array; a frame with fewer than two birds counts all of them as active.
-    The median is Spark's exact percentile for frames of up to
-    ``large_frame`` detections and an exact binned selection above that, so
-    no frame of any size is held in one aggregation buffer.
     """
     dets = distinct_detections(detections).select("frame_id", "x", "y")
     centre = dets.groupBy("frame_id").agg(
@@ -125,9 +122,7 @@ def active_birds(detections: DataFrame, params: VisionParams = VisionParams()) -
         "_n",
         F.sqrt((F.col("x") - F.col("_cx")) ** 2 + (F.col("y") - F.col("_cy")) ** 2).alias("_d"),
     )
-    sizes = detections.groupBy("frame_id").agg(F.count(F.lit(1)).alias("_rows"))
-    median = group_median(detections.sparkSession, dist, "frame_id", "_d", sizes, params.large_frame)
-    median = median.withColumnRenamed("median", "_median")
+    median = group_median(dist, "frame_id", "_d").withColumnRenamed("median", "_median")
     counted = (
         dist.join(median, "frame_id")
         .groupBy("frame_id")

@@ -124,7 +124,7 @@ def ingest_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return insights.reading_gaps(validate.valid_telemetry(t.telemetry, t.coops), "6 hours")
+    return insights.reading_gaps(validate.valid_with_copies("telemetry", t.telemetry, t.coops), "6 hours")
 
 
 def heat_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -150,6 +150,6 @@ def media_triage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return insights.media_triage(
         t.media_catalog,
-        validate.valid_acoustic(t.acoustic_stress, t.coops),
-        validate.valid_vision(t.vision_inference, t.coops),
+        validate.valid_with_copies("acoustic", t.acoustic_stress, t.coops),
+        validate.valid_with_copies("vision", t.vision_inference, t.coops),
     )

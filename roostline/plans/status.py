@@ -142,4 +142,4 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
     totals = production.yield_totals(eggs, lv.as_of, 30)
     incidents = production.incident_count(lv.telemetry, lv.as_of, 30)
     money = production.financial_summary(totals, incidents)
-    return alerts.daily_digest(lv.status(), money, alerts.open_alerts(lv.t.alerts, 10), lv.as_of)
+    return alerts.daily_digest(lv.status(), money, alerts.unresolved(lv.t.alerts), lv.as_of)

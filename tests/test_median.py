@@ -1,14 +1,15 @@
-"""The binned exact median equals Spark's percentile and a brute-force median."""
+"""The exact median equals Spark's percentile and a brute-force median."""
 
 import math
 import random
 
+import pytest
+from helpers import ts
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roostline.config import VisionParams
+from roostline import schemas
 from roostline.operators import median, spatial
-from roostline.sources.tables import Tables
 
 SCHEMA = T.StructType([T.StructField("g", T.LongType()), T.StructField("v", T.DoubleType())])
 
@@ -47,51 +48,36 @@ def _same(a, b):
     return (math.isnan(a) and math.isnan(b)) or a == b
 
 
-def test_binned_selection_matches_percentile_and_brute_force(spark):
+def test_median_matches_percentile_and_brute_force(spark):
     rows = _groups()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.g: r.median for r in median.large_group_medians(spark, df, "g", "v", bins=4, sort_limit=3).collect()}
-    want = {r.g: r.median for r in median.small_group_medians(df, "g", "v").collect()}
+    want = {r.g: r.m for r in df.where("v is not null").groupBy("g").agg(F.percentile("v", 0.5).alias("m")).collect()}
     brute = _brute(rows)
-    assert set(got) == set(want) == set(brute)
-    for g in want:
-        assert _same(got[g], want[g]), (g, got[g], want[g])
-        assert _same(got[g], brute[g]), (g, got[g], brute[g])
+    for bins in (1, 4, 4096):
+        got = {r.g: r.median for r in median.group_median(df, "g", "v", bins).collect()}
+        assert set(got) == set(want) == set(brute)
+        for g in want:
+            assert _same(got[g], want[g]) and _same(got[g], brute[g]), (g, got[g], want[g], brute[g])
 
 
-def test_split_by_size_keeps_every_group(spark):
-    rows = _groups()
-    df = spark.createDataFrame(rows, SCHEMA)
-    counts = df.groupBy("g").agg(F.count(F.lit(1)).alias("_rows"))
-    got = {r.g: r.median for r in median.group_median(spark, df, "g", "v", counts, 100, bins=8, sort_limit=50).collect()}
-    want = {r.g: r.median for r in median.small_group_medians(df, "g", "v").collect()}
-    assert set(got) == set(want)
-    assert all(_same(got[g], want[g]) for g in want)
-
-
-def test_active_birds_same_for_large_frame_path(spark, sf001):
-    detections = Tables(spark, sf001).detections
-    plain = spatial.active_birds(detections)
-    binned = spatial.active_birds(detections, VisionParams(large_frame=20))
-    assert plain.count() == binned.count()
-    assert plain.exceptAll(binned).count() == 0
+@pytest.mark.parametrize("points, active", [([(0, 0), (10, 0), (20, 0)], 2), ([(0, 0), (0, 9), (9, 0), (9, 9)], 4), ([(3, 3), (3, 3)], 0), ([(5, 5)], 1)])
+def test_active_birds_of_small_frames(spark, points, active):
+    rows = [(1, ts("2026-12-01 00:00:00"), 1, i, float(x), float(y)) for i, (x, y) in enumerate(points)]
+    found = spatial.active_birds(spark.createDataFrame(rows + rows[:1], schemas.DETECTIONS)).collect()
+    assert [(r.bird_count, r.active_birds) for r in found] == [(len(points), active)]
 
 
 def test_percentile_disc_matches_spark(spark):
-    rows = _groups()
-    df = spark.createDataFrame(rows, SCHEMA)
+    df = spark.createDataFrame(_groups(), SCHEMA)
     for share in (0.0, 0.3, 0.5, 0.95, 1.0):
-        got = {r.g: r.percentile for r in median.percentile_disc(spark, df, "g", "v", share, bins=4, sort_limit=3).collect()}
-        want = {
-            r.g: r.p
-            for r in df.groupBy("g").agg(F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY v)").alias("p")).collect()
-            if r.p is not None
-        }
+        got = {r.g: r.percentile for r in median.percentile_disc(df, "g", "v", share, bins=4).collect()}
+        exact = df.groupBy("g").agg(F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY v)").alias("p")).collect()
+        want = {r.g: r.p for r in exact if r.p is not None}
         assert set(got) == set(want)
         assert all(_same(got[g], want[g]) for g in want), share
 
 
 def test_percentile_disc_of_a_whole_column(spark):
     seqs = spark.range(0, 1003).select(F.lit(0).alias("t"), (F.col("id") * 7 % 1003).alias("seq"))
-    got = median.percentile_disc(spark, seqs, "t", "seq", 0.95, bins=16, sort_limit=10).first().percentile
+    got = median.percentile_disc(seqs, "t", "seq", 0.95, bins=16).first().percentile
     assert got == sorted(range(1003))[math.ceil(0.95 * 1003) - 1]

@@ -177,11 +177,19 @@ def test_daily_digest_sections_agree_with_their_sources(spark, sf001):
     assert {r.coop_id for r in by["coop"]} == coops_reporting and len(by["coop"]) == len(coops_reporting)
     money = production_jobs.financial_summary(spark, sf001).first()
     assert len(by["production"]) == 1 and by["production"][0].amount == float(money.revenue)
-    unresolved = status_jobs.open_alerts(spark, sf001).count()
-    count_row = [r for r in by["alerts"] if r.position == 0][0]
-    assert count_row.amount == min(10, unresolved)
-    lines = [r for r in by["alerts"] if r.position > 0]
-    assert len(lines) == min(3, unresolved) and all(len(r.detail) <= 60 for r in lines)
+    unresolved = [r for r in Tables(spark, sf001).alerts.collect() if r.resolved is False]
+    assert len(unresolved) > 10 and max(len(r.message) for r in unresolved) > 60
+    lines = sorted(by["alerts"], key=lambda r: r.position)
+    assert lines[0].amount == len(unresolved) == len(lines) - 1
+    assert sorted(r.detail for r in lines[1:]) == sorted(r.message for r in unresolved)
+    assert lines[1].detail == max(unresolved, key=lambda r: r.timestamp).message
+
+
+def test_lookup_in_a_very_long_name(spark):
+    houses = coops(spark, [(1, "x" * 5_000 + " Needle", "cage", 1, None), (2, "Needle 12", "cage", 1, None)])
+    asked = spark.createDataFrame([(1, " NEEDLE"), (2, "12"), (3, "2"), (4, "xy"), (5, " "), (6, None), (7, "x" * 6_000)], "request_id long, term string")
+    found = {r.request_id: r.coop_id for r in alerts.coop_lookup(asked, houses).collect()}
+    assert found == {1: 1, 2: 2, 3: 2, 4: None, 5: None, 6: None, 7: None}
 
 
 def test_camera_status_joins_each_camera_to_its_coop_now(spark, sf001):
