@@ -19,7 +19,8 @@ from roostline.functions.labels import alert_id
 ALERT_COLUMNS = ["id", "timestamp", "coop_id", "coop_name", "type", "severity", "value", "mitigated", "resolved"]
 
 
-def _names(coops: DataFrame) -> DataFrame:
+def coop_names(coops: DataFrame) -> DataFrame:
+    """(coop_id, coop_name), one row per registered id."""
     return (
         coops.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("coop_id"))
@@ -82,7 +83,7 @@ def raise_alerts(readings: DataFrame, limits: ClimateLimits = ClimateLimits()) -
 
 def threshold_alerts(latest: DataFrame, coops: DataFrame, limits: ClimateLimits = ClimateLimits()) -> DataFrame:
     """Alerts raised by each coop's newest climate reading; the name is NULL if unregistered."""
-    named = latest.join(_names(coops), "coop_id", "left")
+    named = latest.join(coop_names(coops), "coop_id", "left")
     return raise_alerts(named, limits)
 
 

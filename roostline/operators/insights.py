@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostline.config import ClimateLimits, HuddleClasses, StressClasses
 from roostline.functions.columns import MICROS_PER_SECOND, bucket_start, seconds_of
 from roostline.functions.labels import is_hot
+from roostline.functions.time import minus, ts_lit
 from roostline.operators import sequences as seq
 
 
@@ -126,6 +129,55 @@ def media_triage(
     )
 
 
+def anomaly_review(
+    telemetry: DataFrame,
+    acoustic: DataFrame,
+    vision: DataFrame,
+    media_catalog: DataFrame,
+    names: DataFrame,
+    as_of: str | datetime,
+    days: str = "7 days",
+    chunk: str = "5 minutes",
+    climate: ClimateLimits = ClimateLimits(),
+    stress: StressClasses = StressClasses(),
+    huddle: HuddleClasses = HuddleClasses(),
+) -> DataFrame:
+    """Per coop and kind of anomaly in the days up to ``as_of``: how many, when, how high, and on how many recordings.
+
+    Takes valid rows without copies; ``names`` has (coop_id, coop_name). A
+    recording shows an anomaly that falls into its ``chunk``. Anomalies meet
+    recordings on coop and time bin, and each recording counts once.
+    """
+
+    def week(rows: DataFrame, *measures: tuple[str, str, Column]) -> DataFrame:
+        recent = rows.where(F.col("time").between(ts_lit(minus(as_of, days)), ts_lit(as_of)))
+        kinds = [F.struct(F.lit(kind).alias("kind"), F.col(c).cast("decimal(5,2)").alias("value"), odd.alias("odd")) for kind, c, odd in measures]
+        return recent.select("coop_id", "time", F.explode(F.array(*kinds)).alias("_m")).select("coop_id", "time", "_m.*").where(F.col("value").isNotNull())
+
+    values = (
+        week(telemetry, ("heat", "temperature", F.col("temperature") > climate.heat_celsius), ("ammonia", "nh3_level", F.col("nh3_level") > climate.ammonia_ppm))
+        .unionByName(week(acoustic, ("stress", "stress_level", F.col("stress_level") >= stress.high)))
+        .unionByName(week(vision, ("huddling", "huddling_index", F.col("huddling_index") >= huddle.clustered)))
+    )
+    odd_time = F.when(F.col("odd"), F.col("time"))
+    summary = values.groupBy("coop_id", "kind").agg(
+        F.count("*").alias("readings"), F.count(odd_time).alias("anomalies"),
+        F.min(odd_time).alias("first_time"), F.max(odd_time).alias("last_time"), F.max("value").alias("peak"),
+    ).where(F.col("anomalies") > 0)
+
+    length = seconds_of(chunk) * MICROS_PER_SECOND
+    first_bin = bucket_start("timestamp", chunk)
+    bins = F.array(first_bin, F.timestamp_micros(F.unix_micros(first_bin) + length))
+    chunks = media_catalog.select("id", "coop_id", "timestamp").dropDuplicates(["id"]).withColumn("_bin", F.explode(bins))
+    times = values.where("odd").select("coop_id", "kind", "time").distinct().withColumn("_bin", bucket_start("time", chunk))
+    into = F.unix_micros("time") - F.unix_micros("timestamp")
+    shown = times.join(chunks, ["coop_id", "_bin"]).where((into >= 0) & (into < length))
+    recordings = shown.select("coop_id", "kind", "id").distinct().groupBy("coop_id", "kind").agg(F.count("*").alias("recordings"))
+    return summary.join(recordings, ["coop_id", "kind"], "left").join(names, "coop_id", "left").select(
+        "coop_id", "kind", "coop_name", "readings", "anomalies", "first_time", "last_time", "peak", F.coalesce("recordings", F.lit(0)).alias("recordings")
+    )
+
+
 def ingest_freshness(facts: dict[str, DataFrame], ts: str = "time") -> DataFrame:
     """Per fact table and coop: row count (repeats included) and newest time."""
     parts = [

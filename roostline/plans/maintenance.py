@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from roostline import schemas
 from roostline.functions.columns import seconds_of, utc_date
 from roostline.functions.time import floor_to, minus
-from roostline.operators import insights, rollups, validate
+from roostline.operators import alerts, insights, rollups, validate
 from roostline.sources import store
 from roostline.sources.tables import Tables
 
@@ -153,3 +153,16 @@ def media_triage(spark: SparkSession, root: str) -> DataFrame:
         validate.valid_with_copies("acoustic", t.acoustic_stress, t.coops),
         validate.valid_with_copies("vision", t.vision_inference, t.coops),
     )
+
+
+def anomaly_review(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly review of heat, ammonia, stress and huddling anomalies."""
+    t = Tables(spark, root)
+    return insights.anomaly_review(
+        validate.valid_telemetry(t.telemetry, t.coops),
+        validate.valid_acoustic(t.acoustic_stress, t.coops),
+        validate.valid_vision(t.vision_inference, t.coops),
+        t.media_catalog,
+        alerts.coop_names(t.coops),
+        AS_OF,
+    )

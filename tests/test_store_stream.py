@@ -100,40 +100,54 @@ def test_stream_telemetry_equals_batch_ingest(spark, sf001):
     assert batch.count() <= assembled.count()
 
 
-def test_stream_rollup_equals_batch_for_closed_buckets(spark, scratch):
+def arrivals(spark, folder, batches, schema):
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part{i:02d}")
+    return lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
+
+
+def test_stream_rollup_is_complete_despite_clocks_copies_and_restarts(spark, scratch):
     start = ts("2026-12-02 00:00:00")
-    hours = []
-    seq = 0
-    for h in range(10):
-        rows = []
-        for m in range(0, 60, 10):
-            for coop in (1, 2, 3):
-                rows.append((seq, start + timedelta(hours=h, minutes=m), coop, 20.0 + h + m / 100, 50.0 + coop, None))
-                seq += 1
-        hours.append(rows)
-    copy = hours[4][0]
-    hours[5].append(copy)  # a replayed reading, within the lateness bound: counted once
-    late = (10_000, start + timedelta(hours=2, minutes=5), 1, 99.0, 10.0, None)
-    hours[9].append(late)  # seven hours behind the newest reading: past the watermark, not counted
-    folder = f"{scratch}/arrivals"
-    for i, rows in enumerate(hours):
-        spark.createDataFrame(rows, schemas.TELEMETRY).coalesce(1).write.parquet(f"{folder}/part{i:02d}")
-    stream = spark.readStream.schema(schemas.TELEMETRY).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
-    out = f"{scratch}/rollup"
-    jobs.run_until_caught_up(jobs.rollup_stream(stream, coop_table(spark), "telemetry", "hourly", out), f"{out}_cp")
-    got = spark.read.parquet(out)
-
-    kept = [r for rows in hours for r in rows if r is not late and r is not copy] + [copy]
-    batch = rollups_of(spark, kept)
-    # the last reading is at 09:50, so the watermark stops at 07:50 and buckets up to 06:00 are closed
-    closed = batch.where(F.col("bucket") < F.lit(ts("2026-12-02 07:00:00")))
-    assert got.count() == closed.count() == 7 * 3
-    assert got.select(*closed.columns).exceptAll(closed).count() == 0
-
-
-def rollups_of(spark, rows):
-    valid = validate.valid_telemetry(spark.createDataFrame(rows, schemas.TELEMETRY), coop_table(spark))
-    return rollups.telemetry_hourly(valid)
+    hours = [
+        [(60 * h + m, start + timedelta(hours=h, minutes=m), 1 + m % 3, 20.0 + h, 50.0, None) for m in range(0, 60, 10)]
+        for h in range(8)
+    ]
+    hours[1].append((900, ts("2028-01-12 00:00:00"), 1, 25.0, 50.0, None))  # a clock that runs ahead
+    hours[7] += [hours[0][0], (901, start + timedelta(minutes=5), 1, 31.0, None, None)]  # a late copy and a late reading
+    read = arrivals(spark, f"{scratch}/arrivals", hours[:4], schemas.TELEMETRY)
+    out, coops = f"{scratch}/rollup", coop_table(spark)
+    jobs.run_until_caught_up(jobs.rollup_stream(read(), coops, "telemetry", out), f"{out}_cp")
+    for i, rows in enumerate(hours[4:]):  # more files arrive while the job is stopped
+        spark.createDataFrame(rows, schemas.TELEMETRY).coalesce(1).write.parquet(f"{scratch}/arrivals/part{i + 4:02d}")
+    jobs.run_until_caught_up(jobs.rollup_stream(read(), coops, "telemetry", out), f"{out}_cp")
+
+    valid = validate.valid_telemetry(spark.createDataFrame([r for rows in hours for r in rows], schemas.TELEMETRY), coops)
+    for name, rollup in jobs.ROLLUPS["telemetry"].items():
+        got = jobs.read_rollups(spark, out, "telemetry").where(F.col("rollup") == name)
+        wide = rollup(valid)
+        want = wide.select(F.lit(name), "bucket", "coop_id", *[F.col(c).cast("double").alias(c) for c in wide.columns[2:]])
+        want = want.unpivot(want.columns[:3], want.columns[3:], "measure", "value")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.toDF(*got.columns).collect()))
+
+
+def test_a_rerun_moves_rows_between_accepted_and_quarantined(spark, scratch):
+    rows = spark.createDataFrame([(1, ts("2026-12-02 00:00:00"), 1, 20.0, 50.0, None), (2, ts("2026-12-03 00:00:00"), 9, 20.0, 50.0, None)], schemas.TELEMETRY)
+    target = ingest.CheckedStore(f"{scratch}/store")
+    for known, accepted in (([1], {1}), ([9], {2}), ([1, 9], {1, 2})):
+        houses = coop_table(spark, [(i, f"House {i}", "cage", 10, None) for i in known])
+        ingest.append_telemetry(rows, houses, target, "same batch")
+        found = target.everything(spark, ingest.STORED_TELEMETRY).collect()
+        assert sorted(r.seq for r in found) == [1, 2]
+        assert {r.seq for r in found if r.outcome == "accepted"} == accepted == {r.seq for r in found if not r.reasons}
+
+
+def test_partitioned_writes_make_few_files(spark, scratch):
+    start = ts("2026-12-01 00:00:00")
+    rows = [(i, start + timedelta(hours=i % 96), 1, 20.0, 50.0, None) for i in range(2000)]
+    facts = spark.createDataFrame(rows, schemas.TELEMETRY).repartition(16)
+    ingest.append_telemetry(facts, coop_table(spark), ingest.CheckedStore(f"{scratch}/store"), "b")
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/store/rows") for f in names if f.endswith(".parquet")]
+    assert len({os.path.dirname(f) for f in files}) == 4 and len(files) <= 8
 
 
 def test_stream_acoustic_equals_batch_scoring(spark, sf001):
