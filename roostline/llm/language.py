@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 SLICE_CHARS = 1 << 18
 GAP = 1
+HASH_RANGE = 1 << 30
 
 
 @dataclass(frozen=True)
 class LanguageParams:
-    """Length of the profiles, and the most labelled documents that each language is learned from."""
+    """Length of the profiles, and how many labelled documents, to within chance, each language is learned from at most."""
 
     profile_grams: int = 400
     documents_per_language: int = 5_000
@@ -65,13 +66,16 @@ def learn_profiles(labelled: DataFrame, params: LanguageParams = LanguageParams(
     """(lang, gram, place): the most frequent runs of each language, from place 0.
 
     ``labelled`` has doc_id, text and lang; rows without text or lang teach
-    nothing. Beyond ``documents_per_language`` documents, those with the lowest
-    hash of doc_id are taken, which favours no source or age.
+    nothing. Of a language with more than ``documents_per_language`` documents,
+    that share is taken whose hashes of doc_id are lowest, which favours no
+    source or age.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    named = labelled.where("text is not null and lang is not null").select("doc_id", "lang")
-    chosen = named.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= params.documents_per_language)
-    texts = labelled.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id")
+    named = labelled.where("text is not null and lang is not null")
+    sizes = named.groupBy("lang").agg(F.count("*").alias("documents"))
+    share = F.lit(params.documents_per_language) / F.col("documents")
+    # A share of the hash range, so that no language has to be sorted in one place; sizes has one row per language.
+    chosen = named.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < share * HASH_RANGE)
+    texts = chosen.select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +83,7 @@ def learn_profiles(labelled: DataFrame, params: LanguageParams = LanguageParams(
                 grams, counts = gram_counts(text)
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "times": counts})
 
-    counted = texts.select("text", "lang").mapInArrow(count, "lang string, gram long, times long")
+    counted = texts.mapInArrow(count, "lang string, gram long, times long")
     totals = counted.groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
     return totals.withColumn("nth", place).where(F.col("nth") <= params.profile_grams).select("lang", "gram", (F.col("nth") - 1).alias("place"))
