@@ -98,7 +98,8 @@ def near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDuplicate
     signed = stored(signatures(docs, params), "near_duplicates")
     same_set = ["n_shingles", "set_sum", "set_xor"]
     filled = signed.where("n_shingles > 0")
-    classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("first"))
+    # Written before it is joined, so that Spark can split a set that very many documents share.
+    classes = stored(filled.groupBy(*same_set).agg(F.min("doc_id").alias("first")), "near_duplicates")
     alone = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"])
     alone = stored(alone, "near_duplicates")
 
