@@ -551,7 +551,51 @@ SELECT coop_id, count(*) AS stress_episodes, count(*) FILTER (WHERE hit) AS duri
        CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS share
 FROM f GROUP BY 1"""
 
+ANOMALY_REVIEW = f"""WITH {_VALID_TELEMETRY}, {_VALID_ACOUSTIC.replace(_REG + ',', '')}, {_VALID_VISION.replace(_REG + ',', '')},
+measured AS (
+  SELECT coop_id, time, 'heat' AS kind, temperature AS value, temperature > 32 AS odd FROM valid_telemetry
+  UNION ALL SELECT coop_id, time, 'ammonia', nh3_level, nh3_level > 20 FROM valid_telemetry
+  UNION ALL SELECT coop_id, time, 'stress', stress_level, stress_level >= 0.75 FROM valid_acoustic
+  UNION ALL SELECT coop_id, time, 'huddling', huddling_index, huddling_index >= 0.6 FROM valid_vision),
+week AS (SELECT * FROM measured WHERE value IS NOT NULL AND time BETWEEN {AS_OF} - INTERVAL 7 DAY AND {AS_OF}),
+shown AS (
+  SELECT w.coop_id, w.kind, count(DISTINCT m.id) AS recordings
+  FROM week w JOIN media_catalog m
+    ON w.odd AND m.coop_id = w.coop_id AND w.time >= m.timestamp AND w.time < m.timestamp + INTERVAL 5 MINUTE
+  GROUP BY ALL),
+summary AS (
+  SELECT coop_id, kind, count(*) AS readings, count(*) FILTER (odd) AS anomalies, min(time) FILTER (odd) AS first_time,
+         max(time) FILTER (odd) AS last_time, CAST(max(value) AS DECIMAL(5,2)) AS peak
+  FROM week GROUP BY ALL)
+SELECT s.coop_id, s.kind, c.name AS coop_name, s.readings, s.anomalies, s.first_time, s.last_time, s.peak,
+       coalesce(h.recordings, 0) AS recordings
+FROM summary s LEFT JOIN shown h USING (coop_id, kind) LEFT JOIN coops c ON c.id = s.coop_id
+WHERE s.anomalies > 0"""
+
+COLD_COMPACT_ROUNDTRIP = """SELECT *, CAST(time AT TIME ZONE 'UTC' AS DATE) AS date,
+       CAST(time AT TIME ZONE 'UTC' AS DATE) < DATE '2026-12-24' AS compacted
+FROM telemetry"""
+
+
+def _long_form(name: str, sql: str, measures: list[str]) -> str:
+    rows = [f"SELECT '{name}' AS rollup, bucket, coop_id, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM ({sql})" for m in measures]
+    return " UNION ALL ".join(rows)
+
+
+STREAM_ROLLUP = " UNION ALL ".join(
+    _long_form(name, sql, measures)
+    for names, measures in (
+        ((("telemetry_hourly", TELEMETRY_HOURLY), ("telemetry_daily", TELEMETRY_DAILY)), ["avg_temp", "avg_humidity", "avg_nh3"]),
+        ((("acoustic_hourly", ACOUSTIC_HOURLY), ("acoustic_daily", ACOUSTIC_DAILY)), ["avg_stress", "avg_peak_freq", "total_vocalizations"]),
+        ((("vision_hourly", VISION_HOURLY), ("vision_daily", VISION_DAILY)), ["avg_huddling", "avg_bird_count", "avg_active_birds"]),
+    )
+    for name, sql in names
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "anomaly_review": ANOMALY_REVIEW,
+    "cold_compact_roundtrip": COLD_COMPACT_ROUNDTRIP,
+    "stream_rollup": STREAM_ROLLUP,
     "telemetry_validate": TELEMETRY_VALIDATE,
     "acoustic_validate": ACOUSTIC_VALIDATE,
     "vision_validate": VISION_VALIDATE,
