@@ -10,6 +10,7 @@ from roostline import schemas
 from roostline.functions.time import floor_to, minus
 from roostline.operators import alerts, decode, rollups, snapshots, validate
 from roostline.plans import ingest, maintenance, scoring
+from roostline.sources import store
 from roostline.sources.tables import Tables
 from roostline.streaming import jobs
 
@@ -156,3 +157,45 @@ def test_stream_acoustic_equals_batch_scoring(spark, sf001):
     assert streamed.columns == batch.columns
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def in_parts(spark, table, folder, key, parts, first):
+    """Write ``table`` as ``parts`` files, whole keys together; the ones from ``first`` on are returned as a function that adds them."""
+    dealt = table.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(parts)))
+
+    def write(numbers):
+        for i in numbers:
+            dealt.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/part{i}")
+
+    write(range(first))
+    return lambda: write(range(first, parts))
+
+
+def test_ingest_and_scoring_streams_resume_partway(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    target = ingest.CheckedStore(f"{scratch}/readings")
+    streams = {
+        "registers": (t.register_log, "time", lambda s: jobs.telemetry_stream(s, t.sensor_map, t.coops, target)),
+        "audio": (t.audio_frames, "frame_id", lambda s: jobs.acoustic_stream(s, f"{scratch}/acoustic")),
+        "birds": (t.detections, "frame_id", lambda s: jobs.vision_stream(s, f"{scratch}/vision")),
+    }
+    for name, (table, key, start) in streams.items():
+        add_rest = in_parts(spark, table, f"{scratch}/{name}", key, 4, 2)
+
+        def run():
+            source = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/{name}/part*")
+            jobs.run_until_caught_up(start(source), f"{scratch}/{name}_checkpoint")
+
+        run()
+        add_rest()
+        run()
+    got = [
+        target.accepted(spark, ingest.READINGS).drop("date"),
+        store.read_store(spark, f"{scratch}/acoustic", scoring.ACOUSTIC_SCORES).drop("date"),
+        store.read_store(spark, f"{scratch}/vision", scoring.VISION_SCORES).drop("date"),
+    ]
+    want = [ingest.telemetry_ingest(spark, sf001), scoring.acoustic_inference(spark, sf001), scoring.vision_scoring(spark, sf001)]
+    for mine, batch in zip(got, want):
+        columns = [c for c in batch.columns if c in mine.columns]
+        assert mine.count() == batch.count() > 0
+        assert mine.select(columns).exceptAll(batch.select(columns)).count() == 0
