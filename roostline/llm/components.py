@@ -14,11 +14,15 @@ def _shape(links: DataFrame) -> tuple:
 
 
 def _to_lowest(links: DataFrame) -> DataFrame:
-    """Tie every node's neighbours above it, and then all below it, to the lowest node seen from it."""
+    """Tie every node's neighbours above it, and then all below it, to the lowest node seen from it.
+
+    The lowest neighbours are written before they are joined, so that Spark can
+    split the links of a node that very many others are tied to.
+    """
     both = links.unionAll(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
-    lowest = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("lowest"))
-    above = both.where("low > node").join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct()
-    lowest = above.groupBy("node").agg(F.min("low").alias("lowest"))
+    lowest = stored(both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("lowest")), "components")
+    above = stored(both.where("low > node").join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct(), "components")
+    lowest = stored(above.groupBy("node").agg(F.min("low").alias("lowest")), "components")
     below = above.join(lowest, "node").where("low > lowest").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
     return below.unionAll(lowest.select("node", F.col("lowest").alias("low"))).distinct()
 
