@@ -98,6 +98,7 @@ def find_licenses(files: DataFrame, path: str = "path") -> DataFrame:
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     ancestors = rows.where("directory is not null").select("directory").distinct().select("directory", F.explode(above).alias("above"))
     inherited = ancestors.join(granted, "above").groupBy("directory").agg(F.max_by("granted", F.length("above")).alias("granted"))
+    inherited = stored(inherited, "licenses")  # so that Spark can split a directory with very many files
     return rows.join(inherited, "directory", "left").withColumns({
         name: F.when(F.col("license").isNotNull(), F.col(name)).otherwise(F.col("granted")[name]) for name in names
     }).drop("granted", "directory", "notices", "notice_words")
