@@ -21,8 +21,8 @@ def _to_lowest(links: DataFrame) -> DataFrame:
     """
     both = links.unionAll(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
     lowest = stored(both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("lowest")), "components")
-    above = stored(both.where("low > node").join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct(), "components")
-    lowest = stored(above.groupBy("node").agg(F.min("low").alias("lowest")), "components")
+    above = both.where("low > node").join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct()
+    lowest = above.groupBy("node").agg(F.min("low").alias("lowest"))  # by now a node has few links to lower ones
     below = above.join(lowest, "node").where("low > lowest").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
     return below.unionAll(lowest.select("node", F.col("lowest").alias("low"))).distinct()
 
