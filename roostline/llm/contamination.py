@@ -4,8 +4,10 @@ Every passage of the corpus is a row of a sparse matrix of TF-IDF weights over
 the words of the benchmark. A randomised factorisation, distributed over the
 corpus, gives its main directions; together with the benchmark items they span
 the latent space. As the items lie inside it, a passage is never less similar to
-an item there than by its plain TF-IDF weights. Similar passages are then compared
-with the item word by word.
+an item there than by its plain TF-IDF weights. Similar passages, and all that
+hold as much of an item as a copy does, are then compared with it word by word.
+Every word has a positive weight, so an item stays in reach however ordinary its
+words are and however often it was copied.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +33,25 @@ class ContaminationParams:
 
     A leak holds ``copied`` of an item's words in order, or ``reworded`` of
     them if it also holds ``answer`` of the last quarter, where the answer is.
-    The same share must hold for the words that are not common in the corpus.
+    The same share must hold for the words that are not common in the corpus
+    apart from the item's copies or, if it has none, for its pairs of words.
     """
 
     passage_words: int = 32
-    common_share: float = 0.01  # words in more of the passages than this carry no weight
+    common_share: float = 0.01  # words in more of the passages than this are common
     corpus_directions: int = 32
-    items_at_once: int = 256
+    items_at_once: int = 256  # each piece of a long item counts
     least_cosine: float = 0.3
-    least_cover: float = 0.15  # share of an item's weight that a passage must hold
+    least_cover: float = 0.15  # share of a piece's weight that a passage must hold
     copied: float = 0.8
     reworded: float = 0.6
     answer: float = 0.5
     broadcast_rows: int = 200_000
 
+    def pieces(self, item: np.ndarray) -> list[np.ndarray]:
+        """What is searched for as one: the whole item."""
+        return [item]
+
 
 def _passage_terms(docs: DataFrame, vocabulary: np.ndarray, params: ContaminationParams) -> DataFrame:
     """(doc_id, passages, terms): for each document the non-zero entries of its passages' rows, as 32-bit integers."""
@@ -74,8 +80,6 @@ def _rows(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     terms = np.frombuffer(b"".join(batch.column("terms").to_pylist()), dtype="<i4")
     passages = np.frombuffer(b"".join(batch.column("passages").to_pylist()), dtype="<i4")
     doc = np.repeat(np.arange(batch.num_rows), [len(t) // 4 for t in batch.column("terms").to_pylist()])
-    used = weights[terms] > 0
-    terms, passages, doc = terms[used], passages[used], doc[used]
     new = np.ones(len(terms), dtype=bool)
     new[1:] = (passages[1:] != passages[:-1]) | (doc[1:] != doc[:-1])
     starts = np.flatnonzero(new)
@@ -84,11 +88,11 @@ def _rows(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(at, 500) for at in range(0, batch.num_rows, 500))
+        yield from (batch.slice(at, 150) for at in range(0, batch.num_rows, 150))
 
 
-def _weights(entries: DataFrame, size: int, params: ContaminationParams) -> np.ndarray:
-    """Inverse passage frequency of each term over the whole corpus; 0 for common ones."""
+def _frequencies(entries: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """In how many passages of the whole corpus each term stands, and the number of passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, total = np.zeros(size, dtype=np.int64), 0
@@ -98,11 +102,8 @@ def _weights(entries: DataFrame, size: int, params: ContaminationParams) -> np.n
         yield pa.RecordBatch.from_pydict({"term": np.arange(-1, size), "times": np.concatenate([[total], times])})
 
     counted = entries.select("terms", "n_passages").mapInArrow(count, "term long, times long").groupBy("term").agg(F.sum("times").alias("times"))
-    found = dict(counted.collect())  # one row per word of at most items_at_once items
-    total = max(1, found.get(-1, 0))
-    times = np.array([found.get(term, 0) for term in range(size)])
-    # In a small corpus one passage in a hundred is no sign of a common word.
-    return np.where(times <= max(20, params.common_share * total), np.log((1 + total) / (1 + times)) + 1, 0).astype(np.float32)
+    found = dict(counted.collect())  # one row per word of one block of items
+    return np.array([found.get(term, 0) for term in range(size)]), found.get(-1, 0)
 
 
 def _directions(entries: DataFrame, weights: np.ndarray, params: ContaminationParams) -> np.ndarray:
@@ -133,39 +134,38 @@ def _directions(entries: DataFrame, weights: np.ndarray, params: ContaminationPa
     return out
 
 
-def _similar(entries: DataFrame, items: np.ndarray, weights: np.ndarray, params: ContaminationParams) -> DataFrame:
-    """(doc_id, passage, item): passages near an item in the latent space; ``items`` has a row of weights for each."""
+def _similar(entries: DataFrame, pieces: np.ndarray, weights: np.ndarray, params: ContaminationParams) -> DataFrame:
+    """(doc_id, passage, piece): passages that may hold a copy of a piece; ``pieces`` has a row of weights for each."""
     main = _directions(entries, weights, params)
-    space, kept = np.linalg.qr(np.hstack([items.T, main / np.maximum(np.linalg.norm(main, axis=0), 1e-9)]))
+    space, kept = np.linalg.qr(np.hstack([pieces.T, main / np.maximum(np.linalg.norm(main, axis=0), 1e-9)]))
     space = space[:, np.abs(np.diag(kept)) > 1e-6].astype(np.float32)
-    length = np.maximum(np.linalg.norm(items, axis=1), 1e-9)
-    latent = (items @ space / length[:, None]).T.astype(np.float32)
+    length = np.maximum(np.linalg.norm(pieces, axis=1), 1e-9)
+    share = np.ascontiguousarray((pieces / length[:, None]).T ** 2, dtype=np.float32)
+    # The fullest of the three passages that a reworded copy can touch holds a third of what is left of it.
+    copy_cover = max(params.least_cover, params.reworded / 3)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             starts, terms, values, doc, passage = _rows(batch, weights)
-            if not len(starts):
-                continue
             ends = np.append(starts[1:], len(terms))
-            heavy = np.add.reduceat(values * values, starts) >= params.least_cover * (length[length > 1e-6].min(initial=np.inf) ** 2)
-            docs, passages, nearest = [], [], []
-            for some in np.array_split(np.flatnonzero(heavy), heavy.sum() // 4096 + 1):
-                if not len(some):
+            rows, nearest = [], []
+            for low in range(0, len(starts), 2048):
+                first, last = starts[low], ends[min(low + 2048, len(starts)) - 1]
+                cover = np.add.reduceat(share[terms[first:last]], starts[low : low + 2048] - first)
+                row, piece = np.nonzero(cover >= params.least_cover)
+                if not len(row):
                     continue
-                sizes = ends[some] - starts[some]
-                begins = np.cumsum(sizes) - sizes
-                own = np.repeat(starts[some] - begins, sizes) + np.arange(sizes.sum())
-                placed = np.add.reduceat(values[own, None] * space[terms[own]], begins)
-                shared = placed @ latent
-                near = (shared >= params.least_cosine * np.linalg.norm(placed, axis=1)[:, None]) & (shared >= params.least_cover * length)
-                row, item = np.nonzero(near)
-                docs.append(doc[some[row]])
-                passages.append(passage[some[row]])
-                nearest.append(item)
-            if docs:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.concatenate(docs))), pa.array(np.concatenate(passages), pa.int32()), pa.array(np.concatenate(nearest), pa.int32())], ["doc_id", "passage", "item"])
-
-    return entries.select("doc_id", "passages", "terms").mapInArrow(search, "doc_id long, passage int, item int")
+                some, nth = np.unique(row, return_inverse=True)
+                placed = np.array([values[a:b] @ space[terms[a:b]] for a, b in zip(starts[low + some], ends[low + some])])
+                held = cover[row, piece]
+                near = (held >= copy_cover) | (held * length[piece] >= params.least_cosine * np.linalg.norm(placed, axis=1)[nth])
+                rows.append(low + row[near])
+                nearest.append(piece[near])
+            if rows:
+                row = np.concatenate(rows)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc[row])), pa.array(passage[row], pa.int32()), pa.array(np.concatenate(nearest), pa.int32())], ["doc_id", "passage", "piece"])
+
+    return entries.select("doc_id", "passages", "terms").mapInArrow(search, "doc_id long, passage int, piece int")
 
 
 def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
@@ -181,7 +181,32 @@ def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
     return len(one) - free.bit_count()
 
 
-def _leaks(docs: DataFrame, candidates: DataFrame, names: list, items: list[np.ndarray], rare: list[np.ndarray], params: ContaminationParams) -> DataFrame:
+def _pairs(text: np.ndarray) -> np.ndarray:
+    """A hash of each word with the next one."""
+    return text[:-1] * np.uint64(words.MULTIPLIER) + text[1:]
+
+
+def _held(item: np.ndarray, rare: np.ndarray, around: np.ndarray) -> float:
+    """The share of an item's words, and of its rare ones, that a text holds in order."""
+    held = common_subsequence(item, around) / len(item)
+    if len(rare):
+        return min(held, common_subsequence(rare, around) / len(rare))
+    if len(item) == 1:
+        return held
+    # Where a share of the words is left, about its square of the pairs is.
+    return min(held, (common_subsequence(_pairs(item), _pairs(around)) / (len(item) - 1)) ** 0.5)
+
+
+def _stretches(passages: list[int], item: np.ndarray, params: ContaminationParams) -> Iterator[tuple[int, int]]:
+    """Where to look for an item near these passages; those within half its length are looked at together."""
+    places = sorted({passage * params.passage_words for passage in passages})
+    while places:
+        together = [at for at in places if at <= places[0] + len(item) // 2]
+        yield max(0, together[0] - len(item)), together[-1] + params.passage_words + len(item)
+        places = places[len(together) :]
+
+
+def _leaks(docs: DataFrame, near: DataFrame, names: list, items: list[np.ndarray], rare: list[np.ndarray], params: ContaminationParams) -> DataFrame:
     """(doc_id, item_id, overlap): the candidates that hold enough of their item, each pair once."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,52 +216,78 @@ def _leaks(docs: DataFrame, candidates: DataFrame, names: list, items: list[np.n
             for i, (doc, near) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
                 best: dict[int, float] = {}
                 text = found[begins[i] : begins[i + 1]]
-                for passage, nth in ((n["passage"], n["item"]) for n in near):
-                    item, at = items[nth], passage * params.passage_words
-                    around = text[max(0, at - len(item)) : at + params.passage_words + len(item)]
-                    held = min(common_subsequence(part, around) / len(part) for part in (item, rare[nth]))
+                passages: dict[int, list[int]] = {}
+                for n in near:
+                    passages.setdefault(n["item"], []).append(n["passage"])
+                for nth, item in ((nth, items[nth]) for nth in passages):
                     ending = item[-max(1, len(item) // 4) :]
-                    if held >= params.copied or held >= params.reworded and common_subsequence(ending, around) >= params.answer * len(ending):
-                        best[nth] = max(held, best.get(nth, 0.0))
+                    for begin, end in _stretches(passages[nth], item, params):
+                        around = text[begin:end]
+                        held = _held(item, rare[nth], around)
+                        if held >= params.copied or held >= params.reworded and common_subsequence(ending, around) >= params.answer * len(ending):
+                            best[nth] = max(held, best.get(nth, 0.0))
                 out += [(doc, names[nth], held) for nth, held in best.items()]
             doc, item, held = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(item, pa.int64()), pa.array(held, pa.float64())], ["doc_id", "item_id", "overlap"])
 
-    near = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("passage", "item")).alias("near"))
+    near = near.groupBy("doc_id").agg(F.collect_set(F.struct("passage", "item")).alias("near"))
     small = near.count() <= params.broadcast_rows
     texts = docs.join(F.broadcast(near) if small else near, "doc_id")
     return texts.mapInArrow(compare, "doc_id long, item_id long, overlap double").groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
+def _blocks(rows: Iterator[Row], params: ContaminationParams) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and word hashes of the items that have words, in blocks of about ``items_at_once`` pieces."""
+    names, items, size = [], [], 0
+    for row in rows:
+        item, _ = words.word_hashes(pa.array([row.text], pa.string()), SEPARATORS)
+        if not len(item):
+            continue
+        more = len(params.pieces(item))
+        if items and size + more > params.items_at_once:
+            yield names, items
+            names, items, size = [], [], 0
+        names.append(row.item_id)
+        items.append(item)
+        size += more
+    if items:
+        yield names, items
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, params: ContaminationParams = ContaminationParams()) -> DataFrame:
     """Return (doc_id, item_id, overlap): which documents hold which items, and the share of the item's words found in order.
 
     Items are read and searched for ``items_at_once`` at a time. Null or empty
-    texts on either side hold and match nothing, nor does an item made of
-    common words only. Rows that repeat an id count as one document or item.
+    texts on either side hold and match nothing. Rows that repeat an id count
+    as one document or item.
     """
     found, lowered = [], F.lower(F.col("text").cast("string")).alias("text")
     docs = docs.select(F.col("doc_id").cast("long"), lowered)
     rows = benchmark.select(F.col("item_id").cast("long"), lowered).toLocalIterator()
-    while block := list(islice(rows, params.items_at_once)):
-        found.append(_find_block(docs, block, params))
+    for names, items in _blocks(rows, params):
+        found.append(_find_block(docs, names, items, params))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     return reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
-def _find_block(docs: DataFrame, block: list[Row], params: ContaminationParams) -> DataFrame:
-    hashes, begins = words.word_hashes(pa.array([row.text for row in block], pa.string()), SEPARATORS)
-    vocabulary = np.unique(hashes)
-    if not len(vocabulary):
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
+def _find_block(docs: DataFrame, names: list, items: list[np.ndarray], params: ContaminationParams) -> DataFrame:
+    vocabulary = np.unique(np.concatenate(items))
     entries = stored(_passage_terms(docs, vocabulary, params), "contamination")
-    weights = _weights(entries, len(vocabulary), params)
-    items = [hashes[a:b] for a, b in zip(begins[:-1], begins[1:])]
-    matrix, rare = np.zeros((len(items), len(vocabulary)), dtype=np.float32), []
-    for row, item in zip(matrix, items):
-        terms = np.searchsorted(vocabulary, item)
+    times, total = _frequencies(entries, len(vocabulary))
+    weights = (np.log((1 + total) / (1 + times)) + 1).astype(np.float32)
+    pieces = [(nth, piece) for nth, item in enumerate(items) for piece in params.pieces(item)]
+    matrix = np.zeros((len(pieces), len(vocabulary)), dtype=np.float32)
+    for row, (_, piece) in zip(matrix, pieces):
+        terms = np.searchsorted(vocabulary, piece)
         row[terms] = weights[terms]
-        rare.append(item[weights[terms] > 0])
     candidates = stored(_similar(entries, matrix, weights, params), "contamination")
-    return _leaks(docs, candidates, [row.item_id for row in block], items, rare, params)
+
+    copies = dict(candidates.groupBy("piece").count().collect())  # one row per piece of the block
+    rare: list[list[np.ndarray]] = [[] for _ in items]
+    for number, (nth, piece) in enumerate(pieces):
+        elsewhere = times[np.searchsorted(vocabulary, piece)] - copies.get(number, 0)
+        rare[nth].append(piece[elsewhere <= params.common_share * total])
+    item_of = F.array(*[F.lit(nth) for nth, _ in pieces])
+    near = candidates.select("doc_id", "passage", F.get(item_of, F.col("piece")).alias("item"))
+    return _leaks(docs, near, names, items, [np.concatenate(parts) for parts in rare], params)

@@ -26,6 +26,22 @@ def test_finds_verbatim_and_reworded_items_only(spark):
         assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items, params).collect()} == planted
 
 
+def found_in(spark, docs, items, params=ContaminationParams()):
+    docs = spark.createDataFrame([(d, " ".join(t), None) for d, t in docs.items()], DOCS)
+    items = spark.createDataFrame([(i, " ".join(t), None) for i, t in items.items()], ITEMS)
+    return {(r.doc_id, r.item_id) for r in find_leaks(docs, items, params).collect()}
+
+
+def test_finds_an_item_however_often_it_was_copied_and_however_ordinary_its_words(spark):
+    pick = random.Random(8)
+    docs = {d: [f"word{int(300 * pick.random() ** 2)}" for _ in range(300)] for d in range(300)}
+    items = {0: [f"own{i}" for i in range(30)], 1: [f"word{pick.randrange(20)}" for _ in range(30)]}
+    for d in range(0, 300, 3):
+        docs[d][d : d + 30] = items[0]
+    docs[7][50:50] = items[1]
+    assert found_in(spark, docs, items) == {(d, 0) for d in range(0, 300, 3)} | {(7, 1)}
+
+
 def test_subsequence_length_equals_the_textbook_one():
     pick = random.Random(1)
     for _ in range(50):
