@@ -7,7 +7,7 @@ the latent space. As the items lie inside it, a passage is never less similar to
 an item there than by its plain TF-IDF weights. Similar passages, and all that
 hold as much of an item as a copy does, are then compared with it word by word.
 Every word has a positive weight, so an item stays in reach however ordinary its
-words are and however often it was copied.
+words are and however often it was copied. Long items are searched for in pieces.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ class ContaminationParams:
     broadcast_rows: int = 200_000
 
     def pieces(self, item: np.ndarray) -> list[np.ndarray]:
-        """What is searched for as one: the whole item."""
-        return [item]
+        """The item in even pieces of one to two passage lengths, so that a copy of a piece touches three passages at most."""
+        return np.array_split(item, max(1, len(item) // self.passage_words))
 
 
 def _passage_terms(docs: DataFrame, vocabulary: np.ndarray, params: ContaminationParams) -> DataFrame:

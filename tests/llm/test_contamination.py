@@ -42,6 +42,17 @@ def test_finds_an_item_however_often_it_was_copied_and_however_ordinary_its_word
     assert found_in(spark, docs, items) == {(d, 0) for d in range(0, 300, 3)} | {(7, 1)}
 
 
+def test_finds_long_items(spark):
+    pick = random.Random(9)
+    docs = {d: prose(pick, 900) for d in range(60)}
+    items = {i: [f"word{pick.randrange(4000)}" for _ in range(600)] for i in range(3)}
+    docs[3][100:100] = items[0]
+    docs[4][350:350] = [w for i, w in enumerate(items[1]) if i % 7]  # every seventh word left out
+    docs[5][10:10] = items[2][:200]  # a third is no leak
+    for params in (ContaminationParams(), ContaminationParams(items_at_once=7)):
+        assert found_in(spark, docs, items, params) == {(3, 0), (4, 1)}
+
+
 def test_subsequence_length_equals_the_textbook_one():
     pick = random.Random(1)
     for _ in range(50):
