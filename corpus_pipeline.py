@@ -25,8 +25,11 @@ def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without a recognisable language, such as null texts and texts without a letter."""
-    found = identify_languages(docs, learn_profiles(docs))
+    """Remove documents without a recognisable language; if no label teaches any, only null texts and texts without a letter."""
+    profiles = stored(learn_profiles(docs), "profiles")
+    if profiles.isEmpty():
+        return without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = identify_languages(docs, profiles)
     return without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 

@@ -31,6 +31,12 @@ def test_each_stage_removes_what_it_should(spark, folder):
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == left[-1]
 
 
+def test_unlabelled_documents_stay(spark, folder):
+    texts = ["some words", None, "123", "", "ñandú"]
+    docs = spark.createDataFrame([(i, t, None, None, len(t or ""), None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, folder).collect()} == {0, 4}
+
+
 def test_an_empty_table_passes_all_stages(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
