@@ -13,6 +13,7 @@ from roostline.llm.packing import pack
 from roostline.llm.passages import repeated_passages
 from roostline.llm.secrets import as_text, find_secrets
 from roostline.llm.sharding import into_shards
+from roostline.llm.subwords import decode_ids, encode_texts
 from roostline.llm.url_filter import ALLOW, BLOCK, Rule, canonical, declared_links, judge_urls
 from roostline.sources.tables import table_path
 
@@ -92,3 +93,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence of every one of ``documents``, each source being a directory."""
     docs = corpus_table(spark, root, "documents")
     return find_licenses(docs.select("doc_id", F.concat_ws("/", "source", "doc_id").alias("path"), "text"))
+
+
+def subword_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """All ``documents`` encoded in subwords and decoded again, with a checksum of the ids and of the decoded text."""
+    encoded = encode_texts(corpus_table(spark, root, "documents"))
+    counted = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode_ids(counted).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
