@@ -12,7 +12,9 @@ from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
 from roostline.llm.packing import pack
 from roostline.llm.passages import repeated_passages
 from roostline.llm.secrets import as_text, find_secrets
+from roostline.llm.scratch import stored
 from roostline.llm.sharding import into_shards
+from roostline.llm.spelling import spelling_variants, word_counts
 from roostline.llm.subwords import decode_ids, encode_texts
 from roostline.llm.url_filter import ALLOW, BLOCK, Rule, canonical, declared_links, judge_urls
 from roostline.sources.tables import table_path
@@ -100,3 +102,8 @@ def subword_round_trip(spark: SparkSession, root: str) -> DataFrame:
     encoded = encode_texts(corpus_table(spark, root, "documents"))
     counted = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return decode_ids(counted).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The words of at least seven letters in all texts of ``docs``, each with the frequent word it is a variant of."""
+    return spelling_variants(stored(word_counts(docs), "words"))
