@@ -29,7 +29,7 @@ REPLACEMENT = "�"
 UNKNOWN_SURFACE = " ⁇ "
 ID_BYTES = 4
 SHORT_WORD = 64
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 NO_PIECE = 1 << 30
 
 
