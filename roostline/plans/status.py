@@ -59,6 +59,9 @@ class Live:
     def status(self) -> DataFrame:
         return snapshots.coop_status(self.coops, self.latest(), self.live())
 
+    def matrix(self) -> DataFrame:
+        return snapshots.coop_matrix(self.coops, self.latest(), self.acoustic_copies, self.vision_copies, self.as_of)
+
 
 def telemetry_latest(spark: SparkSession, root: str) -> DataFrame:
     return Live(spark, root).latest()
@@ -73,8 +76,7 @@ def coop_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coop_matrix(spark: SparkSession, root: str) -> DataFrame:
-    lv = Live(spark, root)
-    return snapshots.coop_matrix(lv.coops, lv.latest(), lv.acoustic_copies, lv.vision_copies, lv.as_of)
+    return Live(spark, root).matrix()
 
 
 def status_bands(spark: SparkSession, root: str) -> DataFrame:

@@ -123,7 +123,7 @@ def test_stream_rollup_is_complete_despite_clocks_copies_and_restarts(spark, scr
     jobs.run_until_caught_up(jobs.rollup_stream(read(), coops, "telemetry", out), f"{out}_cp")
 
     valid = validate.valid_telemetry(spark.createDataFrame([r for rows in hours for r in rows], schemas.TELEMETRY), coops)
-    for name, rollup in jobs.ROLLUPS["telemetry"].items():
+    for name, rollup in (("telemetry_hourly", rollups.telemetry_hourly), ("telemetry_daily", rollups.telemetry_daily)):
         got = jobs.read_rollups(spark, out, "telemetry").where(F.col("rollup") == name)
         wide = rollup(valid)
         want = wide.select(F.lit(name), "bucket", "coop_id", *[F.col(c).cast("double").alias(c) for c in wide.columns[2:]])
