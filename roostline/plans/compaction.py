@@ -2,70 +2,65 @@
 
 Cold days are rewritten into files clustered by coop. A record next to the
 compacted copies says, for each day, which copy holds it, with how many rows and
-a checksum of them. A run compares the record with the table's cold days and
-rewrites only those that are new or have changed, such as by late rows. Each run
-writes a folder of its own and then appends to the record, so a run that fails
-leaves nothing that is read, and no path that is read is overwritten.
+a checksum of their seqs. A run compares the record with the table's cold days
+and rewrites only those that are new or have changed, such as by late rows. Each
+run writes copies of its own and then adds to the record, so what a failed run
+has left is never read, and no path that is read is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roostline.functions.columns import utc_date
-from roostline.functions.time import floor_to, minus
-from roostline.plans.maintenance import AS_OF, write_cold_days
-from roostline.sources import store
-from roostline.sources.tables import Tables
+from roostline.plans.maintenance import cold_days, write_clustered
 
-RECORD = "run int, date date, rows long, checksum decimal(38,0), new_rows long, folder string"
-TABLES = ("telemetry", "acoustic_stress", "vision_inference")
-
-
-def checksum(columns: list[str]) -> Column:
-    """A sum of row hashes: it doesn't depend on the order of rows, and counts repeated rows as often as they occur."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+RECORD = "run int, copy string, date date, rows long, new_rows long, checksum decimal(38,0)"
 
 
 @dataclass(frozen=True)
 class CompactedStore:
-    """Compacted copies of one fact table's cold days, under ``path``."""
+    """The compacted copies of one fact table's cold days, under ``path``."""
 
     path: str
 
     def record(self, spark: SparkSession) -> DataFrame:
-        """One row per run and day written: run, date, rows, checksum, new_rows, folder."""
+        """One row per run and day written; ``new_rows`` counts the rows that no earlier run had compacted."""
         return spark.read.schema(RECORD).parquet(f"{self.path}/record/*")
 
-    def days(self, spark: SparkSession) -> DataFrame:
-        """The record's newest row of every compacted day."""
-        newest = F.max_by(F.struct("run", "rows", "checksum", "folder"), "run").alias("newest")
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The newest entry of each compacted day."""
+        newest = F.max_by(F.struct("copy", "rows", "checksum"), "run").alias("newest")
         return self.record(spark).groupBy("date").agg(newest).select("date", "newest.*")
 
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """All compacted rows with their ``date``, each day from its newest copy."""
+        full = T.StructType([*schema.fields, T.StructField("copy", T.StringType()), T.StructField("date", T.DateType())])
+        rows = spark.read.schema(full).parquet(f"{self.path}/days")
+        return rows.join(self.current(spark).select("copy", "date"), ["copy", "date"], "left_semi").select(*schema.fieldNames(), "date")
+
     def compact(self, fact: DataFrame, run: int, as_of: str | datetime, age: str = "7 days") -> None:
-        """Compact the days that ended at or before ``as_of - age`` and hold rows not yet compacted.
+        """Write the cold days of ``fact`` that hold rows not yet compacted; runs are numbered upwards from 1.
 
-        ``run`` numbers the runs upwards from 1. Days are compared by row count and
-        checksum, which takes one aggregate over the cold part of the table; only the
-        days that differ are sorted and written.
+        To find these days, only the times and seqs of cold rows are read and added up
+        per day. A checksum sums up hashes, so copies of a row count as often as they occur.
         """
-        spark, cutoff = fact.sparkSession, floor_to(minus(as_of, age), "1 day")
-        cold = fact.where(F.col("time") < F.lit(cutoff)).withColumn("date", utc_date("time"))
-        found = cold.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), checksum(fact.columns).alias("checksum"))
+        spark, cold = fact.sparkSession, cold_days(fact, as_of, age)
+        seqs = F.sum(F.xxhash64("seq").cast("decimal(38,0)"))
+        found = cold.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), seqs.alias("checksum"))
         if run > 1:
-            known = self.days(spark).select("date", F.col("rows").alias("had"), F.col("checksum").alias("was"))
+            known = self.current(spark).select("date", F.col("rows").alias("had"), F.col("checksum").alias("was"))
             found = found.join(known, "date", "left").where("had is null or rows != had or checksum != was")
         else:
             found = found.withColumn("had", F.lit(0))
-        folder = f"{self.path}/days/run={run}-{datetime.now().strftime('%H%M%S%f')}"
-        entry = [F.lit(run).alias("run"), "date", "rows", "checksum", (F.col("rows") - F.coalesce("had", F.lit(0))).cast("long").alias("new_rows"), F.lit(folder).alias("folder")]
-        due = spark.createDataFrame(found.select(*entry).collect(), RECORD)  # one row per changed day
-        dates = [r.date for r in due.collect()]
-        if dates:
-            write_cold_days(cold.where(F.col("date").isin(dates)), folder)
-        due.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/record/{run}")
+        copy = f"{run}-{uuid.uuid4().hex}"
+        new_rows = (F.col("rows") - F.coalesce("had", F.lit(0))).cast("long")
+        due = found.select(F.lit(run), F.lit(copy), "date", "rows", new_rows, F.col("checksum").cast("decimal(38,0)")).collect()  # one row per changed day
+        if due:
+            write_clustered(cold.where(F.col("date").isin([row.date for row in due])), f"{self.path}/days/copy={copy}")
+        spark.createDataFrame(due, RECORD).coalesce(1).write.parquet(f"{self.path}/record/{run}")

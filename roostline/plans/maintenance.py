@@ -28,20 +28,29 @@ HOURLY_ROLLUP = T.StructType(
 )
 
 
-def compact_cold_days(fact: DataFrame, dst: str, as_of: str | datetime, age: str = "7 days") -> None:
-    """Rewrite the whole UTC days that ended at or before ``as_of - age`` into ``dst``.
+def cold_days(fact: DataFrame, as_of: str | datetime, age: str = "7 days") -> DataFrame:
+    """The rows of the whole UTC days that ended at or before ``as_of - age``, with their ``date``."""
+    cutoff = floor_to(minus(as_of, age), "1 day")
+    return fact.where(F.col("time") < F.lit(cutoff)).withColumn("date", utc_date("time"))
+
+
+def write_clustered(days: DataFrame, dst: str) -> None:
+    """Write whole days into ``dst``, clustered by coop.
 
     Rows are unchanged; files are range-partitioned by (date, coop_id, time) and
     sorted newest first within each coop, so Parquet min/max statistics skip
     well for per-coop, recent-first reads, and a coop's crowded day, such as
     that of all reset clocks, is split.
     """
-    cutoff = floor_to(minus(as_of, age), "1 day")
-    cold = fact.where(F.col("time") < F.lit(cutoff)).withColumn("date", utc_date("time"))
-    laid_out = cold.repartitionByRange("date", "coop_id", "time").sortWithinPartitions("date", "coop_id", F.desc("time"))
+    laid_out = days.repartitionByRange("date", "coop_id", "time").sortWithinPartitions("date", "coop_id", F.desc("time"))
     store.write_table(laid_out, dst, ("date",), laid_out=True)
 
 
+def compact_cold_days(fact: DataFrame, dst: str, as_of: str | datetime, age: str = "7 days") -> None:
+    """Rewrite the cold days of ``fact`` into ``dst``, see ``cold_days`` and ``write_clustered``."""
+    write_clustered(cold_days(fact, as_of, age), dst)
+
+
 def cold_compact(spark: SparkSession, root: str) -> DataFrame:
     """Compact the cold days of the telemetry table into a new location; read it back."""
     dst = store.run_folder(spark, "cold_compact")
