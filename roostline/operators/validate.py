@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostline import schemas
-from roostline.functions.columns import reasons, round_decimal, utc_date
+from roostline.functions.columns import round_decimal, utc_date
+from roostline.operators.rules import RULES, constraint_check
 
 _COPIES = "_copies"
 _REPEAT_CHUNK = 4096
@@ -92,30 +93,24 @@ def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(ok).drop("reasons"), tagged.where(~ok)
 
 
+def counted_rows(table: str, df: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
+    """Distinct rows of a table with ``_copies``, how often each occurs, and ``_reasons``, the rules that it breaks.
+
+    Without ``copies`` every row is taken as it comes, as from a stream.
+    """
+    base = df.select(*schemas.TABLES[table].fieldNames())
+    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
+    return constraint_check(counted.withColumnRenamed("_registered", "registered"), RULES[table], "_reasons").drop("registered")
+
+
 # --- telemetry ---------------------------------------------------------------
 
 
 def _telemetry_checked(telemetry: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
-    base = telemetry.select(*schemas.TELEMETRY.fieldNames())
-    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
-    temp, t_over = round_decimal("temperature", schemas.TEMPERATURE, 100)
-    hum, h_over = round_decimal("humidity", schemas.HUMIDITY, 1000)
-    nh3, n_over = round_decimal("nh3_level", schemas.NH3, 1000)
-    return counted.select(
-        "seq",
-        "time",
-        "coop_id",
-        temp.alias("temperature"),
-        hum.alias("humidity"),
-        nh3.alias("nh3_level"),
-        reasons(
-            ("unknown_coop", ~F.col("_registered")),
-            ("temperature_overflow", t_over),
-            ("humidity_overflow", h_over),
-            ("nh3_overflow", n_over),
-        ).alias("_reasons"),
-        _COPIES,
-    )
+    temp, _ = round_decimal("temperature", schemas.TEMPERATURE, 100)
+    hum, _ = round_decimal("humidity", schemas.HUMIDITY, 1000)
+    nh3, _ = round_decimal("nh3_level", schemas.NH3, 1000)
+    return counted_rows("telemetry", telemetry, coops, copies).withColumns({"temperature": temp, "humidity": hum, "nh3_level": nh3})
 
 
 TELEMETRY_COLUMNS = ["seq", "time", "coop_id", "temperature", "humidity", "nh3_level"]
@@ -143,29 +138,9 @@ ACOUSTIC_COLUMNS = ["seq", "time", "coop_id", "stress_level", "peak_frequency",
 
 
 def _acoustic_checked(acoustic: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
-    base = acoustic.select(*schemas.ACOUSTIC_STRESS.fieldNames())
-    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
-    raw_stress = F.col("stress_level")
-    stress, s_over = round_decimal(raw_stress, schemas.STRESS, 10)
-    rounded_stress = F.round(raw_stress, 2)
-    peak, p_over = round_decimal("peak_frequency", schemas.PEAK, 10000)
-    stress_missing = raw_stress.isNull() | F.isnan(raw_stress)
-    return counted.select(
-        "seq",
-        "time",
-        "coop_id",
-        stress.alias("stress_level"),
-        peak.alias("peak_frequency"),
-        "vocalization_count",
-        reasons(
-            ("unknown_coop", ~F.col("_registered")),
-            ("stress_null", stress_missing),
-            ("stress_range", ~stress_missing & ((rounded_stress < 0) | (rounded_stress > 1))),
-            ("peak_overflow", p_over),
-            ("vocalization_range", F.coalesce(F.col("vocalization_count") < 0, F.lit(False))),
-        ).alias("_reasons"),
-        _COPIES,
-    )
+    stress, _ = round_decimal("stress_level", schemas.STRESS, 10)
+    peak, _ = round_decimal("peak_frequency", schemas.PEAK, 10000)
+    return counted_rows("acoustic_stress", acoustic, coops, copies).withColumns({"stress_level": stress, "peak_frequency": peak})
 
 
 def validate_acoustic(acoustic: DataFrame, coops: DataFrame) -> DataFrame:
@@ -184,28 +159,8 @@ VISION_COLUMNS = ["seq", "time", "coop_id", "huddling_index", "bird_count", "act
 
 
 def _vision_checked(vision: DataFrame, coops: DataFrame, copies: bool = True) -> DataFrame:
-    base = vision.select(*schemas.VISION_INFERENCE.fieldNames())
-    counted = with_registered(_count_copies(base) if copies else base.withColumn(_COPIES, F.lit(1).cast("long")), coops)
-    raw = F.col("huddling_index")
-    index, _ = round_decimal(raw, schemas.HUDDLING, 10)
-    rounded = F.round(raw, 2)
-    missing = raw.isNull() | F.isnan(raw)
-    return counted.select(
-        "seq",
-        "time",
-        "coop_id",
-        index.alias("huddling_index"),
-        "bird_count",
-        "active_birds",
-        reasons(
-            ("unknown_coop", ~F.col("_registered")),
-            ("huddling_null", missing),
-            ("huddling_range", ~missing & ((rounded < 0) | (rounded > 1))),
-            ("bird_count_range", F.coalesce(F.col("bird_count") < 0, F.lit(False))),
-            ("active_birds_range", F.coalesce(F.col("active_birds") < 0, F.lit(False))),
-        ).alias("_reasons"),
-        _COPIES,
-    )
+    index, _ = round_decimal("huddling_index", schemas.HUDDLING, 10)
+    return counted_rows("vision_inference", vision, coops, copies).withColumn("huddling_index", index)
 
 
 def validate_vision(vision: DataFrame, coops: DataFrame) -> DataFrame:
@@ -229,21 +184,9 @@ def validate_egg_yield(egg_yield: DataFrame, coops: DataFrame) -> DataFrame:
     Exact repeats count once. Several distinct entries for one coop and day
     (a later correction, say) are all kept.
     """
-    distinct = with_registered(egg_yield.select(*YIELD_COLUMNS).distinct(), coops)
-    q = F.col("quantity")
-    return distinct.select(
-        "time",
-        "coop_id",
-        "quantity",
-        F.coalesce(F.col("cracked"), F.lit(0)).alias("cracked"),
-        F.coalesce(F.col("dirty"), F.lit(0)).alias("dirty"),
-        reasons(
-            ("unknown_coop", ~F.col("_registered")),
-            ("quantity_range", q.isNull() | (q < 0)),
-            ("cracked_range", F.coalesce(F.col("cracked") < 0, F.lit(False))),
-            ("dirty_range", F.coalesce(F.col("dirty") < 0, F.lit(False))),
-        ).alias("reasons"),
-    )
+    checked = counted_rows("egg_yield", egg_yield, coops)
+    filled = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("cracked", "dirty")}
+    return checked.withColumns(filled).select(*YIELD_COLUMNS, F.col("_reasons").alias("reasons"))
 
 
 def valid_egg_yield(egg_yield: DataFrame, coops: DataFrame) -> DataFrame:
@@ -253,25 +196,15 @@ def valid_egg_yield(egg_yield: DataFrame, coops: DataFrame) -> DataFrame:
 # --- registry ----------------------------------------------------------------
 
 
-def validate_coops(coops: DataFrame, max_name: int = 50) -> DataFrame:
+def validate_coops(coops: DataFrame) -> DataFrame:
     """Every registry row tagged with its violations of the declared rules.
 
     Names are compared exactly, with no trimming, case folding or Unicode
     normalisation; every row sharing a repeated name is flagged.
     """
     base = coops.select(*schemas.COOPS.fieldNames())
-    counts = base.groupBy("name").agg(F.count(F.lit(1)).alias("_name_rows"))
-    tagged = base.join(counts, base["name"].eqNullSafe(counts["name"]), "left").drop(counts["name"])
-    ctype, cap = F.col("type"), F.col("capacity")
-    return tagged.select(
-        *schemas.COOPS.fieldNames(),
-        reasons(
-            ("name_length", F.coalesce(F.length("name") > max_name, F.lit(False))),
-            ("name_duplicate", F.col("name").isNotNull() & (F.col("_name_rows") > 1)),
-            ("type_enum", ~F.coalesce(ctype.isin("cage", "deep_litter"), F.lit(False))),
-            ("capacity_range", cap.isNull() | (cap <= 0)),
-        ).alias("reasons"),
-    )
+    counts = base.where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("rows_of_name"))
+    return constraint_check(base.join(counts, "name", "left"), RULES["coops"]).select(*schemas.COOPS.fieldNames(), "reasons")
 
 
 def key_check(coops: DataFrame, egg_yield: DataFrame) -> DataFrame:
@@ -294,6 +227,18 @@ def key_check(coops: DataFrame, egg_yield: DataFrame) -> DataFrame:
     )
 
 
+def broken_rules(checked: DataFrame, coop_id: str = "coop_id", time: str = "time") -> DataFrame:
+    """Per coop and reason of ``counted_rows``: how many rows have it, and the first and last time among them.
+
+    Copies are counted without being laid out one by one; all but one of them have the reason 'repeat'.
+    """
+    per_reason = F.transform("_reasons", lambda reason: F.struct(reason.alias("reason"), F.col(_COPIES).alias("rows")))
+    repeats = F.when(F.col(_COPIES) > 1, F.array(F.struct(F.lit("repeat").alias("reason"), (F.col(_COPIES) - 1).alias("rows"))))
+    found = checked.select(F.col(coop_id).alias("coop_id"), F.col(time).alias("_time"), F.explode(F.concat(per_reason, F.coalesce(repeats, F.array()))).alias("_broken"))
+    spans = [F.sum("_broken.rows").alias("rows"), F.min("_time").alias("first_time"), F.max("_time").alias("last_time")]
+    return found.groupBy("coop_id", F.col("_broken.reason").alias("reason")).agg(*spans)
+
+
 def orphan_rows(fact: DataFrame, coops: DataFrame) -> DataFrame:
     """Rows of ``fact`` whose coop is not registered (anti join to the registry ids)."""
     return fact.join(coop_ids(coops), "coop_id", "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,3 +176,15 @@ def anomaly_review(spark: SparkSession, root: str) -> DataFrame:
         alerts.coop_names(t.coops),
         AS_OF,
     )
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which rules the rows of each coop break in all stored tables, how often and since when."""
+    t, parts = Tables(spark, root), []
+    for table in ("telemetry", "acoustic_stress", "vision_inference", "media_catalog"):
+        time = "timestamp" if table == "media_catalog" else "time"
+        parts.append((table, validate.broken_rules(validate.counted_rows(table, getattr(t, table), t.coops), time=time)))
+    for table, tagged in (("egg_yield", validate.validate_egg_yield(t.egg_yield, t.coops)), ("coops", validate.validate_coops(t.coops))):
+        once = tagged.withColumnRenamed("reasons", "_reasons").withColumn("_copies", F.lit(1).cast("long"))
+        parts.append((table, validate.broken_rules(once, *(("id", "created_at") if table == "coops" else ()))))
+    return reduce(DataFrame.unionByName, [part.select(F.lit(table).alias("table_name"), "*") for table, part in parts])
