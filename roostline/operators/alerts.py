@@ -193,8 +193,7 @@ def daily_digest(
         F.lit("coop").alias("section"), F.col("coop_id").alias("position"), "coop_id", name.alias("title"),
         F.format_string(
             "%s C, %s%% humidity, %s ppm NH3, stress %s",
-            F.col("temperature").cast("string"), F.col("humidity").cast("string"),
-            F.coalesce(F.col("nh3_level").cast("string"), F.lit("n/a")),
+            *[F.coalesce(F.col(value).cast("string"), F.lit("n/a")) for value in ("temperature", "humidity", "nh3_level")],
             F.coalesce(F.col("acoustic_stress"), F.lit(0).cast(schemas.STRESS)).cast("string"),
         ).alias("detail"),
         F.col("temperature").cast("double").alias("amount"),

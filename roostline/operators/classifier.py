@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roostline.config import Bands
 from roostline.functions.labels import stress_class
 from roostline.operators.acoustics import spectral_features, stress_score
+from roostline.sources.store import written
 
 FEATURE_COLUMNS = ["log_purr", "log_cluck", "log_alarm", "peak_frequency", "vocalization_count"]
 
@@ -41,7 +42,7 @@ def split_of(frame_id: str = "frame_id", test_share: int = 5) -> F.Column:
 
 def acoustic_classifier(frames: DataFrame, max_depth: int = 5, seed: int = 42) -> DataFrame:
     """Train on the train split and predict every frame: frame_id, split, stress_class, predicted_class."""
-    data = frame_features(frames).withColumn("split", split_of())
+    data = written(frame_features(frames).withColumn("split", split_of()), "audio_features")  # each pass of the fit reads them
     indexer = StringIndexer(inputCol="stress_class", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
     tree = DecisionTreeClassifier(maxDepth=max_depth, seed=seed)

@@ -34,6 +34,19 @@ def gaps(times: DataFrame, key: str, max_gap: str, span: str = "6 hours") -> Dat
     return stitched.where(micros_between("time", "prev_time") > limit).select(key, "prev_time", "time")
 
 
+def passed_before(rows: DataFrame, key: str, counts: Column, span: str = "1 day") -> DataFrame:
+    """Add ``passed``: how many earlier rows of the key ``counts`` is true for, in order of time.
+
+    Rows are counted per slice first; only these counts are added up over the whole key.
+    """
+    sliced = rows.withColumn("_slice", bucket_start("time", span)).withColumn("_counts", F.when(counts, 1).otherwise(0))
+    totals = sliced.groupBy(key, "_slice").agg(F.sum("_counts").alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "_slice").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sliced.join(totals.select(key, "_slice", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base")), [key, "_slice"])
+    return placed.withColumn("passed", F.col("_base") + F.coalesce(F.sum("_counts").over(inside), F.lit(0))).drop("_slice", "_counts", "_base")
+
+
 def runs(
     rows: DataFrame, key: str, flag: str, max_gap: str, measures: dict[str, tuple[Column, Column]], span: str = "1 hour"
 ) -> DataFrame:

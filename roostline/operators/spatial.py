@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from roostline.config import HuddleClasses, VisionParams
 from roostline.functions.labels import huddle_class
 from roostline.operators.median import group_median
+from roostline.sources.store import written
 
 DETECTION_COLUMNS = ["frame_id", "time", "coop_id", "det_id", "x", "y"]
 
@@ -122,6 +123,7 @@ def active_birds(detections: DataFrame, params: VisionParams = VisionParams()) -
         "_n",
         F.sqrt((F.col("x") - F.col("_cx")) ** 2 + (F.col("y") - F.col("_cy")) ** 2).alias("_d"),
     )
+    dist = written(dist, "bird_distances")  # the median reads them several times
     median = group_median(dist, "frame_id", "_d").withColumnRenamed("median", "_median")
     counted = (
         dist.join(median, "frame_id")

@@ -33,16 +33,22 @@ def with_levels(days: DataFrame, train: DataFrame) -> DataFrame:
     return days.join(usual, "coop_id", "left").join(F.broadcast(everyone)).select("date", "coop_id", "eggs", level.alias("level"), *distances)
 
 
-def train_model(levelled: DataFrame) -> PipelineModel:
-    """Fit the share by which a day differs from its coop's level."""
+def train_model(levelled: DataFrame) -> PipelineModel | None:
+    """Fit the share by which a day differs from its coop's level; None if no coop has laid an egg."""
     shares = levelled.where("level > 0").withColumn("shift", F.col("eggs") / F.col("level") - 1)
+    if shares.isEmpty():
+        return None
     assembler = VectorAssembler(inputCols=[f"from_{f}" for f in FACTORS], outputCol="features")
     return Pipeline(stages=[assembler, LinearRegression(labelCol="shift", regParam=0.01)]).fit(shares)
 
 
-def expected_yield(levelled: DataFrame, model: PipelineModel, drop_below: float = 0.9) -> DataFrame:
-    """(date, coop_id, eggs, expected_eggs, yield_drop): a drop is a day below ``drop_below`` of what was expected."""
+def expected_yield(levelled: DataFrame, model: PipelineModel | None, drop_below: float = 0.9) -> DataFrame:
+    """(date, coop_id, eggs, expected_eggs, yield_drop): a drop is a day below ``drop_below`` of what was expected.
+
+    Without a model, each day is expected to reach its coop's level.
+    """
     shift = F.greatest(F.lit(-LARGEST_SHIFT), F.least(F.lit(LARGEST_SHIFT), "prediction"))
     expected = F.greatest(F.lit(0.0), F.col("level") * (1 + shift))
-    found = model.transform(levelled).select("date", "coop_id", "eggs", expected.alias("expected_eggs"))
+    predicted = levelled.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(levelled)
+    found = predicted.select("date", "coop_id", "eggs", expected.alias("expected_eggs"))
     return found.withColumn("yield_drop", F.col("eggs") < drop_below * F.col("expected_eggs"))

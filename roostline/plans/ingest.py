@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roostline import schemas
-from roostline.operators import decode, validate
+from roostline.operators import bus, decode, validate
 from roostline.sources import store
 from roostline.sources.tables import Tables
 
@@ -119,6 +119,12 @@ def reading_assemble(spark: SparkSession, root: str) -> DataFrame:
     return decode.reading_assemble(decode.register_decode(t.register_log, t.sensor_map), t.sensor_map)
 
 
+def bus_health(spark: SparkSession, root: str) -> DataFrame:
+    """Failed polls, longest outage and last good answer of every sensor."""
+    t = Tables(spark, root)
+    return bus.bus_health(t.register_log, t.sensor_map)
+
+
 def telemetry_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Register log to stored readings; returns the store read back."""
     t = Tables(spark, root)

@@ -124,6 +124,13 @@ def read_outcome(
     return read_checked(spark, path, schema, partition).where(F.col(OUTCOME) == F.lit(outcome)).drop(OUTCOME)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and return the written table, for steps that several others read."""
+    path = run_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition: tuple[str, ...] = (), laid_out: bool = False) -> None:
     """Write ``df`` as a new table at ``path`` (which must not exist yet); rows that are ``laid_out`` stay where they are."""
     writer = (df if laid_out else gathered(df, partition)).write.mode("errorifexists").option("compression", "zstd")

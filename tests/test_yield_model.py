@@ -30,3 +30,11 @@ def test_heat_lowers_what_is_expected_and_drops_stand_out(spark):
     assert abs(found[3, 1].expected_eggs - 100) < 10 and found[4, 1].expected_eggs > 400
     everyone = yield_model.expected_yield(yield_model.with_levels(later.withColumn("eggs", F.lit(0).cast("long")), train), model)
     assert {(r.coop_id, r.date.day): r.expected_eggs for r in everyone.collect()} == {k: r.expected_eggs for k, r in found.items()}
+
+
+def test_a_farm_without_eggs_expects_none(spark):
+    rows = [(date(2026, 12, d), 1, 0, 100, 20.0, 50.0, None, 0.2, None) for d in (1, 2, 3)]
+    levelled = yield_model.with_levels(*[spark.createDataFrame(rows, DAYS)] * 2)
+    model = yield_model.train_model(levelled)
+    assert model is None
+    assert {(r.expected_eggs, r.yield_drop) for r in yield_model.expected_yield(levelled, model).collect()} == {(0.0, False)}
