@@ -91,10 +91,9 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeated_passages(corpus_table(spark, root, "documents"))
 
 
-def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """The licence of every one of ``documents``, each source being a directory."""
-    docs = corpus_table(spark, root, "documents")
-    return find_licenses(docs.select("doc_id", F.concat_ws("/", "source", "doc_id").alias("path"), "text"))
+def source_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences of every one of ``source_files``, by the catalogue ``licence_texts``."""
+    return find_licenses(corpus_table(spark, root, "source_files"), corpus_table(spark, root, "licence_texts"))
 
 
 def subword_round_trip(spark: SparkSession, root: str) -> DataFrame:

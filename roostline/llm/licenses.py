@@ -1,104 +1,100 @@
-"""Licences of files: notices matched to templates, and licence files that cover a directory.
+"""Licences of source files, from their own notices or else from the licence file of the nearest folder.
 
-Each sentence that may be a notice is compared with the templates by the cosine
-of TF-IDF vectors, whose document frequencies come from the whole corpus. A file
-without a notice of its own takes the licence of the nearest directory above
-it that has a licence file.
+Files are compared with a catalogue of licence texts and standard headers. Terms
+are sequences of five words, weighted by how rare they are among all files. A
+template's cosine with what a file has in common with it picks the candidates,
+with a limit low enough that no file can be missed that holds the wanted share of a
+template's sequences; that share then decides. Equal contents are compared once.
 """
 
 from __future__ import annotations
 
-import math
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roostline.llm.scratch import stored
 
-#: Usual wordings of short licence notices, by SPDX identifier.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("proprietary", "All rights reserved."),
-)
-#: Each template holds one of these words.
-CUE = r"(?i)\b(licen[sc]ed?|permission|redistribution|reserved)\b"
-WORD = r"[a-z0-9][a-z0-9.-]*[a-z0-9]|[a-z0-9]"
-LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
-LEAST_COSINE = 0.7
-FILE_SHARE = 0.5  # a file with at least this share of its words in notices is a licence file under any name
-
-
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
-
-
-def template_weights(files: DataFrame) -> tuple[dict[str, float], float]:
-    """Inverse document frequency of every word of the templates over ``files``, and that of a word in no file."""
-    terms = sorted({word for _, text in TEMPLATES for word in re.findall(WORD, text.lower())})
-    present = F.array_intersect(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"), F.array(*map(F.lit, terms)))
-    times = dict(files.select(F.explode(present).alias("term")).groupBy("term").agg(F.count("*")).collect())  # one row per template word
-    total = files.count()
-    return {term: math.log((1 + total) / (1 + times.get(term, 0))) + 1 for term in terms}, math.log(1 + total) + 1
-
-
-def _notices(files: DataFrame) -> Column:
-    """The sentences of a text that match a template: an array of (score, license, words)."""
-    weights, unseen = template_weights(files)
-    table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-    square = lambda word: F.pow(F.coalesce(F.element_at(table, word), F.lit(unseen)), F.lit(2.0))
-    total = lambda found: F.aggregate(F.transform(found, square), F.lit(0.0), lambda s, x: s + x)
-
-    def scored(sentence: Column) -> Column:
-        found = _words(sentence)
-        matches = []
-        for name, text in TEMPLATES:
-            own = sorted(set(re.findall(WORD, text.lower())))
-            norm = sum(weights[word] ** 2 for word in own)
-            cosine = total(F.array_intersect(found, F.array(*map(F.lit, own)))) / F.sqrt(total(found) * norm)
-            matches.append(F.struct(cosine.alias("score"), F.lit(name).alias("license"), F.size(F.split(F.trim(sentence), r"\s+")).alias("words")))
-        return F.array_max(F.array(*matches))
-
-    sentences = F.filter(F.split("text", r"\n|(?<=[.!?])\s+"), lambda s: s.rlike(CUE))
-    found = F.filter(F.transform(sentences, scored), lambda m: m["score"] >= LEAST_COSINE)
-    return F.when(F.col("text").rlike(CUE), found)
-
-
-def find_licenses(files: DataFrame, path: str = "path") -> DataFrame:
-    """Return every row of ``files``, less its text, with ``license``, ``license_score`` and ``license_from``.
-
-    ``license_from`` is the path whose notice counts: the file's own or, if it
-    has none, that of the best-scored licence file in the nearest directory above
-    it (the first by path among equals). All three are null if there is neither,
-    and a null path inherits nothing. Columns that bear one of these names are replaced.
+WORD = r"[\p{L}\p{Nd}]+"
+TERM_WORDS = 5
+HELD_SHARE = 0.9
+#: What follows the tag on its line; the first part, glued to the colon, is no identifier.
+TAG = r"(?i)SPDX-License-Identifier:([^\r\n]*)"
+LICENCE_FILE = r"(?i)^(.*/)?(licen[sc]e|copying)([.-][^/]*)?$"
+
+
+def terms(text: Column, width: Column | int = TERM_WORDS) -> Column:
+    """The distinct sequences of ``width`` words of a text, hashed; none if it has fewer words."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1))
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at, width), " "))))
+
+
+def template_terms(templates: DataFrame) -> DataFrame:
+    """(template, license_id, width, size, term) of every licence text with words; one to four words are one term."""
+    n_words = F.size(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    kept = templates.select(F.xxhash64("license_id", "text").alias("template"), "license_id", "text", F.least(F.lit(TERM_WORDS), n_words).alias("width"))
+    kept = kept.where("width > 0 and license_id is not null").distinct().withColumn("terms", terms(F.col("text"), F.col("width")))
+    return kept.select("template", "license_id", "width", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+
+
+def matched(contents: DataFrame, templates: DataFrame) -> DataFrame:
+    """(digest, license_id): the templates of which a content holds at least ``HELD_SHARE`` of the terms."""
+    wanted = stored(template_terms(templates), "licenses")
+    widths = [row.width for row in wanted.select("width").distinct().collect()]  # at most five numbers
+    held = [contents.select("digest", F.lit(width).alias("width"), F.explode(terms(F.col("content"), width)).alias("term")) for width in widths]
+    if not held:
+        return contents.select("digest", F.lit("").alias("license_id")).limit(0)
+    found = held[0]
+    for more in held[1:]:
+        found = found.unionAll(more)
+    found = stored(found.join(wanted, ["width", "term"]), "licenses")
+
+    total = contents.count()
+    files = found.select("term", "digest").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("files"))
+    rarity = F.log((1 + F.lit(total)) / (1 + F.coalesce("files", F.lit(0)))) + 1
+    weights = wanted.join(files, "term", "left").withColumn("weight", F.pow(rarity, F.lit(2)))
+    norms = weights.groupBy("template").agg(F.sum("weight").alias("norm"), F.min("weight").alias("low"), F.max("weight").alias("high"))
+    least = HELD_SHARE * F.col("low") / (HELD_SHARE * F.col("low") + (1 - HELD_SHARE) * F.col("high"))
+    weights = weights.select("template", "term", "weight").join(norms.select("template", "norm", least.alias("least")), "template")
+
+    common = found.join(weights, ["template", "term"]).groupBy("digest", "template").agg(
+        F.sqrt(F.sum("weight") / F.first("norm")).alias("cosine"), F.first("least").alias("least"), F.count(F.lit(1)).alias("held"), *[F.first(c).alias(c) for c in ("size", "license_id")]
+    )
+    candidates = common.where(F.col("cosine") >= F.sqrt("least") - 1e-9)
+    return candidates.where(F.col("held") * 10 >= F.col("size") * round(HELD_SHARE * 10)).select("digest", "license_id")
+
+
+def tagged(contents: DataFrame, templates: DataFrame) -> DataFrame:
+    """(digest, license_id): the catalogue's licences that a content names in an SPDX tag, whatever the case."""
+    rest = F.transform(F.regexp_extract_all("content", F.lit(TAG), F.lit(1)), lambda line: F.slice(F.split(F.concat(F.lit("-"), line), r"[\s()]+"), 2, 1 << 30))
+    named = contents.select("digest", F.explode(F.array_distinct(F.flatten(rest))).alias("name")).select("digest", F.lower("name").alias("name"))
+    return named.join(templates.select("license_id", F.lower("license_id").alias("name")).distinct(), "name").select("digest", "license_id")
+
+
+def find_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
+    """Return (file_id, repo_id, path, licenses, origin) for every row of ``files`` (with ``content``).
+
+    ``licenses`` are the sorted ids that the file itself declares (origin 'file');
+    else all that the licence files of the nearest folder declare in which any
+    does, from the file's own up to its repository's root ('directory'); else it is
+    empty ('none'). ``templates`` has license_id and text. Null and empty contents
+    declare nothing, a null path or repository inherits nothing, repeated rows stay, other
+    columns are ignored, and a content of any length is compared whole.
     """
-    names = ("license", "license_score", "license_from")
-    size = F.size(F.split(F.trim("text"), r"\s+"))
-    found = files.drop(*names, "notices", "notice_words").withColumn("notices", _notices(files)).withColumn("notice_words", F.when(F.size("notices") > 0, size))
-    best = F.array_max("notices")
-    rows = stored(found.drop("text").select("*", best["license"].alias("license"), best["score"].alias("license_score")), "licenses")
-    rows = rows.withColumn("license_from", F.when(F.col("license").isNotNull(), F.col(path))).withColumn("directory", F.regexp_extract(path, "^(.*)/[^/]*$", 1))
-
-    in_notices = F.aggregate("notices", F.lit(0), lambda n, m: n + m["words"])
-    covers = F.col("license").isNotNull() & (F.col(path).rlike(LICENCE_FILE) | (in_notices >= FILE_SHARE * F.col("notice_words")))
-    grants = F.min_by(F.struct("license", "license_score", "license_from"), F.struct(-F.col("license_score"), F.col(path))).alias("granted")
-    granted = rows.where(covers).groupBy(F.col("directory").alias("above")).agg(grants)
-
-    steps = F.split("directory", "/")
+    digest = F.sha2(F.col("content").cast("binary"), 256).alias("digest")
+    contents = stored(files.where("content != ''").groupBy(digest).agg(F.first("content").alias("content")), "licenses")
+    found = matched(contents, templates).unionAll(tagged(contents, templates))
+    declared = stored(found.groupBy("digest").agg(F.array_sort(F.collect_set("license_id")).alias("own")), "licenses")
+    folder = F.regexp_extract("path", "(?s)^(.*)/[^/]*$", 1).alias("folder")
+    rows = stored(files.select("file_id", "repo_id", "path", folder, digest).join(declared, "digest", "left").drop("digest"), "licenses")
+
+    grants = rows.where(F.col("own").isNotNull() & F.col("path").rlike(LICENCE_FILE))
+    granted = grants.select("repo_id", F.col("folder").alias("above"), F.explode("own").alias("one")).groupBy("repo_id", "above").agg(F.array_sort(F.collect_set("one")).alias("granted"))
+    steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    ancestors = rows.where("directory is not null").select("directory").distinct().select("directory", F.explode(above).alias("above"))
-    inherited = ancestors.join(granted, "above").groupBy("directory").agg(F.max_by("granted", F.length("above")).alias("granted"))
-    inherited = stored(inherited, "licenses")  # so that Spark can split a directory with very many files
-    return rows.join(inherited, "directory", "left").withColumns({
-        name: F.when(F.col("license").isNotNull(), F.col(name)).otherwise(F.col("granted")[name]) for name in names
-    }).drop("granted", "directory", "notices", "notice_words")
+    folders = rows.where("own is null").select("repo_id", "folder").distinct().select("repo_id", "folder", F.explode(F.array_distinct(above)).alias("above"))
+    nearest = folders.join(granted, ["repo_id", "above"]).groupBy("repo_id", "folder").agg(F.max_by("granted", F.length("above")).alias("inherited"))
+    nearest = stored(nearest, "licenses")  # so that Spark can split a folder with very many files
+    origin = F.when(F.col("own").isNotNull(), "file").when(F.col("inherited").isNotNull(), "directory").otherwise("none")
+    licenses = F.coalesce("own", "inherited", F.array().cast("array<string>"))
+    return rows.join(nearest, ["repo_id", "folder"], "left").select("file_id", "repo_id", "path", licenses.alias("licenses"), origin.alias("origin"))
