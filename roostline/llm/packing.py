@@ -30,34 +30,35 @@ ID_BYTES = 4
 
 @dataclass(frozen=True)
 class PackingParams:
-    """Sequence length, the id that ends each document, and the rank file of the vocabulary."""
+    """Sequence length, the id that ends each document, the rank file of the vocabulary and its special token, which has the id after the last rank."""
 
     length: int = 2048
     end_id: int = 1
+    special_token: str = "<|endoftext|>"
     ranks_path: str = field(default_factory=lambda: os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 @cache
-def _encoding(path: str) -> tiktoken.Encoding:
+def _encoding(path: str, special_token: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={special_token: len(ranks)})
 
 
 def tokenized(docs: DataFrame, params: PackingParams) -> DataFrame:
     """(part, before, doc_id, ids): each document's ids as little-endian 32-bit integers, in the order of its partition.
 
     ``before`` counts the ids that precede the document in partition ``part``.
-    Names of special tokens in a text are encoded as ordinary text.
+    The special token's name in a text stands for its id.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, before = _encoding(params.ranks_path), TaskContext.get().partitionId(), 0
+        encoding, part, before = _encoding(params.ranks_path, params.special_token), TaskContext.get().partitionId(), 0
         end = np.array([params.end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 piece = batch.slice(at, 256)
-                ids = [encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end for text in piece.column(1).to_pylist()]
+                ids = [encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end for text in piece.column(1).to_pylist()]
                 sizes = np.array([len(i) // ID_BYTES for i in ids], dtype=np.int64)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())

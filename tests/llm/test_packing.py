@@ -12,15 +12,13 @@ SCHEMA = "doc_id long, text string, start string"
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_pieces_give_back_every_document(spark, tokenizer):
     pick = random.Random(8)
     texts = {i: "".join(pick.choice("ab cé\n1.") for _ in range(pick.choice([0, 3, 40, 900]))) for i in range(60)}
-    texts |= {100: None, 101: "<|endoftext|> is ordinary text"}
+    texts |= {100: None, 101: "x <|endoftext|> y<|endoftext|>\n <|endoftext|", 102: "<|endoftext|>"}
     docs = spark.createDataFrame([(d, t, "x") for d, t in texts.items()], SCHEMA).repartition(5)
     pieces = pack(docs, PackingParams(length=64)).collect()
 
