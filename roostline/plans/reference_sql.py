@@ -582,6 +582,42 @@ def _long_form(name: str, sql: str, measures: list[str]) -> str:
     return " UNION ALL ".join(rows)
 
 
+STREAM_STATUS = f"""WITH {_NEWEST_ROWS}
+SELECT c.id AS coop_id, c.name AS coop_name, t.time AS climate_time, t.temperature, t.humidity, t.nh3_level,
+       na.time AS acoustic_time, na.stress_level, na.peak_frequency,
+       nv.time AS vision_time, nv.huddling_index, nv.bird_count, nv.active_birds
+FROM coops c LEFT JOIN latest t ON t.coop_id = c.id LEFT JOIN na ON na.coop_id = c.id LEFT JOIN nv ON nv.coop_id = c.id"""
+
+BUS_HEALTH = """WITH polls AS (SELECT slave_addr, time, bool_or(raw IS NULL) AS failed FROM register_log GROUP BY 1, 2),
+numbered AS (SELECT *, sum(CASE WHEN failed THEN 0 ELSE 1 END) OVER (PARTITION BY slave_addr ORDER BY time) AS good FROM polls),
+outages AS (SELECT slave_addr, good, count(*) AS n, min(time) AS start FROM numbered WHERE failed GROUP BY 1, 2),
+worst AS (SELECT * FROM outages QUALIFY row_number() OVER (PARTITION BY slave_addr ORDER BY n DESC, start) = 1),
+counts AS (SELECT slave_addr, count(*) AS polls, count(*) FILTER (WHERE failed) AS failed_polls, max(time) FILTER (WHERE NOT failed) AS last_good
+           FROM polls GROUP BY 1)
+SELECT slave_addr, m.coop_id, coalesce(c.polls, 0) AS polls, coalesce(c.failed_polls, 0) AS failed_polls, c.last_good,
+       coalesce(w.n, 0) AS longest_outage, w.start AS outage_start
+FROM counts c FULL JOIN sensor_map m USING (slave_addr) LEFT JOIN worst w USING (slave_addr)"""
+
+MEDIA_VALIDATE = f"""WITH {_REG}, m AS (SELECT *, row_number() OVER (PARTITION BY id) AS copy FROM media_catalog)
+SELECT coop_id, timestamp AS time, list_filter([
+  CASE WHEN NOT coalesce(coop_id IN (SELECT id FROM reg), false) THEN 'unknown_coop' END,
+  CASE WHEN audio_path IS NULL THEN 'audio_path_null' END,
+  CASE WHEN inference_score < 0 OR inference_score > 100 THEN 'score_range' END,
+  CASE WHEN copy > 1 THEN 'repeat' END], lambda r: r IS NOT NULL) AS reasons FROM m"""
+
+QUALITY_REPORT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {coop_id} AS coop_id, reason, count(*) AS rows, min({time}) AS first_time, max({time}) AS last_time
+FROM (SELECT *, unnest(reasons) AS reason FROM ({checked})) GROUP BY ALL"""
+    for table, checked, coop_id, time in (
+        ("telemetry", TELEMETRY_VALIDATE, "coop_id", "time"),
+        ("acoustic_stress", ACOUSTIC_VALIDATE, "coop_id", "time"),
+        ("vision_inference", VISION_VALIDATE, "coop_id", "time"),
+        ("egg_yield", EGG_YIELD_VALIDATE, "coop_id", "time"),
+        ("coops", COOPS_VALIDATE, "id", "created_at"),
+        ("media_catalog", MEDIA_VALIDATE, "coop_id", "time"),
+    )
+)
+
 STREAM_ROLLUP = " UNION ALL ".join(
     _long_form(name, sql, measures)
     for names, measures in (
@@ -594,6 +630,9 @@ STREAM_ROLLUP = " UNION ALL ".join(
 
 REFERENCE_SQL: dict[str, str] = {
     "anomaly_review": ANOMALY_REVIEW,
+    "stream_status": STREAM_STATUS,
+    "bus_health": BUS_HEALTH,
+    "quality_report": QUALITY_REPORT,
     "cold_compact_roundtrip": COLD_COMPACT_ROUNDTRIP,
     "stream_rollup": STREAM_ROLLUP,
     "telemetry_validate": TELEMETRY_VALIDATE,
