@@ -22,18 +22,22 @@ TAG = r"(?i)SPDX-License-Identifier:([^\r\n]*)"
 LICENCE_FILE = r"(?i)^(.*/)?(licen[sc]e|copying)([.-][^/]*)?$"
 
 
-def terms(text: Column, width: Column | int = TERM_WORDS) -> Column:
-    """The distinct sequences of ``width`` words of a text, hashed; none if it has fewer words."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(words, at, width), " "))))
+def words_of(text: str) -> Column:
+    """The lower-cased words of a text, null for null. Store them before taking ``terms``, which look them up word by word."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)).alias("words")
+
+
+def terms(width: Column | int) -> Column:
+    """The distinct sequences of ``width`` of the stored ``words``, hashed; none if there are fewer words."""
+    starts = F.when(F.size("words") >= width, F.sequence(F.lit(1), F.size("words") - width + 1))
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice("words", at, width), " "))))
 
 
 def template_terms(templates: DataFrame) -> DataFrame:
     """(template, license_id, width, size, term) of every licence text with words; one to four words are one term."""
-    n_words = F.size(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    kept = templates.select(F.xxhash64("license_id", "text").alias("template"), "license_id", "text", F.least(F.lit(TERM_WORDS), n_words).alias("width"))
-    kept = kept.where("width > 0 and license_id is not null").distinct().withColumn("terms", terms(F.col("text"), F.col("width")))
+    texts = templates.where("license_id is not null and text is not null").select("license_id", "text").distinct()
+    kept = stored(texts.select(F.xxhash64("license_id", "text").alias("template"), "license_id", words_of("text")), "licenses")
+    kept = kept.withColumn("width", F.least(F.lit(TERM_WORDS), F.size("words"))).where("width > 0").withColumn("terms", terms(F.col("width")))
     return kept.select("template", "license_id", "width", F.size("terms").alias("size"), F.explode("terms").alias("term"))
 
 
@@ -41,7 +45,7 @@ def matched(contents: DataFrame, templates: DataFrame) -> DataFrame:
     """(digest, license_id): the templates of which a content holds at least ``HELD_SHARE`` of the terms."""
     wanted = stored(template_terms(templates), "licenses")
     widths = [row.width for row in wanted.select("width").distinct().collect()]  # at most five numbers
-    held = [contents.select("digest", F.lit(width).alias("width"), F.explode(terms(F.col("content"), width)).alias("term")) for width in widths]
+    held = [contents.select("digest", F.lit(width).alias("width"), F.explode(terms(width)).alias("term")) for width in widths]
     if not held:
         return contents.select("digest", F.lit("").alias("license_id")).limit(0)
     found = held[0]
@@ -82,7 +86,8 @@ def find_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     columns are ignored, and a content of any length is compared whole.
     """
     digest = F.sha2(F.col("content").cast("binary"), 256).alias("digest")
-    contents = stored(files.where("content != ''").groupBy(digest).agg(F.first("content").alias("content")), "licenses")
+    distinct = files.where("content != ''").groupBy(digest).agg(F.first("content").alias("content"))
+    contents = stored(distinct.select("digest", "content", words_of("content")), "licenses")
     found = matched(contents, templates).unionAll(tagged(contents, templates))
     declared = stored(found.groupBy("digest").agg(F.array_sort(F.collect_set("license_id")).alias("own")), "licenses")
     folder = F.regexp_extract("path", "(?s)^(.*)/[^/]*$", 1).alias("folder")
