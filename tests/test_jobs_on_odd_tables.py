@@ -2,7 +2,7 @@
 
 import pytest
 
-from roostline.plans import climate, ingest, maintenance, production, scoring, status
+from roostline.plans import climate, documents, ingest, maintenance, production, scoring, status
 
 JOBS = [
     (m, name)
@@ -18,9 +18,11 @@ JOBS = [
                       "financial_summary", "egg_quality_rates", "lay_rate", "yield_correlation"]),
         (scoring, ["band_energy", "spectral_peaks", "acoustic_inference", "frame_sample", "nearest_neighbour",
                    "huddling_index", "active_birds", "vision_scoring"]),
-        (ingest, ["register_decode", "reading_assemble", "telemetry_ingest", "fact_table_append", "yield_ingest"]),
+        (ingest, ["register_decode", "reading_assemble", "telemetry_ingest", "fact_table_append", "yield_ingest",
+                  "bus_health"]),
+        (documents, ["coop_documents"]),
         (maintenance, ["cold_compact", "cascade_purge", "ingest_freshness", "reading_gaps", "heat_episodes",
-                       "stress_episodes", "stress_climate_overlap", "media_triage"]),
+                       "stress_episodes", "stress_climate_overlap", "media_triage", "quality_report"]),
     ]
     for name in names
 ]

@@ -185,6 +185,14 @@ def test_daily_digest_sections_agree_with_their_sources(spark, sf001):
     assert lines[1].detail == max(unresolved, key=lambda r: r.timestamp).message
 
 
+def test_daily_digest_names_failed_values(spark):
+    status = spark.createDataFrame([(1, "House", None, None, None, None)], "coop_id long, name string, temperature decimal(4,2), humidity decimal(5,2), nh3_level decimal(5,2), acoustic_stress decimal(3,2)")
+    money = spark.createDataFrame([(0, 0.0, 0.0)], "eggs_produced long, revenue double, percent_of_target double")
+    none = spark.createDataFrame([], "timestamp timestamp, coop_id long, type string, message string")
+    (line,) = alerts.daily_digest(status, money, none, "2026-12-31 00:00:00").where("section = 'coop'").collect()
+    assert line.detail == "n/a C, n/a% humidity, n/a ppm NH3, stress 0.00"
+
+
 def test_lookup_in_a_very_long_name(spark):
     houses = coops(spark, [(1, "x" * 5_000 + " Needle", "cage", 1, None), (2, "Needle 12", "cage", 1, None)])
     asked = spark.createDataFrame([(1, " NEEDLE"), (2, "12"), (3, "2"), (4, "xy"), (5, " "), (6, None), (7, "x" * 6_000)], "request_id long, term string")
