@@ -1,17 +1,21 @@
 """Secrets in text: known forms, and strings that look random although nothing names them.
 
-A long unbroken string is assigned the smallest encoding that covers it and
-put to three tests. The runs test asks how likely ordinary writing, which
-seldom changes between letters, capitals, digits and signs, would change as
-often. The chi-squared test and the serial correlation must be those of evenly
-drawn symbols, which rules out repeated and counted-up strings. The runs test's
-significance level follows from false-discovery control over the corpus,
-separately for each class of length.
+A long unbroken string is assigned the smallest encoding that covers it. Its
+chi-squared value and serial correlation must be those of evenly drawn symbols,
+which rules out repeated and counted-up strings. Then the same three properties
+are held against ordinary writing, each as a log-likelihood ratio: how evenly
+the letters of the alphabet occur, how often letters, capitals, digits and signs
+change, and how little a letter depends on the one before it. Their sum bounds
+the chance that ordinary writing looks like this. The level that it must reach
+follows from false-discovery control over the corpus, separately for each class
+of length.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +31,15 @@ KINDS = ("assign", "access", "hex", "random")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: From the smallest to the largest; a string has the first that holds all its characters.
-ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, DIGITS + LOWER + UPPER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_")
+ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, DIGITS + LOWER + UPPER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_", UPPER + LOWER + DIGITS + "+/-_")
 
+#: Occurrences of a to z in a thousand letters of writing, averaged over English, German, Spanish and French.
+LETTERS_IN_WRITING = (84, 16, 32, 45, 140, 14, 19, 30, 68, 4, 6, 45, 28, 76, 62, 19, 6, 67, 74, 68, 41, 12, 11, 2, 8, 5)
+VOWELS = "aeiou"
+#: Share of vowels among the letters of writing: of all, after a vowel, and after a consonant.
+VOWELS_IN_WRITING, AFTER_VOWEL, AFTER_CONSONANT = 0.40, 0.15, 0.57
+
+CHUNK = 256  # matches whose positions are added up at a time
 SPANS = "array<struct<start:int,end:int,match:string>>"
 
 
@@ -42,17 +53,33 @@ class RandomnessParams:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Start, end and string of the leftmost non-overlapping matches, in code points."""
-    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+    """Start, end and string of the leftmost non-overlapping matches, in code points.
+
+    Positions are added up within chunks first, as growing one long array match by match would copy it each time.
+    """
+    gaps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+    steps = F.filter(gaps, lambda s: s["match"].isNotNull())
     begin = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
 
+    def span(start: Column, end: Column, match: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), match.alias("match"))
+
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + step["gap"]
         end = start + F.length(step["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span(start, end, step["match"]))).alias("spans"))
+
+    def append(done: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["spans"], lambda s: span(s["start"] + done["at"], s["end"] + done["at"], s["match"]))
+        return F.struct((done["at"] + chunk["at"]).alias("at"), F.concat(done["spans"], moved).alias("spans"))
 
-    return F.aggregate(F.filter(steps, lambda s: s["match"].isNotNull()), begin, add, lambda done: done["spans"])
+    def in_chunks(steps: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(CHUNK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(steps, first, F.lit(CHUNK)), begin, add))
+
+    # The one-element array names the steps, so that they are not searched for again in each chunk.
+    chunks = F.flatten(F.transform(F.array(steps), in_chunks))
+    return F.aggregate(chunks, begin, append, lambda done: done["spans"])
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -63,8 +90,26 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
 
+def _unlike_letters(match: Column) -> Column:
+    """Log-likelihood ratio of evenly drawn letters to those of writing; other characters count nothing."""
+    gains = [0.0, *(math.log(1000 / 26 / times) for times in LETTERS_IN_WRITING)]
+    return _total(F.transform(F.split(F.lower(match), ""), lambda c: F.get(F.array(*map(F.lit, gains)), F.instr(F.lit(LOWER), c))))
+
+
+def _unlike_pairs(match: Column) -> Column:
+    """Log-likelihood ratio of independent letters to writing, where vowels and consonants tend to alternate."""
+    sounds = F.translate(F.lower(match), LOWER + DIGITS + "+/_-", "".join("v" if c in VOWELS else "c" for c in LOWER) + "-" * 14)
+    gains = {
+        "v(?=v)": math.log(VOWELS_IN_WRITING / AFTER_VOWEL),
+        "v(?=c)": math.log((1 - VOWELS_IN_WRITING) / (1 - AFTER_VOWEL)),
+        "c(?=v)": math.log(VOWELS_IN_WRITING / AFTER_CONSONANT),
+        "c(?=c)": math.log((1 - VOWELS_IN_WRITING) / (1 - AFTER_CONSONANT)),
+    }
+    return reduce(Column.__add__, [gain * F.regexp_count(sounds, F.lit(pair)) for pair, gain in gains.items()])
+
+
 def _tested(span: Column, params: RandomnessParams) -> Column:
-    """The span with its length class and the runs test's evidence, which is 0 if another test fails."""
+    """The span with its length class and its evidence against ordinary writing, 0 if its symbols aren't evenly drawn."""
     match, n = span["match"], F.length(span["match"]).cast("double")
     alphabet = F.coalesce(*[F.when(F.translate(match, e, "") == "", F.lit(e)) for e in ENCODINGS])
     size = F.length(alphabet)
@@ -83,8 +128,9 @@ def _tested(span: Column, params: RandomnessParams) -> Column:
     classes = F.translate(match, LOWER + UPPER + DIGITS + "+/-_", "a" * 26 + "A" * 26 + "0" * 10 + "++++")
     changes = F.length(F.regexp_replace(classes, r"(.)\1*", "x")) - 1
     usual, rate = F.lit(params.changes_in_writing), F.least(changes / (n - 1), F.lit(0.999))
-    surprise = (n - 1) * (rate * F.log(rate / usual) + (1 - rate) * F.log((1 - rate) / (1 - usual))) / F.log(F.lit(10.0))
-    random = (rate > usual) & (uneven < params.limit) & (F.abs(serial) < params.limit)
+    changing = F.when(rate > usual, (n - 1) * (rate * F.log(rate / usual) + (1 - rate) * F.log((1 - rate) / (1 - usual)))).otherwise(0.0)
+    surprise = (changing + _unlike_letters(match) + _unlike_pairs(match)) / math.log(10)
+    random = (surprise > 0) & (uneven < params.limit) & (F.abs(serial) < params.limit)
     return F.struct(
         span["start"].alias("start"),
         span["end"].alias("end"),
@@ -99,8 +145,11 @@ def _scanned(docs: DataFrame, params: RandomnessParams) -> DataFrame:
     assigned = F.filter(_matches(text, ASSIGNED), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNED, 2)) >= ASSIGNED_CHARS)
     known = F.concat(_of_kind(assigned, "assign"), _of_kind(_matches(text, ACCESS_KEY), "access"), _of_kind(_matches(text, HEX), "hex"))
     scanned = docs.withColumn("known", F.array_sort(known)).withColumn("unbroken", _matches(text, UNBROKEN))
-    apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    return scanned.withColumn("unbroken", F.transform(F.filter("unbroken", apart), lambda s: _tested(s, params)))
+    # Strings that hold a key or hexadecimal digits are told by themselves, so only assignments need a look at other spans.
+    plain = F.filter("unbroken", lambda s: ~s["match"].rlike(f"{ACCESS_KEY}|{HEX}"))
+    assignments = F.filter("known", lambda k: k["kind"] == "assign")
+    apart = F.flatten(F.transform(F.array(assignments), lambda known: F.filter(plain, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))))
+    return scanned.withColumn("unbroken", F.transform(apart, lambda s: _tested(s, params)))
 
 
 def _least_evidence(scanned: DataFrame, params: RandomnessParams) -> Column:
