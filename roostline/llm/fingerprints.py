@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 LANE_BITS = 21
 LANES = (0, LANE_BITS, 2 * LANE_BITS)
-ONE_PER_LANE = sum(1 << at for at in LANES)
+LANE = (1 << LANE_BITS) - 1
+TOPS = sum(1 << at + LANE_BITS - 1 for at in LANES)  # the highest bit of every lane
+BELOW_TOPS = sum(LANE << at for at in LANES) - TOPS
+HALF = 32  # while parts are counted, an integer holds two counts that can't run over
 SEEDS = (1, 2)  # each seed gives 63 coordinates
 
 
@@ -27,25 +30,45 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
 
     ``texts`` has the columns ``keys`` and ``text``; rows with equal keys are
     taken as one document. A null or blank text has no parts and a fingerprint
-    of zeros. Where one text has millions of parts, a count beyond 2**21 runs
-    over into its neighbour, and an integer that would overflow reads as 0.
+    of zeros. Texts of any length keep the rules of ``change``. Only rows with equal keys
+    can have more than 2**31 parts together; counts that large read as 0.
     """
     text = F.coalesce("text", F.lit(""))
     parts = F.filter(F.concat(F.split(text, "\n"), F.split(text, "[.!?\n]")), lambda part: F.trim(part) != "")
     hashes = [F.when(F.col("part").isNotNull(), F.xxhash64(F.lit(seed), "part")).alias(f"hash{seed}") for seed in SEEDS]
     hashed = texts.select(*keys, F.explode_outer(parts).alias("part")).select(*keys, *hashes)
+    both, one = (1 << HALF) + 1, 1  # the last pair would take in the sign, so it holds one bit
     sums = [
-        F.coalesce(F.try_sum(F.shiftrightunsigned(f"hash{seed}", shift).bitwiseAND(ONE_PER_LANE)), F.lit(0))
+        F.try_sum(F.shiftrightunsigned(f"hash{seed}", bit).bitwiseAND(both if bit < HALF - 1 else one)).alias(f"sum{seed}_{bit}")
         for seed in SEEDS
-        for shift in range(LANE_BITS)
+        for bit in range(HALF)
     ]
-    counted = hashed.groupBy(*keys).agg(F.count(f"hash{SEEDS[0]}").alias("parts"), *[s.alias(f"sum{i}") for i, s in enumerate(sums)])
-    return counted.select(*keys, F.array("parts", *[f"sum{i}" for i in range(len(sums))]).alias("fingerprint"))
+    counted = hashed.groupBy(*keys).agg(F.count(f"hash{SEEDS[0]}").alias("parts"), *sums)
+
+    def packed(seed: int, shift: int) -> Column:
+        bits = [shift + at for at in LANES]
+        counts = [F.shiftrightunsigned(f"sum{seed}_{bit % HALF}", bit // HALF * HALF).bitwiseAND(LANE) for bit in bits]
+        return F.coalesce(reduce(Column.__add__, [F.shiftleft(count, at) for count, at in zip(counts, LANES)]), F.lit(0))
+
+    return counted.select(*keys, F.array("parts", *[packed(seed, shift) for seed in SEEDS for shift in range(LANE_BITS)]).alias("fingerprint"))
+
+
+def _plus(x: Column, y: Column) -> Column:
+    """Sum of two packed integers, lane by lane and modulo 2**21: the highest bits are added without a carry."""
+    return (x.bitwiseAND(BELOW_TOPS) + y.bitwiseAND(BELOW_TOPS)).bitwiseXOR(x.bitwiseXOR(y).bitwiseAND(TOPS))
+
+
+def _minus(x: Column, y: Column) -> Column:
+    """Difference of two packed integers, lane by lane and modulo 2**21."""
+    return (x.bitwiseOR(TOPS) - y.bitwiseAND(BELOW_TOPS)).bitwiseXOR(x.bitwiseXOR(y).bitwiseXOR(F.lit(TOPS)).bitwiseAND(TOPS))
 
 
 def change(fingerprint: Column, added: Column, removed: Column) -> Column:
     """The fingerprint after the paragraphs behind ``added`` came in and those behind ``removed`` went."""
-    return F.zip_with(F.zip_with(fingerprint, added, lambda x, y: x + y), removed, lambda x, y: x - y)
+    size = len(SEEDS) * LANE_BITS
+    counts, more, fewer = (F.slice(x, 2, size) for x in (fingerprint, added, removed))
+    parts = fingerprint[0] + added[0] - removed[0]
+    return F.concat(F.array(parts), F.zip_with(F.zip_with(counts, more, _plus), fewer, _minus))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -54,10 +77,14 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def _product(one: Column, other: Column) -> Column:
-    """Scalar product of two fingerprints, each coordinate being twice its count of +1 less the number of parts."""
+    """Scalar product of two fingerprints, each coordinate being twice its count of +1 less the number of parts.
+
+    A coordinate is known modulo 2**22 and taken as the value nearest to 0.
+    """
 
     def coordinate(packed: Column, parts: Column, lane: int) -> Column:
-        return 2.0 * F.shiftrightunsigned(packed, lane).bitwiseAND((1 << LANE_BITS) - 1) - parts
+        double = F.shiftrightunsigned(packed, lane).bitwiseAND(LANE) * 2
+        return (double - parts + (1 << LANE_BITS)).bitwiseAND(2 * LANE + 1).cast("double") - (1 << LANE_BITS)
 
     def term(x: Column, y: Column) -> Column:
         return reduce(Column.__add__, [coordinate(x, one[0], lane) * coordinate(y, other[0], lane) for lane in LANES])

@@ -20,6 +20,13 @@ def test_paragraphs_can_be_added_and_removed(spark):
     assert rows.select(change(F.col("0"), F.col("2"), F.col("3")) == F.col("1")).first()[0]
 
 
+def test_paragraphs_can_be_added_where_counts_have_run_over(spark):
+    lines = "one\n" * 1_100_000  # each line is a paragraph and a sentence, so its counts pass 2**21
+    rows = made(spark, [lines, lines + "two", "two", ""]).groupBy().pivot("doc_id", [0, 1, 2, 3]).agg(F.first("fingerprint"))
+    long, longer, two, none = (F.col(str(i)) for i in range(4))
+    assert tuple(rows.select(change(long, two, none) == longer, change(longer, none, two) == long, long[0]).first()) == (True, True, 2_200_000)
+
+
 def test_likeness_follows_the_shared_share(spark):
     lines = [f"paragraph number {i}" for i in range(300)]
     rows = made(spark, ["\n".join(lines[a:b]) for a, b in ((0, 200), (50, 250), (200, 300))] + [""]).groupBy().pivot("doc_id", [0, 1, 2, 3]).agg(F.first("fingerprint"))
