@@ -1,6 +1,8 @@
+import glob
 import os
 from datetime import timedelta
 
+import pytest
 from helpers import coops as coop_table
 from helpers import rows_of, ts
 from pyspark.sql import Window
@@ -199,3 +201,14 @@ def test_ingest_and_scoring_streams_resume_partway(spark, sf001, scratch):
         columns = [c for c in batch.columns if c in mine.columns]
         assert mine.count() == batch.count() > 0
         assert mine.select(columns).exceptAll(batch.select(columns)).count() == 0
+
+
+@pytest.mark.parametrize("job", ["stream_latest"])
+def test_small_files_share_a_micro_batch(spark, sf001, scratch, monkeypatch, job):
+    monkeypatch.setattr(store, "store_root", lambda _: f"{scratch}/store")
+    t = Tables(spark, sf001)
+    for name in ("coops", "sensor_map", "telemetry", "acoustic_stress", "vision_inference", "detections", "register_log"):
+        getattr(t, name).limit(300).repartition(5).write.parquet(f"{scratch}/{name}.parquet")
+    getattr(jobs, job)(spark, scratch)
+    commits = glob.glob(f"{scratch}/store/**/*checkpoint/commits", recursive=True)
+    assert commits and all([n for n in os.listdir(c) if n.isdigit()] == ["0"] for c in commits)
