@@ -203,7 +203,7 @@ def test_ingest_and_scoring_streams_resume_partway(spark, sf001, scratch):
         assert mine.select(columns).exceptAll(batch.select(columns)).count() == 0
 
 
-@pytest.mark.parametrize("job", ["stream_latest", "stream_rollup", "stream_alerts", "stream_vision", "stream_telemetry"])
+@pytest.mark.parametrize("job", ["stream_latest", "stream_rollup", "stream_alerts", "stream_vision", "stream_telemetry", "stream_status"])
 def test_small_files_share_a_micro_batch(spark, sf001, scratch, monkeypatch, job):
     monkeypatch.setattr(store, "store_root", lambda _: f"{scratch}/store")
     t = Tables(spark, sf001)
