@@ -5,6 +5,7 @@ import pytest
 
 from roostline.llm import jobs
 from roostline.llm.licenses import find_licenses
+from roostline.llm.scratch import stored
 
 FILES, TEXTS = "file_id long, repo_id long, path string, content string, licenses string", "text_id long, license_id string, kind string, text string"
 NAMES = re.compile(r"(licen[sc]e|copying)([.-].*)?", re.IGNORECASE)
@@ -89,3 +90,20 @@ def test_empty_catalogue_repeated_rows_and_no_files(spark, texts):
     rows = [(1, 1, "LICENSE", "some words", None)] * 2
     assert [r.origin for r in find_licenses(spark.createDataFrame(rows, FILES), catalogue).collect()] == ["none"] * 2
     assert find_licenses(spark.createDataFrame([], FILES), catalogue).count() == 0
+
+
+def test_common_sentences_do_not_pair_every_file_with_every_template(spark, monkeypatch):
+    kept = []
+
+    def counted(df, name):
+        kept.append(stored(df, name))
+        return kept[-1]
+
+    monkeypatch.setattr("roostline.llm.licenses.stored", counted)
+    common = " ".join(f"shared{i}" for i in range(60))
+    own = [" ".join(f"own{n}x{i}" for i in range(30)) for n in range(40)]
+    templates = spark.createDataFrame([(f"L{n}", f"{common} {own[n]}") for n in range(40)], "license_id string, text string")
+    files = [(n, 1, f"f{n}", f"{common} {own[n]} code{n}" if n < 5 else f"{common} code{n}") for n in range(50)]
+    found = find_licenses(spark.createDataFrame(files, "file_id long, repo_id long, path string, content string"), templates).collect()
+    assert {r.file_id: r.licenses for r in found} == {n: [f"L{n}"] if n < 5 else [] for n in range(50)}
+    assert max(df.count() for df in kept) <= (50 + 40) * 90  # and not 50 * 40 * 56
