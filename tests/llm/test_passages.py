@@ -59,5 +59,17 @@ def test_groups_larger_than_one_split(spark, monkeypatch):
     assert sorted(r.doc_id for r in found) == list(range(30)) and {r.first_id for r in found} == {0}
 
 
+def test_copies_meet_whatever_split_they_are_in(spark, monkeypatch):
+    monkeypatch.setattr("roostline.llm.passages.SPLIT_ROWS", 4)
+    pick = random.Random(17)
+    line, texts = fresh(pick, 35), {}
+    for i in range(40):  # all passages hold one long line, each is shared by two documents only
+        shared = fresh(pick, 10) + line + fresh(pick, 10)
+        texts |= {2 * i: fresh(pick, 20) + shared, 2 * i + 1: fresh(pick, 60) + shared + fresh(pick, 5)}
+    docs = spark.createDataFrame([(d, " ".join(t), None) for d, t in texts.items()], SCHEMA)
+    found = repeated_passages(docs).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(d, d - d % 2) for d in texts}
+
+
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
