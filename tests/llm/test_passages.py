@@ -1,6 +1,6 @@
 import random
 
-from roostline.llm.passages import PassageParams, repeated_passages
+from roostline.llm.passages import PassageParams, _postings, repeated_passages
 
 SCHEMA = "doc_id long, text string, begin string"
 
@@ -71,5 +71,15 @@ def test_copies_meet_whatever_split_they_are_in(spark, monkeypatch):
     assert {(r.doc_id, r.first_id) for r in found} == {(d, d - d % 2) for d in texts}
 
 
+def test_a_word_repeated_on_and_on_is_posted_once_a_paragraph(spark):
+    pick = random.Random(19)
+    texts = {i: fresh(pick, 10 + i) + ["again"] * 400 + fresh(pick, 30) for i in range(3)}
+    docs = spark.createDataFrame([(d, " ".join(t), None) for d, t in texts.items()], SCHEMA)
+    assert _postings(docs.select("doc_id", "text"), PassageParams(bands=1)).where("at between 20 and 390").count() < 40
+    found = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert set(found) == {0, 1, 2} and {r.first_id for r in found.values()} == {0}
+    assert all(found[i].begin <= 10 + i and found[i].end >= 410 + i for i in texts)
+
+
 def test_no_rows(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
