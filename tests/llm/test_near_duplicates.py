@@ -1,7 +1,9 @@
 import random
 
+from roostline.llm import components
 from roostline.llm.components import connected_components
 from roostline.llm.near_duplicates import NearDuplicateParams, near_duplicates
+from roostline.llm.similar_sets import with_texts
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -51,3 +53,24 @@ def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(300, 300), (None, 5), (1, 0)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {300: 300}
+
+
+def test_tables_of_ids_are_not_gathered_on_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c", None), (2, "a b c", None)], SCHEMA)
+    ids = spark.range(1, 3).withColumnRenamed("id", "doc_id")
+    blocks = ids.selectExpr("doc_id", "1L AS component", "0 AS left", "0 AS right")
+    signed = ids.selectExpr("doc_id", "array(5L) AS signature")
+    texts = ids.selectExpr("doc_id", "'a b c' AS text")
+    many = components._to_lowest(ids.selectExpr("doc_id + 1 AS node", "doc_id AS low"), components.BROADCAST_LINKS + 1)
+    for joined in (near_duplicates(docs), with_texts(blocks, signed, texts), many):
+        capsys.readouterr()
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_components_of_many_links(spark, monkeypatch):
+    monkeypatch.setattr(components, "BROADCAST_LINKS", 0)
+    edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)]
+    found = dict(connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect())
+    assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
