@@ -12,15 +12,34 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roostline.functions.columns import MICROS_PER_DAY
 from roostline.plans.maintenance import cold_days, write_clustered
 
 RECORD = "run int, copy string, date date, rows long, new_rows long, checksum decimal(38,0)"
+MOST_GAPS = 10  # a longer filter would cost more than the few row groups that it still skips
+
+
+def near_days(days: list[date]) -> Column:
+    """Whether ``time`` lies between the first and last of the UTC ``days``, and outside the widest gaps between them.
+
+    These are plain bounds of ``time``, so the Parquet scan skips row groups that hold none of the days.
+    """
+
+    def midnight(day: date) -> Column:
+        return F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * MICROS_PER_DAY))
+
+    days, time, after = sorted(days), F.col("time"), timedelta(days=1)
+    near = (time >= midnight(days[0])) & (time < midnight(days[-1] + after))
+    gaps = [(last + after, first) for last, first in zip(days, days[1:]) if first - last > after]
+    for start, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:MOST_GAPS]:
+        near &= (time < midnight(start)) | (time >= midnight(end))
+    return near
 
 
 @dataclass(frozen=True)
@@ -49,6 +68,7 @@ class CompactedStore:
 
         To find these days, only the times and seqs of cold rows are read and added up
         per day. A checksum sums up hashes, so copies of a row count as often as they occur.
+        Whole rows are then read only around the days found.
         """
         spark, cold = fact.sparkSession, cold_days(fact, as_of, age)
         seqs = F.sum(F.xxhash64("seq").cast("decimal(38,0)"))
@@ -62,5 +82,6 @@ class CompactedStore:
         new_rows = (F.col("rows") - F.coalesce("had", F.lit(0))).cast("long")
         due = found.select(F.lit(run), F.lit(copy), "date", "rows", new_rows, F.col("checksum").cast("decimal(38,0)")).collect()  # one row per changed day
         if due:
-            write_clustered(cold.where(F.col("date").isin([row.date for row in due])), f"{self.path}/days/copy={copy}")
+            days = [row.date for row in due]
+            write_clustered(cold.where(near_days(days) & F.col("date").isin(days)), f"{self.path}/days/copy={copy}")
         spark.createDataFrame(due, RECORD).coalesce(1).write.parquet(f"{self.path}/record/{run}")
