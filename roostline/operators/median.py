rollup_refresh: find exact percentiles without shuffling all values

Symptom: To find one percentile of a column, every distinct value of the column was shuffled, and then shuffled again to meet the bin that holds the wanted rank.
Evidence: On 4,019,861 readings, the percentile made 43 of the 250 MB that the refresh wrote to shuffles, and it was read several times over: 293 MB were read.
Fix: Bins are now counted where the values are read, and only the values between the lowest and highest of the right bin are gathered and put in order. The same function gives the medians of bird distances.
Effect: at 1 GB of input CPU 1220 -> 794 s, shuffle 2.76 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.88 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 4311 -> 3383 s, shuffle 16.98 -> 14.23 GB, spill 1.32 -> 0.00 GB, read 4.88 -> 5.39 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 873 -> 918 s, shuffle 2.59 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.87 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 438 -> 438 MB.

@@ -1,8 +1,10 @@
 """Exact medians and percentiles per group as one lazy plan, for groups of any size.
 
-A group's distinct values are counted and dealt to bins of equal width. The
-counts per bin tell which bin holds the wanted rank, and only that bin's values
-are put in order. So no group is gathered whole, and no job runs before the query.
+A group's values are counted in bins of equal width. These counts tell which
+bin holds the wanted rank, and only the values between that bin's lowest and
+highest are put in order. So no group is gathered whole, and no job runs before
+the query. The values are read three times, which costs less than shuffling them:
+store them first if they are costly to compute.
 Values order as Spark orders them: -inf, finite, +inf, NaN.
 """
 
@@ -20,14 +22,13 @@ def values_at_ranks(values: DataFrame, key: str, value: str, ranks: Callable[[Co
     """(_key, _which, _value): per group, the value at each 0-based rank of ``ranks(n)``, n being its non-NULL values."""
     v, infinity = F.col("_v"), float("inf")
     finite = ~F.isnan(v) & (F.abs(v) != infinity)
-    counted = values.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
-    counted = counted.groupBy("_key", "_v").agg(F.count("*").alias("_times"))
-    sizes = counted.groupBy("_key").agg(F.sum("_times").alias("_n"), F.min(F.when(finite, v)).alias("_low"), F.max(F.when(finite, v)).alias("_high"))
+    plain = values.select(F.col(key).alias("_key"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
+    sizes = plain.groupBy("_key").agg(F.count("*").alias("_n"), F.min(F.when(finite, v)).alias("_low"), F.max(F.when(finite, v)).alias("_high"))
 
     # Halves keep the width finite; a width of 0 puts all finite values into one bin.
     share = F.coalesce((v / 2 - F.col("_low") / 2) / F.nullif(F.col("_high") / 2 - F.col("_low") / 2, F.lit(0.0)), F.lit(0.0))
     place = F.when(F.isnan(v), bins + 1).when(v == infinity, bins).when(v == -infinity, -1).otherwise(F.least(F.floor(share * bins), F.lit(bins - 1)))
-    binned = counted.join(sizes, "_key").withColumn("_bin", place.cast("int"))
+    binned = plain.join(sizes, "_key").withColumn("_bin", place.cast("int"))
 
     def before(*keys: str) -> Column:
         order = Window.partitionBy(*keys).orderBy("_bin" if len(keys) == 1 else "_v")
@@ -35,10 +36,12 @@ def values_at_ranks(values: DataFrame, key: str, value: str, ranks: Callable[[Co
 
     wanted = F.posexplode(F.array(*[r.cast("long") for r in ranks(F.col("_n"))])).alias("_which", "_rank")
     holds = (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_times"))
-    per_bin = binned.groupBy("_key", "_bin").agg(F.sum("_times").alias("_times"), F.first("_n").alias("_n")).withColumn("_before", before("_key"))
-    chosen = per_bin.select("*", wanted).where(holds).select("_key", "_bin", "_which", (F.col("_rank") - F.col("_before")).alias("_rank"))
-    inside = binned.select("_key", "_bin", "_v", "_times").join(chosen, ["_key", "_bin"])
-    return inside.withColumn("_before", before("_key", "_bin", "_which")).where(holds).select("_key", "_which", v.alias("_value"))
+    counts = [F.count("*").alias("_times"), F.first("_n").alias("_n"), F.min("_v").alias("_from"), F.max("_v").alias("_to")]
+    per_bin = binned.groupBy("_key", "_bin").agg(*counts).withColumn("_before", before("_key"))
+    chosen = per_bin.select("*", wanted).where(holds).select("_key", "_which", "_from", "_to", (F.col("_rank") - F.col("_before")).alias("_rank"))
+    inside = plain.join(chosen, "_key").where(v.between(F.col("_from"), F.col("_to")))
+    counted = inside.groupBy("_key", "_which", "_rank", "_v").agg(F.count("*").alias("_times"))
+    return counted.withColumn("_before", before("_key", "_which")).where(holds).select("_key", "_which", v.alias("_value"))
 
 
 def group_median(values: DataFrame, key: str, value: str, bins: int = BINS) -> DataFrame:

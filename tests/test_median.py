@@ -81,3 +81,16 @@ def test_percentile_disc_of_a_whole_column(spark):
     seqs = spark.range(0, 1003).select(F.lit(0).alias("t"), (F.col("id") * 7 % 1003).alias("seq"))
     got = median.percentile_disc(seqs, "t", "seq", 0.95, bins=16).first().percentile
     assert got == sorted(range(1003))[math.ceil(0.95 * 1003) - 1]
+
+
+def test_values_of_a_whole_column_are_not_shuffled(spark):
+    seqs = spark.range(10**9).select(F.lit(0).alias("t"), F.col("id").alias("seq"))
+    lines = median.percentile_disc(seqs, "t", "seq", 0.95)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [next(x for x in lines[i + 1 :] if "Project" not in x and "Filter" not in x) for i, line in enumerate(lines) if "Exchange" in line]
+    # only counts are exchanged, and the values of the bin that holds the wanted rank
+    assert below and not any(word in line for line in below for word in ("Join", "CartesianProduct", "Range"))
+
+
+def test_rows_without_a_group_have_no_median(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), (1, -0.0), (1, 0.0), (2, None)], SCHEMA)
+    assert [tuple(r) for r in median.group_median(df, "g", "v").collect()] == [(1, 0.0)]
